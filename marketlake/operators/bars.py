@@ -41,8 +41,10 @@ def ohlcv(
     size: str = "size",
     order: Sequence[str] = ("ts", "trade_id"),
     count_name: str = "trades",
+    extra: Sequence[Column] = (),
 ) -> DataFrame:
-    """Open, high, low, close, volume and a row count per group."""
+    """Open, high, low, close, volume and a row count per group, plus any
+    ``extra`` aggregates computed in the same pass."""
     key = F.struct(*order)
     return df.groupBy(*group).agg(
         F.min_by(price, key).alias("open"),
@@ -51,6 +53,7 @@ def ohlcv(
         F.max_by(price, key).alias("close"),
         F.sum(size).cast("long").alias("volume"),
         F.count(F.lit(1)).cast("long").alias(count_name),
+        *extra,
     )
 
 
