@@ -69,7 +69,7 @@ def write_zone(
 
 
 def read_zone(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
-    reader = spark.read.option("basePath", root)
+    reader = spark.read
     if schema is not None:
         reader = reader.schema(schema)
     return reader.parquet(root)
