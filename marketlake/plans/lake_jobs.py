@@ -221,6 +221,20 @@ def load_feature_warehouse(spark: SparkSession, tables_dir: str, lake_root: str
     )
 
 
+def upsert_bars(spark: SparkSession, cleaned_root: str, increment: DataFrame) -> None:
+    """Merge one increment of landed bars into the cleaned bar table.
+
+    Incomplete rows are skipped; a row inserts its (symbol, ts) or replaces
+    the stored row when its (fetched_at, fetch_id) is larger. Only the event
+    days the increment touches are rewritten, and applying the same
+    increment again changes nothing.
+    """
+    from marketlake.streaming.store import merge_latest
+
+    rows = drop_incomplete(increment).withColumn("date_col", utc_date("ts"))
+    merge_latest(spark, cleaned_root, rows, ["symbol", "ts"], ["fetched_at", "fetch_id"], "date_col")
+
+
 # ------------------------------------------------------------------ one-day run
 
 STEPS = ("ingest", "clean", "features")

@@ -122,3 +122,72 @@ def read_with_schema(spark: SparkSession, path: str, declared: T.StructType) ->
     stored = spark.read.parquet(path)
     check_schema(stored.schema, declared)
     return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+
+
+def rewrite_day(
+    rows: DataFrame,
+    root: str,
+    day: dt.date,
+    allowed_roots: Sequence[str] | None = None,
+    partition_column: str = PARTITION_COLUMN,
+) -> None:
+    """Replace one day of a zone with ``rows`` of that day; every other day
+    stays as it is. An empty frame or a target outside the allowed roots is
+    refused before anything is written."""
+    day_rows = rows.where(F.col(partition_column) == F.lit(day).cast("date"))
+    write_zone(day_rows, root, allowed_roots, partition_column)
+
+
+TARGET_FILE_BYTES = 128 * 1024 * 1024
+
+
+def compact_table(
+    spark: SparkSession,
+    table: str,
+    new_root: str,
+    target_bytes: int = TARGET_FILE_BYTES,
+    partition_column: str = PARTITION_COLUMN,
+) -> list:
+    """Rewrite the partitions of a catalog table that hold more files than
+    ``ceil(bytes / target_bytes)`` into that many files, then point each
+    partition at its new folder.
+
+    The rewrite is one job over the partitions that need it; rows are spread
+    over each partition's file budget by a hash bucket, so no task writes
+    more than one file per partition. Switching a partition's location is a
+    catalog update, so readers of the table see either the old files or the
+    new ones, never both. Old files are left in place. Returns the
+    partition values that were rewritten.
+    """
+    files = spark.table(table).select(
+        F.col(partition_column), F.col("_metadata.file_path").alias("path"), F.col("_metadata.file_size").alias("size")
+    ).distinct()
+    stats = files.groupBy(partition_column).agg(
+        F.count(F.lit(1)).alias("files"), F.sum("size").alias("bytes")
+    ).collect()
+    budget = {}
+    for r in stats:
+        allowed = max(1, -(-int(r["bytes"]) // target_bytes))
+        if r["files"] > allowed:
+            budget[r[0]] = allowed
+    if not budget:
+        return []
+    # One row per partition to rewrite: a bounded broadcast.
+    plan = spark.createDataFrame(list(budget.items()), f"_part date, _files int")
+    table_df = spark.table(table)
+    data_cols = [c for c in table_df.columns if c != partition_column]
+    rows = table_df.join(F.broadcast(plan), table_df[partition_column].eqNullSafe(plan["_part"])).drop("_part")
+    bucket = F.pmod(F.xxhash64(*data_cols), F.col("_files"))
+    (
+        rows.repartition(partition_column, bucket).drop("_files")
+        .write.mode("overwrite").partitionBy(partition_column).parquet(new_root)
+    )
+    for value in budget:
+        folder = "__HIVE_DEFAULT_PARTITION__" if value is None else str(value)
+        spec = "NULL" if value is None else f"DATE'{value}'"
+        spark.sql(
+            f"ALTER TABLE {table} PARTITION ({partition_column} = {spec}) "
+            f"SET LOCATION '{new_root}/{partition_column}={folder}'"
+        )
+    spark.catalog.refreshTable(table)
+    return list(budget)

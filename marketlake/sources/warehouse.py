@@ -1,8 +1,8 @@
 """The feature warehouse: catalog tables partitioned by date, loaded
 idempotently per day and queried with parameterised SQL.
 
-Loads use ``INSERT OVERWRITE`` semantics with dynamic partition overwrite,
-so reloading a day replaces exactly that day's partition. ``write_jdbc``
+Loads write to the table's location with dynamic partition overwrite, so
+reloading a day replaces exactly that day's partition. ``write_jdbc``
 loads the same rows into an external database for SQL users outside Spark.
 """
 
@@ -35,8 +35,21 @@ def ensure_table(
     )
 
 
+def table_location(spark: SparkSession, name: str) -> str:
+    rows = spark.sql(f"DESCRIBE TABLE EXTENDED {_quote(name)}").collect()
+    for r in rows:
+        if r[0] == "Location":
+            return r[1]
+    raise ValueError(f"table {name} has no location")
+
+
 def load_days(spark: SparkSession, name: str, df: DataFrame) -> None:
-    """Replace the partitions of ``name`` present in ``df`` with its rows."""
+    """Replace the partitions of ``name`` present in ``df`` with its rows.
+
+    The rows are written to the table's location with dynamic partition
+    overwrite (only the partitions in ``df`` are replaced), then the catalog
+    picks up new partitions.
+    """
     if df.isEmpty():
         raise ValueError(f"refusing to load an empty frame into {name}")
     columns = spark.table(name).columns
@@ -44,9 +57,12 @@ def load_days(spark: SparkSession, name: str, df: DataFrame) -> None:
     (
         df.select(*columns)
         .repartition(partition_column)
-        .write.option("partitionOverwriteMode", "dynamic")
-        .insertInto(name, overwrite=True)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(partition_column)
+        .parquet(table_location(spark, name))
     )
+    spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 
 
