@@ -27,11 +27,12 @@ OHLCV = ["open", "high", "low", "close", "volume"]
 def clean_prints(trades: DataFrame) -> DataFrame:
     """Distinct trade prints with a usable price and a positive size.
 
-    Re-delivered prints are exact copies sharing a trade_id, so one row per
-    trade_id is kept; the filter runs first and reaches the Parquet scan.
+    Re-delivered prints are exact copies sharing a trade_id, so a distinct
+    over the rows keeps one per trade_id; it is a hash aggregation with
+    map-side combining. The filter runs first and reaches the Parquet scan.
     """
     usable = is_usable_price("price") & F.col("size").isNotNull() & (F.col("size") > 0)
-    return trades.where(usable).dropDuplicates(["trade_id"])
+    return trades.where(usable).distinct()
 
 
 def ohlcv(

@@ -37,14 +37,15 @@ PRICE_DECIMALS = 6
 
 def usable_quotes(quotes: DataFrame) -> DataFrame:
     """Distinct quotes with both sides present; crossed, locked and zero
-    quotes stay usable."""
-    return quotes.where(F.col("bid").isNotNull() & F.col("ask").isNotNull()).dropDuplicates(["quote_id"])
+    quotes stay usable. Repeated quote_ids are exact copies, so a row
+    distinct (a hash aggregation) removes them."""
+    return quotes.where(F.col("bid").isNotNull() & F.col("ask").isNotNull()).distinct()
 
 
 def valid_quotes(quotes: DataFrame) -> DataFrame:
     """Distinct quotes that form a proper market: bid > 0 and ask >= bid."""
     ok = F.col("bid").isNotNull() & F.col("ask").isNotNull() & (F.col("bid") > 0) & (F.col("ask") >= F.col("bid"))
-    return quotes.where(ok).dropDuplicates(["quote_id"])
+    return quotes.where(ok).distinct()
 
 
 def asof_quote(
@@ -149,6 +150,106 @@ def tick_test(prints: DataFrame, chunk_micros: int = SCAN_CHUNK_MICROS, out: str
     )
 
 
+def _chunk_of(t: str, chunk_micros: int):
+    return F.col(t) - F.pmod(F.col(t), F.lit(chunk_micros))
+
+
+def _chunk_summary(prints: DataFrame, quotes: DataFrame, chunk_micros: int) -> DataFrame:
+    """Per (symbol, chunk): the first and last print price, the sign of the
+    chunk's last price change and its last quote, from aggregations alone.
+
+    The last change of a chunk goes from the latest price different from
+    the final one to the final price, so ranking each distinct price by its
+    latest occurrence gives both ends. These aggregations read the same
+    de-duplicated prints and quotes as the window pass (the exchange is
+    reused), and combine map-side.
+    """
+    p = prints.select("symbol", "_t", "_id", "_px").withColumn(CHUNK, _chunk_of("_t", chunk_micros))
+    q = quotes.select("symbol", "_t", "_id", "_q").withColumn(CHUNK, _chunk_of("_t", chunk_micros))
+    key = F.struct("_t", "_id")
+    per_price = p.groupBy("symbol", CHUNK, "_px").agg(F.max(key).alias("_latest"))
+    by_latest = Window.partitionBy("symbol", CHUNK).orderBy(F.col("_latest").desc())
+    ranked = per_price.withColumn("_r", F.row_number().over(by_latest)).where(F.col("_r") <= 2)
+    ends = ranked.groupBy("symbol", CHUNK).agg(
+        F.max(F.when(F.col("_r") == 1, F.col("_px"))).alias("_last_px"),
+        F.max(F.when(F.col("_r") == 2, F.col("_px"))).alias("_prev_px"),
+    )
+    ends = ends.withColumn(
+        "_last_sign", F.when(F.col("_prev_px").isNotNull(), F.signum(F.col("_last_px") - F.col("_prev_px")).cast("int"))
+    )
+    firsts = p.groupBy("symbol", CHUNK).agg(F.min_by("_px", key).alias("_first_px"))
+    lasts = q.groupBy("symbol", CHUNK).agg(F.max_by("_q", key).alias("_last_q"))
+    chunks = firsts.join(ends, ["symbol", CHUNK]).join(lasts, ["symbol", CHUNK], "full_outer")
+    return chunks.select("symbol", CHUNK, "_first_px", "_last_px", "_last_sign", "_last_q")
+
+
+def _direction_scan(
+    prints: DataFrame,
+    quotes: DataFrame,
+    lag_micros: int = QUOTE_LAG_MICROS,
+    chunk_micros: int = SCAN_CHUNK_MICROS,
+) -> DataFrame:
+    """Tick test and prevailing quote in one pass over a symbol's time line.
+
+    Prints and lag-shifted quotes are unioned and windowed once per
+    (symbol, chunk): within a chunk the previous print's price, the last
+    non-zero price change and the last quote are running ``last`` values.
+    One per-chunk summary (first and last print price, last sign, last
+    quote) carries all three into later chunks. Adds ``tick``,
+    ``quote_id``, ``bid`` and ``ask``.
+    """
+    trade_cols = prints.columns
+    quote_type = "struct<quote_id:bigint,bid:double,ask:double>"
+    p = prints.select(
+        *trade_cols,
+        epoch_micros("ts").alias("_t"), F.lit(1).alias("_kind"), F.col("trade_id").alias("_id"),
+        F.round("price", PRICE_DECIMALS).alias("_px"), F.lit(None).cast(quote_type).alias("_q"),
+    )
+    q = quotes.select(
+        "symbol",
+        (epoch_micros("ts") + F.lit(lag_micros)).alias("_t"), F.lit(0).alias("_kind"),
+        F.col("quote_id").alias("_id"), F.lit(None).cast("double").alias("_px"),
+        F.struct("quote_id", "bid", "ask").alias("_q"),
+    )
+    for c in trade_cols:
+        if c != "symbol":
+            q = q.withColumn(c, F.lit(None).cast(prints.schema[c].dataType))
+    line = p.unionByName(q).withColumn(CHUNK, _chunk_of("_t", chunk_micros))
+    order = ["_t", "_kind", "_id"]
+    w = Window.partitionBy("symbol", CHUNK).orderBy(*order)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    upto = w.rowsBetween(Window.unboundedPreceding, 0)
+    line = line.withColumn("_prev", F.last("_px", ignorenulls=True).over(before))
+    is_print = F.col("_kind") == 1
+    line = line.withColumn(
+        "_sign", F.when(is_print & F.col("_prev").isNotNull() & (F.col("_px") != F.col("_prev")),
+                        F.signum(F.col("_px") - F.col("_prev")).cast("int"))
+    )
+    line = line.withColumn("_local_sign", F.last("_sign", ignorenulls=True).over(upto)).withColumn(
+        "_local_q", F.last("_q", ignorenulls=True).over(upto)
+    )
+    summary = _chunk_summary(p, q, chunk_micros)
+    earlier = Window.partitionBy("symbol").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    prev_px = F.last("_last_px", ignorenulls=True).over(earlier)
+    summary = summary.withColumn(
+        "_boundary", F.when(prev_px.isNotNull() & (F.col("_first_px") != prev_px),
+                            F.signum(F.col("_first_px") - prev_px).cast("int"))
+    ).withColumn("_final", F.coalesce("_last_sign", "_boundary"))
+    summary = summary.select(
+        "symbol", CHUNK, "_boundary",
+        F.last("_final", ignorenulls=True).over(earlier).alias("_carry_sign"),
+        F.last("_last_q", ignorenulls=True).over(earlier).alias("_carry_q"),
+    )
+    joined = line.where(is_print).join(summary, ["symbol", CHUNK])
+    tick = F.coalesce(F.col("_local_sign"), F.col("_boundary"), F.col("_carry_sign"), F.lit(0)).cast("int")
+    quote = F.coalesce(F.col("_local_q"), F.col("_carry_q"))
+    return joined.select(
+        *trade_cols, tick.alias("tick"),
+        quote.getField("quote_id").alias("quote_id"), quote.getField("bid").alias("bid"),
+        quote.getField("ask").alias("ask"),
+    )
+
+
 def lee_ready(prints: DataFrame, quotes: DataFrame | None, lag_micros: int = QUOTE_LAG_MICROS) -> DataFrame:
     """Append ``direction`` (+1 buyer-, -1 seller-initiated, 0 unknown).
 
@@ -156,10 +257,9 @@ def lee_ready(prints: DataFrame, quotes: DataFrame | None, lag_micros: int = QUO
     compared with the midpoint; at the midpoint, or without quotes, the tick
     test decides. ``quotes=None`` gives the tick test alone.
     """
-    ticked = tick_test(prints)
     if quotes is None:
-        return ticked.withColumnRenamed("tick", "direction")
-    joined = asof_quote(ticked, usable_quotes(quotes), lag_micros)
+        return tick_test(prints).withColumnRenamed("tick", "direction")
+    joined = _direction_scan(prints, usable_quotes(quotes), lag_micros)
     px = F.round("price", PRICE_DECIMALS)
     mid = F.round((F.col("bid") + F.col("ask")) / F.lit(2.0), PRICE_DECIMALS)
     has_quote = F.col("quote_id").isNotNull()
@@ -172,6 +272,16 @@ def lee_ready(prints: DataFrame, quotes: DataFrame | None, lag_micros: int = QUO
     return joined.withColumn("direction", direction).drop("tick")
 
 
+def lee_ready_with_quote(prints: DataFrame, quotes: DataFrame, lag_micros: int = QUOTE_LAG_MICROS) -> DataFrame:
+    """``lee_ready`` keeping the tick test and the prevailing quote columns."""
+    joined = _direction_scan(prints, usable_quotes(quotes), lag_micros)
+    px = F.round("price", PRICE_DECIMALS)
+    mid = F.round((F.col("bid") + F.col("ask")) / F.lit(2.0), PRICE_DECIMALS)
+    has_quote = F.col("quote_id").isNotNull()
+    direction = F.when(has_quote & (px > mid), 1).when(has_quote & (px < mid), -1).otherwise(F.col("tick"))
+    return joined.withColumn("direction", direction.cast("int"))
+
+
 def _side_volume(sign: int):
     return F.sum(F.when(F.col("direction") == sign, F.col("size")).otherwise(F.lit(0))).cast("long")
 

@@ -43,13 +43,7 @@ def labelled_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
     prints = clean_prints(read_table(spark, tables_dir, TRADE_TICKS)).select(
         "trade_id", "symbol", "ts", "price", "size", "venue", "aggressor"
     )
-    ticked = ms.tick_test(prints)
-    joined = ms.asof_quote(ticked, ms.usable_quotes(read_table(spark, tables_dir, QUOTE_TICKS)))
-    px = F.round("price", ms.PRICE_DECIMALS)
-    mid = F.round((F.col("bid") + F.col("ask")) / F.lit(2.0), ms.PRICE_DECIMALS)
-    has = F.col("quote_id").isNotNull()
-    direction = F.when(has & (px > mid), 1).when(has & (px < mid), -1).otherwise(F.col("tick")).cast("int")
-    return joined.withColumn("direction", direction)
+    return ms.lee_ready_with_quote(prints, read_table(spark, tables_dir, QUOTE_TICKS))
 
 
 def aggressor_side_model(spark: SparkSession, tables_dir: str) -> DataFrame:
