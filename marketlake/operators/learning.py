@@ -99,44 +99,53 @@ def kmeans_clusters(vectors: DataFrame, k_max: int = 5, seed: int = 11, max_roun
     return assigned.select("symbol", F.col("cluster").cast("int"))
 
 
-AGGRESSOR_FEATURES = ["direction", "tick", "has_quote", "quote_pos", "at_bid", "at_ask", "log_size", "odd_lot"]
+AGGRESSOR_FEATURES = [
+    "dir_buy", "dir_sell", "tick_up", "tick_down", "has_quote", "quote_pos", "at_bid", "at_ask",
+    "cur_pos", "cur_at_bid", "cur_at_ask", "log_size", "odd_lot",
+]
 
 
 def aggressor_features(prints: DataFrame) -> DataFrame:
     """Features of a print for predicting its aggressor side: the Lee-Ready
-    direction, the tick test, where the price sits in the lagged quote, the
-    venue and the size."""
-    spread = F.col("ask") - F.col("bid")
-    mid = (F.col("ask") + F.col("bid")) / F.lit(2.0)
+    direction, the tick test, where the price sits in the lagged quote and
+    in the quote current at the print (``cur_bid``, ``cur_ask``), and the
+    size, as plain columns (the venue is encoded by the pipeline)."""
+
+    def position(bid: str, ask: str):
+        spread = F.col(ask) - F.col(bid)
+        mid = (F.col(ask) + F.col(bid)) / F.lit(2.0)
+        pos = F.when(spread > 0, (F.col("price") - mid) / spread)
+        return F.coalesce(F.greatest(F.lit(-2.0), F.least(F.lit(2.0), pos)), F.lit(0.0))
+
+    def flag(cond):
+        return F.coalesce(cond.cast("double"), F.lit(0.0))
+
     has_quote = F.col("quote_id").isNotNull()
-    pos = F.when(has_quote & (spread > 0), (F.col("price") - mid) / spread).otherwise(F.lit(0.0))
     return prints.select(
         "*",
-        F.col("direction").cast("double").alias("_direction"),
+        (F.col("direction") == 1).cast("double").alias("dir_buy"),
+        (F.col("direction") == -1).cast("double").alias("dir_sell"),
+        (F.col("tick") == 1).cast("double").alias("tick_up"),
+        (F.col("tick") == -1).cast("double").alias("tick_down"),
         has_quote.cast("double").alias("has_quote"),
-        F.greatest(F.lit(-2.0), F.least(F.lit(2.0), pos)).alias("quote_pos"),
-        (has_quote & (F.col("price") <= F.col("bid"))).cast("double").alias("at_bid"),
-        (has_quote & (F.col("price") >= F.col("ask"))).cast("double").alias("at_ask"),
+        position("bid", "ask").alias("quote_pos"),
+        flag(F.col("price") <= F.col("bid")).alias("at_bid"),
+        flag(F.col("price") >= F.col("ask")).alias("at_ask"),
+        position("cur_bid", "cur_ask").alias("cur_pos"),
+        flag(F.col("price") <= F.col("cur_bid")).alias("cur_at_bid"),
+        flag(F.col("price") >= F.col("cur_ask")).alias("cur_at_ask"),
         F.log1p(F.col("size").cast("double")).alias("log_size"),
         (F.col("size") < 100).cast("double").alias("odd_lot"),
     )
 
 
 def train_aggressor_model(train: DataFrame):
-    """Logistic regression on one-hot direction, tick and venue plus the
-    numeric features; label 1.0 for a buyer-initiated print."""
+    """Logistic regression on the print features plus a one-hot venue;
+    label 1.0 for a buyer-initiated print."""
     stages = [
-        StringIndexer(inputCols=["direction_s", "tick_s", "venue"], outputCols=["_di", "_ti", "_vi"],
-                      handleInvalid="keep"),
-        OneHotEncoder(inputCols=["_di", "_ti", "_vi"], outputCols=["_do", "_to", "_vo"], handleInvalid="keep"),
-        VectorAssembler(inputCols=["_do", "_to", "_vo", "has_quote", "quote_pos", "at_bid", "at_ask",
-                                   "log_size", "odd_lot"], outputCol="_x"),
-        LogisticRegression(featuresCol="_x", labelCol="_label", maxIter=100, regParam=1e-4),
+        StringIndexer(inputCol="venue", outputCol="_vi", handleInvalid="keep"),
+        OneHotEncoder(inputCol="_vi", outputCol="_vo", handleInvalid="keep"),
+        VectorAssembler(inputCols=["_vo", *AGGRESSOR_FEATURES], outputCol="_x"),
+        LogisticRegression(featuresCol="_x", labelCol="_label", maxIter=50, regParam=1e-4),
     ]
     return Pipeline(stages=stages).fit(train)
-
-
-def with_model_inputs(df: DataFrame) -> DataFrame:
-    return aggressor_features(df).withColumn("direction_s", F.col("direction").cast("string")).withColumn(
-        "tick_s", F.col("tick").cast("string")
-    )

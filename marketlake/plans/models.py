@@ -3,6 +3,7 @@ GARCH(1,1) fits, clusters of symbols and the aggressor-side classifier."""
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from marketlake.operators import learning, microstructure as ms, recursive
 from marketlake.operators.bar_analytics import daily_returns
 from marketlake.operators.bars import clean_prints
 from marketlake.plans.bar_series import cleaned_bars
+from marketlake.session import work_root
 from marketlake.sources.tables import QUOTE_TICKS, TRADE_TICKS, read_table
 
 HOLDOUT_MODULUS = 5
@@ -38,24 +40,35 @@ def symbol_return_clusters(spark: SparkSession, tables_dir: str, k: int = 5) ->
 
 
 def labelled_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Clean prints with Lee-Ready direction, tick test, lagged quote,
-    venue and the reported aggressor."""
+    """Clean prints with Lee-Ready direction, tick test, lagged quote, the
+    quote current at the print (``cur_*``), venue and reported aggressor."""
     prints = clean_prints(read_table(spark, tables_dir, TRADE_TICKS)).select(
         "trade_id", "symbol", "ts", "price", "size", "venue", "aggressor"
     )
-    return ms.lee_ready_with_quote(prints, read_table(spark, tables_dir, QUOTE_TICKS))
+    quotes = read_table(spark, tables_dir, QUOTE_TICKS)
+    directed = ms.lee_ready_with_quote(prints, quotes)
+    return ms.asof_quote(directed, ms.usable_quotes(quotes), lag_micros=0, prefix="cur_")
 
 
 def aggressor_side_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Train on labelled prints outside the hold-out (trade_id % 5 != 0) and
     predict 'B' or 'S' for the labelled hold-out prints, whose labels are
     not used."""
-    rows = learning.with_model_inputs(labelled_prints(spark, tables_dir))
-    labelled = rows.where(F.col("aggressor").isin("B", "S"))
+    rows = learning.aggressor_features(labelled_prints(spark, tables_dir))
+    labelled = rows.where(F.col("aggressor").isin("B", "S")).select(
+        "trade_id", "venue", "aggressor", *learning.AGGRESSOR_FEATURES
+    )
+    # The feature rows feed several passes (indexing, optimiser iterations,
+    # scoring): keep them once, spilling to disk, instead of recomputing the
+    # direction scan for every pass.
+    labelled = labelled.persist(StorageLevel.MEMORY_AND_DISK)
     holdout = (F.col("trade_id") % HOLDOUT_MODULUS) == 0
     train = labelled.where(~holdout).withColumn("_label", (F.col("aggressor") == "B").cast("double"))
     model = learning.train_aggressor_model(train)
     test = labelled.where(holdout).drop("aggressor")
-    scored = model.transform(test)
     predicted = F.when(F.col("prediction") == 1.0, F.lit("B")).otherwise(F.lit("S"))
-    return scored.select("trade_id", predicted.alias("predicted"))
+    scored = model.transform(test).select("trade_id", predicted.alias("predicted"))
+    work_root(spark)
+    scored = scored.checkpoint(eager=True)
+    labelled.unpersist()
+    return scored
