@@ -188,6 +188,7 @@ def _direction_scan(
     quotes: DataFrame,
     lag_micros: int = QUOTE_LAG_MICROS,
     chunk_micros: int = SCAN_CHUNK_MICROS,
+    seed: DataFrame | None = None,
 ) -> DataFrame:
     """Tick test and prevailing quote in one pass over a symbol's time line.
 
@@ -197,6 +198,10 @@ def _direction_scan(
     One per-chunk summary (first and last print price, last sign, last
     quote) carries all three into later chunks. Adds ``tick``,
     ``quote_id``, ``bid`` and ``ask``.
+
+    ``seed`` (one row per symbol: ``seed_px``, ``seed_sign``, ``seed_q``)
+    gives the state before the first print and quote, so a scan can resume
+    from a point in a symbol's history instead of its start.
     """
     trade_cols = prints.columns
     quote_type = "struct<quote_id:bigint,bid:double,ask:double>"
@@ -229,16 +234,24 @@ def _direction_scan(
         "_local_q", F.last("_q", ignorenulls=True).over(upto)
     )
     summary = _chunk_summary(p, q, chunk_micros)
+    if seed is None:
+        summary = summary.select(
+            "*", F.lit(None).cast("double").alias("seed_px"), F.lit(None).cast("int").alias("seed_sign"),
+            F.lit(None).cast(quote_type).alias("seed_q"),
+        )
+    else:
+        # One row per symbol.
+        summary = summary.join(seed.select("symbol", "seed_px", "seed_sign", "seed_q"), "symbol", "left")
     earlier = Window.partitionBy("symbol").orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
-    prev_px = F.last("_last_px", ignorenulls=True).over(earlier)
+    prev_px = F.coalesce(F.last("_last_px", ignorenulls=True).over(earlier), F.col("seed_px"))
     summary = summary.withColumn(
         "_boundary", F.when(prev_px.isNotNull() & (F.col("_first_px") != prev_px),
                             F.signum(F.col("_first_px") - prev_px).cast("int"))
     ).withColumn("_final", F.coalesce("_last_sign", "_boundary"))
     summary = summary.select(
         "symbol", CHUNK, "_boundary",
-        F.last("_final", ignorenulls=True).over(earlier).alias("_carry_sign"),
-        F.last("_last_q", ignorenulls=True).over(earlier).alias("_carry_q"),
+        F.coalesce(F.last("_final", ignorenulls=True).over(earlier), F.col("seed_sign")).alias("_carry_sign"),
+        F.coalesce(F.last("_last_q", ignorenulls=True).over(earlier), F.col("seed_q")).alias("_carry_q"),
     )
     joined = line.where(is_print).join(summary, ["symbol", CHUNK])
     tick = F.coalesce(F.col("_local_sign"), F.col("_boundary"), F.col("_carry_sign"), F.lit(0)).cast("int")
@@ -272,9 +285,12 @@ def lee_ready(prints: DataFrame, quotes: DataFrame | None, lag_micros: int = QUO
     return joined.withColumn("direction", direction).drop("tick")
 
 
-def lee_ready_with_quote(prints: DataFrame, quotes: DataFrame, lag_micros: int = QUOTE_LAG_MICROS) -> DataFrame:
-    """``lee_ready`` keeping the tick test and the prevailing quote columns."""
-    joined = _direction_scan(prints, usable_quotes(quotes), lag_micros)
+def lee_ready_with_quote(
+    prints: DataFrame, quotes: DataFrame, lag_micros: int = QUOTE_LAG_MICROS, seed: DataFrame | None = None
+) -> DataFrame:
+    """``lee_ready`` keeping the tick test and the prevailing quote columns.
+    ``seed`` resumes the scan from a saved state (see ``_direction_scan``)."""
+    joined = _direction_scan(prints, usable_quotes(quotes), lag_micros, seed=seed)
     px = F.round("price", PRICE_DECIMALS)
     mid = F.round((F.col("bid") + F.col("ask")) / F.lit(2.0), PRICE_DECIMALS)
     has_quote = F.col("quote_id").isNotNull()

@@ -247,20 +247,74 @@ def trade_direction(
     trade_schema: T.StructType,
     quote_schema: T.StructType,
     max_files: int | None = None,
+    lag_micros: int = ms.QUOTE_LAG_MICROS,
 ) -> tuple[DataFrame, DataFrame]:
     """Lee-Ready labels and five-minute imbalance kept current from the
     trade and quote streams, read as one unioned stream.
 
-    Prints (once per trade_id) and quotes (once per quote_id) are stored;
-    the labels and imbalance of every symbol a batch touches are recomputed
-    from the stores and replace that symbol's partitions, so late prints and
-    late quotes correct earlier labels. Returns (labels, imbalance).
+    Prints (once per trade_id, by trade day) and quotes (once per quote_id,
+    by the day their lagged time falls on) are stored. A batch can only
+    change labels from the earliest day it touches for each symbol, so only
+    those days are recomputed, resuming the direction scan from small
+    per-(symbol, day) end-of-day states: the last print's price and tick,
+    and the last quote. Returns (labels, imbalance).
     """
     prints_root, quotes_root = f"{lake_root}/prints", f"{lake_root}/quotes"
     labels_root, imbalance_root = f"{lake_root}/labels", f"{lake_root}/imbalance"
+    print_state_root, quote_state_root = f"{lake_root}/print_state", f"{lake_root}/quote_state"
     line = _as_line(read_stream(spark, trade_landing, trade_schema, max_files), "T").unionByName(
         _as_line(read_stream(spark, quote_landing, quote_schema, max_files), "Q")
     )
+    quote_day = utc_date(F.timestamp_micros(F.unix_micros("ts") + F.lit(lag_micros)))
+
+    def recompute(starts: DataFrame, first_day) -> None:
+        # ``starts`` has one row per symbol the batch touched.
+        def since(root: str) -> DataFrame:
+            rows = spark.read.parquet(root).where(F.col("day") >= F.lit(first_day))
+            return rows.join(F.broadcast(starts), "symbol").where(F.col("day") >= F.col("_from")).drop("_from")
+
+        def before(root: str, value) -> DataFrame | None:
+            state = store.read_if_exists(spark, root)
+            if state is None:
+                return None
+            state = state.join(F.broadcast(starts), "symbol").where(F.col("day") < F.col("_from"))
+            return state.groupBy("symbol").agg(F.max_by(value, F.col("day")).alias("_s"))
+
+        seed = starts.select("symbol")
+        last_print = before(print_state_root, F.struct("price", "tick"))
+        if last_print is not None:
+            seed = seed.join(last_print.select(
+                "symbol", F.col("_s.price").alias("seed_px"), F.col("_s.tick").alias("seed_sign")), "symbol", "left")
+        else:
+            seed = seed.select("symbol", F.lit(None).cast("double").alias("seed_px"),
+                               F.lit(None).cast("int").alias("seed_sign"))
+        last_quote = before(quote_state_root, F.col("q"))
+        quote_type = "struct<quote_id:bigint,bid:double,ask:double>"
+        if last_quote is not None:
+            seed = seed.join(last_quote.select("symbol", F.col("_s").alias("seed_q")), "symbol", "left")
+        else:
+            seed = seed.withColumn("seed_q", F.lit(None).cast(quote_type))
+
+        prints = since(prints_root).drop("day")
+        quotes = since(quotes_root)
+        labels = ms.lee_ready_with_quote(prints, quotes.drop("day"), lag_micros, seed=seed)
+        labels = labels.withColumn("day", utc_date("ts")).select(
+            "trade_id", "symbol", "ts", "price", "size", "direction", "tick", "day"
+        ).checkpoint(eager=True)
+        quote_state = quotes.groupBy("symbol", "day").agg(
+            F.max_by(F.struct("quote_id", "bid", "ask"), F.struct("ts", "quote_id")).alias("q")
+        )
+        if not quote_state.isEmpty():
+            store.replace_keys(spark, quote_state_root, quote_state, ["symbol", "day"])
+        if labels.isEmpty():
+            return
+        store.replace_keys(spark, labels_root, labels.drop("tick"), ["trade_id"], "day")
+        print_state = labels.groupBy("symbol", "day").agg(
+            F.max_by(F.struct("price", "tick"), F.struct("ts", "trade_id")).alias("_s")
+        ).select("symbol", "day", "_s.price", "_s.tick")
+        store.replace_keys(spark, print_state_root, print_state, ["symbol", "day"])
+        imbalance = ms.trade_imbalance(labels).withColumn("day", utc_date("bucket_start"))
+        store.replace_keys(spark, imbalance_root, imbalance, ["symbol", "bucket_start"], "day")
 
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
@@ -268,26 +322,22 @@ def trade_direction(
             F.col("id").alias("trade_id"), "symbol", "ts", "price", "size"
         )
         quotes = df.where(F.col("kind") == "Q").select(F.col("id").alias("quote_id"), "symbol", "ts", "bid", "ask")
-        store.insert_new(spark, prints_root, clean_prints(trades).withColumn("day", utc_date("ts")), ["trade_id"], "day")
-        store.insert_new(spark, quotes_root, ms.usable_quotes(quotes).withColumn("day", utc_date("ts")),
-                         ["quote_id"], "day")
-        symbols = [r[0] for r in df.select("symbol").distinct().collect()]
+        new_prints = clean_prints(trades).withColumn("day", utc_date("ts"))
+        new_quotes = ms.usable_quotes(quotes).withColumn("day", quote_day)
+        store.insert_new(spark, prints_root, new_prints, ["trade_id"], "day")
+        store.insert_new(spark, quotes_root, new_quotes, ["quote_id"], "day")
+        starts = (
+            new_prints.select("symbol", "day").unionByName(new_quotes.select("symbol", "day"))
+            .groupBy("symbol").agg(F.min("day").alias("_from"))
+        ).checkpoint(eager=True)
         df.unpersist()
-        if not symbols:
-            return
-        stored_prints = store.read_if_exists(spark, prints_root)
-        if stored_prints is None:
-            return
-        prints = stored_prints.where(F.col("symbol").isin(*symbols)).drop("day")
-        stored_quotes = store.read_if_exists(spark, quotes_root)
-        quotes_now = (stored_quotes.where(F.col("symbol").isin(*symbols)).drop("day")
-                      if stored_quotes is not None else None)
-        labels = ms.lee_ready(prints, quotes_now).select("trade_id", "symbol", "ts", "price", "size", "direction")
-        labels = labels.checkpoint(eager=True)
-        if labels.isEmpty():
-            return
-        store.replace_partitions(spark, labels_root, labels, "symbol")
-        store.replace_partitions(spark, imbalance_root, ms.trade_imbalance(labels), "symbol")
+        first_day = starts.agg(F.min("_from")).first()[0]
+        if first_day is not None and store.read_if_exists(spark, prints_root) is not None:
+            if store.read_if_exists(spark, quotes_root) is None:
+                empty = spark.createDataFrame([], "quote_id bigint, symbol string, ts timestamp, bid double, "
+                                                 "ask double, day date")
+                empty.write.mode("append").partitionBy("day").parquet(quotes_root)
+            recompute(starts, first_day)
 
     run_available(line, checkpoint, batch)
     labels = spark.read.parquet(labels_root).select("trade_id", "symbol", "ts", "price", "size", "direction")
