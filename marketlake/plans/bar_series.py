@@ -102,12 +102,13 @@ DEFAULT_SNAPSHOT_AT = dt.datetime(2025, 3, 20, 16, 0, tzinfo=dt.timezone.utc)
 def feature_snapshot_asof(spark: SparkSession, tables_dir: str, at: dt.datetime = DEFAULT_SNAPSHOT_AT) -> DataFrame:
     """Latest indicator row per symbol with ts at or before ``at``.
 
-    The indicators still need each symbol's earlier bars, but only the
-    ``LOOKBACK`` bars before the snapshot day matter; the halo windows keep
-    that bounded per task. The final pick is a ``max_by`` aggregation.
+    Indicator frames only look back, so bars after ``at`` are filtered out
+    before any window runs (the predicate reaches the Parquet scan); the
+    final pick is a ``max_by`` aggregation per symbol.
     """
     at_lit = F.lit(at).cast("timestamp")
-    features = bar_indicators(spark, tables_dir).where(F.col("ts") <= at_lit)
+    bars = cleaned_bars(spark, tables_dir).where(F.col("ts") <= at_lit).select(*BAR_COLUMNS)
+    features = indicators.indicators_over_history(bars).select(*BAR_COLUMNS, *indicators.INDICATOR_COLUMNS)
     cols = [c for c in features.columns if c != "symbol"]
     latest = features.groupBy("symbol").agg(F.max_by(F.struct(*cols), F.col("ts")).alias("_r"))
     return latest.select("symbol", "_r.*")
