@@ -20,7 +20,7 @@ from marketlake.functions.timeutil import (
     minute_of_session,
 )
 from marketlake.operators.bars import daily_rollup
-from marketlake.operators.windows import top_k_per_group
+from marketlake.operators.windows import bounded_broadcast, top_k_per_group
 
 
 def realized_volatility_daily(bars: DataFrame) -> DataFrame:
@@ -165,65 +165,85 @@ _PAIR_SCHEMA = T.StructType([
     T.StructField("sab", T.DoubleType()),
 ])
 
+# Symbols per index block of the correlation job; a task holds co-moment
+# matrices of block_size x block_size per block pair.
+CORRELATION_BLOCK = 256
+
+
+def _block_moments(block_size: int):
+    """Co-moment sums of one or more (block_i, block_j) pairs of symbols."""
+
+    def dense(idx_lists, val_lists, block: int):
+        rows = len(idx_lists)
+        x = np.zeros((rows, block_size))
+        m = np.zeros((rows, block_size))
+        lo = block * block_size
+        for i, (idx, val) in enumerate(zip(idx_lists, val_lists)):
+            idx = np.asarray(idx, dtype=np.int64)
+            val = np.asarray(val, dtype=np.float64)
+            keep = (idx >= lo) & (idx < lo + block_size)
+            x[i, idx[keep] - lo] = val[keep]
+            m[i, idx[keep] - lo] = 1.0
+        return x, m
 
-def _pair_moments(n_symbols: int):
     def run(batches):
-        n = np.zeros((n_symbols, n_symbols))
-        sx = np.zeros((n_symbols, n_symbols))
-        sxx = np.zeros((n_symbols, n_symbols))
-        sxy = np.zeros((n_symbols, n_symbols))
-        seen = False
+        acc = {}
         for pdf in batches:
-            if pdf.empty:
+            for (bi, bj), g in pdf.groupby(["bi", "bj"]):
+                xi, mi = dense(g["idx"].tolist(), g["r"].tolist(), int(bi))
+                xj, mj = dense(g["idx"].tolist(), g["r"].tolist(), int(bj))
+                terms = (mi.T @ mj, xi.T @ mj, mi.T @ xj, (xi * xi).T @ mj, mi.T @ (xj * xj), xi.T @ xj)
+                key = (int(bi), int(bj))
+                acc[key] = terms if key not in acc else tuple(a + t for a, t in zip(acc[key], terms))
+        for (bi, bj), (n, sa, sb, saa, sbb, sab) in acc.items():
+            a, b = np.nonzero(n > 0)
+            ga, gb = a + bi * block_size, b + bj * block_size
+            keep = ga < gb
+            a, b, ga, gb = a[keep], b[keep], ga[keep], gb[keep]
+            if len(a) == 0:
                 continue
-            seen = True
-            # One pandas row per minute: the returns of the symbols trading in it.
-            rows = len(pdf)
-            x = np.zeros((rows, n_symbols))
-            m = np.zeros((rows, n_symbols))
-            for i, (idx, val) in enumerate(zip(pdf["idx"], pdf["r"])):
-                idx = np.asarray(idx, dtype=np.int64)
-                x[i, idx] = np.asarray(val, dtype=np.float64)
-                m[i, idx] = 1.0
-            n += m.T @ m
-            sx += x.T @ m
-            sxx += (x * x).T @ m
-            sxy += x.T @ x
-        if not seen:
-            return
-        a, b = np.triu_indices(n_symbols, k=1)
-        keep = n[a, b] > 0
-        a, b = a[keep], b[keep]
-        yield pd.DataFrame({
-            "a": a.astype("int32"), "b": b.astype("int32"), "n": n[a, b].astype("int64"),
-            "sa": sx[a, b], "sb": sx[b, a], "saa": sxx[a, b], "sbb": sxx[b, a], "sab": sxy[a, b],
-        })
+            yield pd.DataFrame({
+                "a": ga.astype("int32"), "b": gb.astype("int32"), "n": n[a, b].astype("int64"),
+                "sa": sa[a, b], "sb": sb[a, b], "saa": saa[a, b], "sbb": sbb[a, b], "sab": sab[a, b],
+            })
+
     return run
 
 
-def return_correlations(bars: DataFrame, min_overlap: int = 30) -> DataFrame:
+def return_correlations(bars: DataFrame, min_overlap: int = 30, block_size: int = CORRELATION_BLOCK) -> DataFrame:
     """Pearson correlation of one-minute log returns for every symbol pair,
     over the minutes where both have a return.
 
-    Returns are laid out per minute as sparse rows over a symbol index; each
-    task accumulates the pairwise co-moment matrices of its minutes with
-    numpy (a Gram product, never a row per pair and minute), and the partial
-    matrices are summed by a group-by on the pair.
+    Symbols get a dense index, cut into blocks of ``block_size``. Each
+    minute's returns are grouped into one row, sent to every pair of blocks
+    present in that minute, and each task accumulates the co-moment
+    matrices of its block pairs with numpy (a Gram product, never a row per
+    symbol pair and minute). The partial sums are added by a group-by on
+    the symbol pair, so no task holds more than ``block_size`` squared
+    entries per block pair.
     """
     spark = bars.sparkSession
     rets = minute_log_returns(bars)
-    symbols = rets.select("symbol").distinct()
-    index = symbols.withColumn("idx", (F.dense_rank().over(Window.orderBy("symbol")) - 1).cast("int"))
-    n_symbols = index.count()
-    if n_symbols < 2:
-        schema = "symbol_a string, symbol_b string, n bigint, corr double"
-        return spark.createDataFrame([], schema)
-    # The symbol index is one row per symbol: a bounded broadcast.
-    per_minute = rets.join(F.broadcast(index), "symbol").groupBy("ts").agg(
+    # One row per symbol; the ordered window numbers the symbol universe.
+    index = rets.select("symbol").distinct().withColumn(
+        "idx", (F.dense_rank().over(Window.orderBy("symbol")) - 1).cast("int")
+    )
+    index = bounded_broadcast(index)
+    per_minute = rets.join(index, "symbol").groupBy("ts").agg(
         F.sort_array(F.collect_list(F.struct("idx", "r"))).alias("_v")
     )
-    per_minute = per_minute.select(F.col("_v.idx").alias("idx"), F.col("_v.r").alias("r"))
-    moments = per_minute.mapInPandas(_pair_moments(n_symbols), _PAIR_SCHEMA)
+    blocks = F.array_distinct(F.transform(F.col("_v"), lambda e: (e["idx"] / F.lit(block_size)).cast("int")))
+    pairs = F.flatten(F.transform(
+        F.col("_blocks"),
+        lambda a: F.transform(F.filter(F.col("_blocks"), lambda b: b >= a), lambda b: F.struct(a.alias("bi"), b.alias("bj"))),
+    ))
+    routed = (
+        per_minute.withColumn("_blocks", blocks)
+        .select(F.explode(pairs).alias("_p"), F.col("_v.idx").alias("idx"), F.col("_v.r").alias("r"))
+        .select("_p.bi", "_p.bj", "idx", "r")
+        .repartition("bi", "bj")
+    )
+    moments = routed.mapInPandas(_block_moments(block_size), _PAIR_SCHEMA)
     sums = moments.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]])
     n = F.col("n").cast("double")
     cov = n * F.col("sab") - F.col("sa") * F.col("sb")
@@ -234,5 +254,5 @@ def return_correlations(bars: DataFrame, min_overlap: int = 30) -> DataFrame:
     names_a = index.select(F.col("idx").alias("a"), F.col("symbol").alias("symbol_a"))
     names_b = index.select(F.col("idx").alias("b"), F.col("symbol").alias("symbol_b"))
     out = sums.where(F.col("n") >= min_overlap).withColumn("corr", corr)
-    out = out.join(F.broadcast(names_a), "a").join(F.broadcast(names_b), "b")
+    out = out.join(names_a, "a").join(names_b, "b")
     return out.select("symbol_a", "symbol_b", F.col("n").cast("long"), "corr")

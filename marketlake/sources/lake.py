@@ -172,8 +172,8 @@ def compact_table(
             budget[r[0]] = allowed
     if not budget:
         return []
-    # One row per partition to rewrite: a bounded broadcast.
-    plan = spark.createDataFrame(list(budget.items()), f"_part date, _files int")
+    # One row per partition to rewrite, built from the collected stats.
+    plan = spark.createDataFrame(list(budget.items()), "_part date, _files int")
     table_df = spark.table(table)
     data_cols = [c for c in table_df.columns if c != partition_column]
     rows = table_df.join(F.broadcast(plan), table_df[partition_column].eqNullSafe(plan["_part"])).drop("_part")

@@ -23,6 +23,7 @@ from marketlake.operators.cleaning import latest_complete_versions
 from marketlake.session import work_root
 from marketlake.sources import lake, warehouse
 from marketlake.sources.vendor import BAR_COLUMNS, validate_requests
+from marketlake.operators.windows import bounded_broadcast
 from marketlake.streaming import store
 
 
@@ -269,15 +270,17 @@ def trade_direction(
 
     def recompute(starts: DataFrame, first_day) -> None:
         # ``starts`` has one row per symbol the batch touched.
+        touched = bounded_broadcast(starts)
+
         def since(root: str) -> DataFrame:
             rows = spark.read.parquet(root).where(F.col("day") >= F.lit(first_day))
-            return rows.join(F.broadcast(starts), "symbol").where(F.col("day") >= F.col("_from")).drop("_from")
+            return rows.join(touched, "symbol").where(F.col("day") >= F.col("_from")).drop("_from")
 
         def before(root: str, value) -> DataFrame | None:
             state = store.read_if_exists(spark, root)
             if state is None:
                 return None
-            state = state.join(F.broadcast(starts), "symbol").where(F.col("day") < F.col("_from"))
+            state = state.join(touched, "symbol").where(F.col("day") < F.col("_from"))
             return state.groupBy("symbol").agg(F.max_by(value, F.col("day")).alias("_s"))
 
         seed = starts.select("symbol")

@@ -79,3 +79,15 @@ def test_daily_features_plan_has_one_shuffle_and_one_sort(spark, tiny):
     window_part = plan[: plan.index("Aggregate")]
     assert window_part.count("Exchange hashpartitioning") == 1
     assert window_part.count("Sort [") == 1
+
+
+def test_correlation_blocks_do_not_change_results(spark, data_root):
+    from marketlake.operators.bar_analytics import return_correlations
+    from marketlake.plans.bar_series import cleaned_bars
+
+    bars = cleaned_bars(spark, f"{data_root}/sf0.1")
+    whole = return_correlations(bars, 30, 256).toPandas().sort_values(["symbol_a", "symbol_b"]).reset_index(drop=True)
+    blocked = return_correlations(bars, 30, 3).toPandas().sort_values(["symbol_a", "symbol_b"]).reset_index(drop=True)
+    assert len(whole) > 10
+    assert (whole["n"] == blocked["n"]).all()
+    assert np.allclose(whole["corr"], blocked["corr"], equal_nan=True)
