@@ -50,8 +50,9 @@ def quarantine_bad_bars(spark: SparkSession, tables_dir: str, out_dir: str | Non
     # One pass over the input: the two tables are the two folders of one
     # write partitioned by status.
     tagged.withColumn("status", status).write.mode("overwrite").partitionBy("status").parquet(out_dir)
-    accepted = spark.read.parquet(f"{out_dir}/status=accepted")
-    quarantined = spark.read.parquet(f"{out_dir}/status=quarantined")
+    both = spark.read.parquet(out_dir)
+    accepted = both.where(F.col("status") == "accepted")
+    quarantined = both.where(F.col("status") == "quarantined")
     columns = [*cleaning.RAW_BAR_COLUMNS, "reason"]
     return accepted.select(*columns).unionByName(quarantined.select(*columns))
 

@@ -335,12 +335,12 @@ def trade_direction(
         ).checkpoint(eager=True)
         df.unpersist()
         first_day = starts.agg(F.min("_from")).first()[0]
-        if first_day is not None and store.read_if_exists(spark, prints_root) is not None:
-            if store.read_if_exists(spark, quotes_root) is None:
-                empty = spark.createDataFrame([], "quote_id bigint, symbol string, ts timestamp, bid double, "
-                                                 "ask double, day date")
-                empty.write.mode("append").partitionBy("day").parquet(quotes_root)
-            recompute(starts, first_day)
+        if first_day is None:
+            return
+        for root, frame in ((prints_root, new_prints), (quotes_root, new_quotes)):
+            if store.read_if_exists(spark, root) is None:
+                frame.limit(0).write.mode("append").partitionBy("day").parquet(root)
+        recompute(starts, first_day)
 
     run_available(line, checkpoint, batch)
     labels = spark.read.parquet(labels_root).select("trade_id", "symbol", "ts", "price", "size", "direction")

@@ -65,3 +65,38 @@ def test_two_row_round_trip(spark):
                                "open double, close double, date_col date")
     lake.write_zone(df, root)
     assert sorted(r["open"] for r in lake.read_zone(spark, root).collect()) == [100.0, 105.0]
+
+
+def test_equal_bars_at_different_minutes_both_survive_cleaning(spark):
+    from marketlake.operators.cleaning import clean_bars, latest_bar_revision
+
+    schema = ("symbol string, ts timestamp, open double, high double, low double, close double, volume bigint, "
+              "dividends double, stock_splits double, fetch_id bigint, fetched_at timestamp, date_col date")
+    t = dt.datetime(2025, 3, 3, 15, 0)
+    row = (1.0, 2.0, 0.5, 1.5, 10, 0.0, 0.0, 7, t + dt.timedelta(hours=1), t.date())
+    df = spark.createDataFrame([("X", t, *row), ("X", t + dt.timedelta(minutes=1), *row)], schema)
+    assert clean_bars(df).count() == 2
+    assert latest_bar_revision(df).count() == 2
+
+
+def test_cleaning_refuses_to_write_over_its_source(spark):
+    from marketlake.plans.lake_jobs import clean_day
+
+    with pytest.raises(ValueError, match="raw zone"):
+        clean_day(spark, "/lake/raw", "/lake/raw/", dt.date(2025, 3, 3))
+
+
+def test_daily_run_resumes_after_a_failed_step(spark, tiny):
+    from marketlake.plans.lake_jobs import run_day
+
+    lake_root = tempfile.mkdtemp(prefix="daily-")
+    day = dt.date(2025, 3, 12)
+    with pytest.raises(RuntimeError, match="after step clean"):
+        run_day(spark, tiny, lake_root, day, table="resume_features", fail_after="clean")
+    first = run_day(spark, tiny, lake_root, day, table="resume_features").toPandas()
+    again = run_day(spark, tiny, lake_root, day, table="resume_features").toPandas()
+    assert len(first) > 0
+    fresh = run_day(spark, tiny, tempfile.mkdtemp(prefix="daily-"), day, table="fresh_features").toPandas()
+    key = ["symbol", "ts"]
+    assert first.sort_values(key).reset_index(drop=True).equals(fresh.sort_values(key).reset_index(drop=True))
+    assert again.sort_values(key).reset_index(drop=True).equals(first.sort_values(key).reset_index(drop=True))
