@@ -114,6 +114,30 @@ def indicators(df: DataFrame, keys=KEYS, order_by=ORDER, no_loss_value: float =
     return df.withColumn("rsi", rsi_expr(F.col("rolling_returns"), keys, order_by, 14, no_loss_value))
 
 
+def bollinger(df: DataFrame, n: int = 20, width: float = 2.0, keys=KEYS, order_by=ORDER) -> DataFrame:
+    """Bollinger bands: the mean close of the last ``n`` rows plus and minus
+    ``width`` population standard deviations. Partial frames give values
+    from the first row, as for the other indicators."""
+    w = _frame(keys, order_by, n)
+    mid = F.avg("close").over(w)
+    sd = F.stddev_pop("close").over(w)
+    return df.withColumns({
+        "band_mid": mid,
+        "band_upper": mid + F.lit(width) * sd,
+        "band_lower": mid - F.lit(width) * sd,
+    })
+
+
+def session_vwap(df: DataFrame, keys=("symbol", "date_col"), order_by=ORDER) -> DataFrame:
+    """Cumulative volume-weighted typical price from the day's first bar to
+    each bar; NULL while the day's volume is still 0."""
+    w = _window(keys, order_by).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    typical = (F.col("high") + F.col("low") + F.col("close")) / F.lit(3.0)
+    num = F.sum(typical * F.col("volume")).over(w)
+    den = F.sum(F.col("volume")).over(w).cast("double")
+    return df.withColumn("session_vwap", F.try_divide(num, den))
+
+
 def over_history(
     df: DataFrame,
     transform,

@@ -115,6 +115,20 @@ def feature_snapshot_asof(spark: SparkSession, tables_dir: str, at: dt.datetime
     return latest.select("symbol", "_r.*")
 
 
+def bollinger_bands(spark: SparkSession, tables_dir: str, n: int = 20, width: float = 2.0) -> DataFrame:
+    """Bollinger bands over each symbol's whole history of cleaned bars,
+    windowed per day chunk with an ``n - 1`` bar halo."""
+    bars = cleaned_bars(spark, tables_dir).select(*BAR_COLUMNS)
+    out = indicators.over_history(bars, lambda d, k, o: indicators.bollinger(d, n, width, k, o), lookback=n - 1)
+    return out.select("symbol", "ts", "close", "band_mid", "band_upper", "band_lower")
+
+
+def session_vwap(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Running VWAP of each symbol's trading day over the cleaned bars."""
+    bars = cleaned_bars(spark, tables_dir).select(*BAR_COLUMNS)
+    return indicators.session_vwap(bars).select("symbol", "ts", "date_col", "close", "volume", "session_vwap")
+
+
 def vwap_deviation(spark: SparkSession, tables_dir: str) -> DataFrame:
     v = rolling_vwap(spark, tables_dir)
     deviation = F.when(F.col("vwap") != 0, (F.col("close") - F.col("vwap")) / F.col("vwap"))
@@ -258,3 +272,21 @@ SELECT symbol, ts, close, vwap,
        CASE WHEN vwap <> 0 THEN (close - vwap) / vwap END AS deviation
 FROM ({BAR_INDICATORS_SQL})
 """
+
+BOLLINGER_BANDS_SQL = f"""
+WITH {LATEST_BARS_CTE}
+SELECT symbol, ts, close,
+       avg(close) OVER w AS band_mid,
+       avg(close) OVER w + 2 * stddev_pop(close) OVER w AS band_upper,
+       avg(close) OVER w - 2 * stddev_pop(close) OVER w AS band_lower
+FROM latest
+WINDOW w AS (PARTITION BY symbol ORDER BY ts ROWS BETWEEN 19 PRECEDING AND CURRENT ROW)
+"""
+
+SESSION_VWAP_SQL = f"""
+WITH {LATEST_BARS_CTE}
+SELECT symbol, ts, date_col, close, volume,
+       sum((high + low + close) / 3 * volume) OVER w / NULLIF(CAST(sum(volume) OVER w AS DOUBLE), 0) AS session_vwap
+FROM latest
+WINDOW w AS (PARTITION BY symbol, date_col ORDER BY ts ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW)
+"""
