@@ -24,15 +24,20 @@ from marketlake.functions.timeutil import (
 OHLCV = ["open", "high", "low", "close", "volume"]
 
 
-def clean_prints(trades: DataFrame) -> DataFrame:
-    """Distinct trade prints with a usable price and a positive size.
+PRINT_COLUMNS = ["trade_id", "symbol", "ts", "price", "size"]
+
+
+def clean_prints(trades: DataFrame, columns: Sequence[str] | None = PRINT_COLUMNS) -> DataFrame:
+    """Distinct trade prints with a usable price and a positive size, with
+    the given ``columns`` (all columns when ``None``; trade_id must be one).
 
     Re-delivered prints are exact copies sharing a trade_id, so a distinct
-    over the rows keeps one per trade_id; it is a hash aggregation with
-    map-side combining. The filter runs first and reaches the Parquet scan.
+    over any columns that include trade_id keeps one row per print; it is a
+    hash aggregation with map-side combining. The filter and the column
+    list both reach the Parquet scan.
     """
     usable = is_usable_price("price") & F.col("size").isNotNull() & (F.col("size") > 0)
-    return trades.where(usable).distinct()
+    return trades.where(usable).select(*(columns or trades.columns)).distinct()
 
 
 def ohlcv(

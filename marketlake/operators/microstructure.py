@@ -35,17 +35,22 @@ SCAN_CHUNK_MICROS = 15 * MICROS_PER_MINUTE
 PRICE_DECIMALS = 6
 
 
-def usable_quotes(quotes: DataFrame) -> DataFrame:
-    """Distinct quotes with both sides present; crossed, locked and zero
-    quotes stay usable. Repeated quote_ids are exact copies, so a row
-    distinct (a hash aggregation) removes them."""
-    return quotes.where(F.col("bid").isNotNull() & F.col("ask").isNotNull()).distinct()
+QUOTE_COLUMNS = ["quote_id", "symbol", "ts", "bid", "ask"]
+
+
+def usable_quotes(quotes: DataFrame, columns: list[str] | None = QUOTE_COLUMNS) -> DataFrame:
+    """Distinct quotes with both sides present, with the given ``columns``
+    (all when ``None``); crossed, locked and zero quotes stay usable.
+    Repeated quote_ids are exact copies, so a distinct over columns that
+    include quote_id (a hash aggregation) removes them."""
+    ok = F.col("bid").isNotNull() & F.col("ask").isNotNull()
+    return quotes.where(ok).select(*(columns or quotes.columns)).distinct()
 
 
 def valid_quotes(quotes: DataFrame) -> DataFrame:
     """Distinct quotes that form a proper market: bid > 0 and ask >= bid."""
     ok = F.col("bid").isNotNull() & F.col("ask").isNotNull() & (F.col("bid") > 0) & (F.col("ask") >= F.col("bid"))
-    return quotes.where(ok).distinct()
+    return quotes.where(ok).select(*QUOTE_COLUMNS).distinct()
 
 
 def asof_quote(

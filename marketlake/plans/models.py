@@ -42,8 +42,8 @@ def symbol_return_clusters(spark: SparkSession, tables_dir: str, k: int = 5) ->
 def labelled_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Clean prints with Lee-Ready direction, tick test, lagged quote, the
     quote current at the print (``cur_*``), venue and reported aggressor."""
-    prints = clean_prints(read_table(spark, tables_dir, TRADE_TICKS)).select(
-        "trade_id", "symbol", "ts", "price", "size", "venue", "aggressor"
+    prints = clean_prints(
+        read_table(spark, tables_dir, TRADE_TICKS), ["trade_id", "symbol", "ts", "price", "size", "venue", "aggressor"]
     )
     quotes = read_table(spark, tables_dir, QUOTE_TICKS)
     directed = ms.lee_ready_with_quote(prints, quotes)

@@ -31,8 +31,9 @@ def _quotes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, QUOTE_TICKS)
 
 
-def clean_prints(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return bar_ops.clean_prints(_trades(spark, tables_dir))
+def clean_prints(spark: SparkSession, tables_dir: str, extra=()) -> DataFrame:
+    """Clean prints with the core print columns plus ``extra`` ones."""
+    return bar_ops.clean_prints(_trades(spark, tables_dir), [*bar_ops.PRINT_COLUMNS, *extra])
 
 
 def bars_from_trades(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,7 +55,7 @@ def tick_test_direction(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _directed(spark: SparkSession, tables_dir: str, extra=()) -> DataFrame:
-    prints = clean_prints(spark, tables_dir).select("trade_id", "symbol", "ts", "price", "size", *extra)
+    prints = clean_prints(spark, tables_dir, extra)
     return ms.lee_ready(prints, _quotes(spark, tables_dir))
 
 
@@ -116,7 +117,7 @@ def approx_trade_size_quantiles(spark: SparkSession, tables_dir: str) -> DataFra
 
 
 def approx_distinct_symbols_by_venue(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return reports.distinct_symbols_by_venue(clean_prints(spark, tables_dir))
+    return reports.distinct_symbols_by_venue(clean_prints(spark, tables_dir, ("venue",)))
 
 
 def heavy_hitter_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:

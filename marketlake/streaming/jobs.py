@@ -126,7 +126,7 @@ def latest_quotes(
     cols = ["symbol", "quote_id", "ts", "bid", "ask", "bid_size", "ask_size", "venue"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        usable = ms.usable_quotes(df).select(*cols)
+        usable = ms.usable_quotes(df, cols)
         store.merge_latest(spark, table_root, usable, ["symbol"], ["ts", "quote_id"])
 
     run_available(read_stream(spark, landing, schema, max_files), checkpoint, batch)

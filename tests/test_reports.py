@@ -16,7 +16,7 @@ def folder(request):
 
 
 def _prints(spark, folder):
-    return trades.clean_prints(spark, folder).withColumn("trade_date", utc_date("ts")).toPandas()
+    return trades.clean_prints(spark, folder, ("venue",)).withColumn("trade_date", utc_date("ts")).toPandas()
 
 
 def test_size_quantiles_meet_the_rank_bound(spark, folder):
@@ -91,3 +91,11 @@ def test_correlation_blocks_do_not_change_results(spark, data_root):
     assert len(whole) > 10
     assert (whole["n"] == blocked["n"]).all()
     assert np.allclose(whole["corr"], blocked["corr"], equal_nan=True)
+
+
+def test_trade_scans_read_only_the_columns_they_use(spark, tiny):
+    plan = trades.lee_ready_direction(spark, tiny)._jdf.queryExecution().executedPlan().toString()
+    for unused in ("cond", "aggressor", "received_at", "bid_size", "ask_size"):
+        assert unused not in plan
+    assert "PushedFilters: [IsNotNull(price), IsNotNull(size), GreaterThan(price,0.0)" in plan or \
+        "GreaterThan(price,0.0)" in plan
