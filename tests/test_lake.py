@@ -100,3 +100,18 @@ def test_daily_run_resumes_after_a_failed_step(spark, tiny):
     key = ["symbol", "ts"]
     assert first.sort_values(key).reset_index(drop=True).equals(fresh.sort_values(key).reset_index(drop=True))
     assert again.sort_values(key).reset_index(drop=True).equals(first.sort_values(key).reset_index(drop=True))
+
+
+def test_cleaning_is_idempotent_and_dates_by_event(spark, odd):
+    from marketlake.operators.cleaning import clean_bars, latest_bar_revision, stamp_partition_date
+    from tests.helpers import assert_same_rows
+
+    raw = spark.read.parquet(f"{odd}/vendor_bars.parquet")
+    once = clean_bars(raw)
+    assert_same_rows(clean_bars(once).toPandas(), once.toPandas())
+    latest = latest_bar_revision(raw)
+    assert_same_rows(latest_bar_revision(latest).toPandas(), latest.toPandas())
+    stamped = stamp_partition_date(raw.limit(50)).collect()
+    assert all(r["date_col"] == r["ts"].date() for r in stamped)
+    fixed = stamp_partition_date(raw.limit(5), dt.date(2025, 6, 12)).collect()
+    assert {r["date_col"] for r in fixed} == {dt.date(2025, 6, 12)}
