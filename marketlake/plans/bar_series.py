@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.operators import cleaning, indicators
-from marketlake.sources.lake import write_zone
 from marketlake.session import new_run_dir
 from marketlake.sources.tables import VENDOR_BARS, read_table
 

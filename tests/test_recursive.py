@@ -7,7 +7,6 @@ import random
 
 import numpy as np
 import pandas as pd
-import pytest
 
 from marketlake.operators import recursive
 
