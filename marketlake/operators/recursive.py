@@ -28,6 +28,7 @@ from pyspark.sql import types as T
 
 from marketlake.functions.timeutil import MICROS_PER_HOUR, floor_micros
 from marketlake.operators.windows import CHUNK, HALO, with_lookback_halo
+from marketlake.session import work_root
 
 SCAN_CHUNK_MICROS = MICROS_PER_HOUR
 
@@ -172,9 +173,10 @@ def wilder_rsi(bars: DataFrame, n: int = 14) -> DataFrame:
     return out.select("symbol", "ts", "close", rsi.alias("rsi"))
 
 
-# Candidate (alpha, beta) pairs of the GARCH(1,1) grid search.
-GARCH_ALPHAS = (0.03, 0.06, 0.1, 0.15, 0.2, 0.3)
-GARCH_BETAS = (0.6, 0.7, 0.8, 0.85, 0.9, 0.94, 0.97)
+# Coarse (alpha, beta) grid of the GARCH(1,1) search; a finer grid around
+# each symbol's best coarse pair follows.
+GARCH_ALPHAS = (0.03, 0.08, 0.15, 0.25)
+GARCH_BETAS = (0.6, 0.75, 0.85, 0.92, 0.97)
 
 
 def minute_returns(bars: DataFrame) -> DataFrame:
@@ -184,43 +186,92 @@ def minute_returns(bars: DataFrame) -> DataFrame:
     return b.where(F.col("_prev").isNotNull()).select("symbol", "ts", F.log(F.col("close") / F.col("_prev")).alias("ret"))
 
 
+# Multipliers of alpha and offsets of beta around a symbol's best coarse pair.
+GARCH_ALPHA_STEPS = (0.7, 0.85, 1.0, 1.15, 1.3)
+GARCH_BETA_STEPS = (-0.03, -0.015, 0.0, 0.015, 0.03)
+
+
+def _garch_scores(returns: DataFrame, candidates: DataFrame) -> DataFrame:
+    """Score (symbol, candidate) pairs: the Gaussian negative log-likelihood
+    of the returns under each candidate's variance recursion.
+
+    ``candidates`` has one row per (symbol, _cand, alpha, beta); it is a
+    handful of rows per symbol, joined to the symbol's return rows.
+    """
+    cand = returns.join(candidates, "symbol")
+    cand = cand.withColumn("omega", F.col("_s2") * (F.lit(1.0) - F.col("alpha") - F.col("beta")))
+    cand = cand.withColumn("_key", F.concat_ws("|", F.col("symbol"), F.col("_cand").cast("string")))
+    term = F.when(F.col("_idx") == 0, F.col("_s2")).otherwise(
+        F.col("omega") + F.col("alpha") * F.col("_prev_ret") * F.col("_prev_ret")
+    )
+    scanned = linear_scan(cand, F.col("beta"), [term], ["_sigma2"], key="_key")
+    return scanned.withColumn(
+        "_nll", F.lit(0.5) * (F.log("_sigma2") + F.col("ret") * F.col("ret") / F.col("_sigma2"))
+    )
+
+
+def _best(scored: DataFrame) -> DataFrame:
+    scores = scored.groupBy("symbol", "_cand", "alpha", "beta", "omega").agg(
+        F.sum("_nll").alias("neg_log_likelihood")
+    )
+    return scores.groupBy("symbol").agg(
+        F.min_by(F.struct("_cand", "alpha", "beta", "omega", "neg_log_likelihood"),
+                 F.struct("neg_log_likelihood", "_cand")).alias("_b")
+    ).select("symbol", "_b.*")
+
+
 def garch_fit(bars: DataFrame, alphas=GARCH_ALPHAS, betas=GARCH_BETAS) -> DataFrame:
-    """Fit GARCH(1,1) to each symbol's returns by a distributed grid search.
+    """Fit GARCH(1,1) to each symbol's returns by a two-stage distributed
+    grid search.
 
     Variance targeting fixes ``omega = s2 * (1 - alpha - beta)`` with ``s2``
     the symbol's return variance, and the first conditional variance is
-    ``s2``. For every (alpha, beta) with ``alpha + beta < 1`` the variance
-    recursion ``sigma2_t = omega + alpha * r_(t-1)^2 + beta * sigma2_(t-1)``
-    runs as a ``linear_scan`` keyed by (symbol, candidate); the candidate
-    with the smallest Gaussian negative log-likelihood wins. Returns every
-    return row with its conditional volatility and the symbol's parameters.
+    ``s2``. Each candidate's recursion
+    ``sigma2_t = omega + alpha * r_(t-1)^2 + beta * sigma2_(t-1)`` runs as a
+    ``linear_scan`` keyed by (symbol, candidate). A coarse grid is scored
+    first, then a finer 5 x 5 grid around each symbol's best pair; the
+    candidate with the smallest Gaussian negative log-likelihood wins.
+    Returns every return row with its conditional volatility and the
+    symbol's parameters.
     """
+    work_root(bars.sparkSession)
     rets = minute_returns(bars)
     rets = with_previous(rets, "ret", "_prev_ret")
     rets = with_row_index(rets)
-    var = rets.groupBy("symbol").agg(F.var_pop("ret").alias("_s2"), F.count(F.lit(1)).alias("n"))
+    var = rets.groupBy("symbol").agg(F.var_pop("ret").alias("_s2"))
+    # Each stage scans all returns: keep them once in the shared checkpoint
+    # folder instead of recomputing the returns pipeline per stage.
+    returns = rets.join(var, "symbol").checkpoint(eager=True)
+
     pairs = [(a, b) for a in alphas for b in betas if a + b < 0.999]
     grid = F.array(*[
         F.struct(F.lit(i).alias("_cand"), F.lit(float(a)).alias("alpha"), F.lit(float(b)).alias("beta"))
         for i, (a, b) in enumerate(pairs)
     ])
-    # Every return row is evaluated under each of the fixed candidates.
-    cand = rets.join(var, "symbol").withColumn("_g", F.explode(grid)).select("*", "_g.*").drop("_g")
-    cand = cand.withColumn("omega", F.col("_s2") * (F.lit(1.0) - F.col("alpha") - F.col("beta")))
-    cand = cand.withColumn("_key", F.concat_ws("|", F.col("symbol"), F.col("_cand").cast("string")))
-    term = F.when(F.col("_idx") == 0, F.col("_s2")).otherwise(
-        F.col("omega") + F.col("alpha") * F.col("_prev_ret") * F.col("_prev_ret")
-    )
-    scanned = linear_scan(cand, F.col("beta"), [term], ["_sigma2"], key="_key")
-    scanned = scanned.withColumn(
-        "_nll", F.lit(0.5) * (F.log("_sigma2") + F.col("ret") * F.col("ret") / F.col("_sigma2"))
-    )
-    scores = scanned.groupBy("symbol", "_cand", "alpha", "beta", "omega").agg(F.sum("_nll").alias("neg_log_likelihood"))
-    best = scores.groupBy("symbol").agg(
-        F.min_by(F.struct("_cand", "alpha", "beta", "omega", "neg_log_likelihood"),
-                 F.struct("neg_log_likelihood", "_cand")).alias("_b")
+    # Every symbol is scored under each of the fixed coarse candidates.
+    coarse = returns.select("symbol").distinct().select("symbol", F.explode(grid).alias("_g")).select("symbol", "_g.*")
+    stage1 = _best(_garch_scores(returns, coarse)).checkpoint(eager=True)
+
+    steps = F.array(*[
+        F.struct(F.lit(i).alias("i"), F.lit(float(da)).alias("da"), F.lit(float(db)).alias("db"))
+        for i, (da, db) in enumerate((da, db) for da in GARCH_ALPHA_STEPS for db in GARCH_BETA_STEPS)
+    ])
+    fine = stage1.select("symbol", F.col("alpha").alias("_a0"), F.col("beta").alias("_b0"),
+                         F.explode(steps).alias("_s"))
+    fine = fine.select(
+        "symbol",
+        (F.lit(len(pairs)) + F.col("_s.i")).alias("_cand"),
+        (F.col("_a0") * F.col("_s.da")).alias("alpha"),
+        (F.col("_b0") + F.col("_s.db")).alias("beta"),
+    ).where((F.col("alpha") > 0) & (F.col("beta") > 0) & (F.col("alpha") + F.col("beta") < 0.999))
+    stage2 = _best(_garch_scores(returns, fine)).checkpoint(eager=True)
+    both = stage1.unionByName(stage2)
+    best = both.groupBy("symbol").agg(
+        F.min_by(F.struct("alpha", "beta", "omega", "neg_log_likelihood"),
+                 F.struct("neg_log_likelihood", "alpha", "beta")).alias("_b")
     ).select("symbol", "_b.*")
-    out = scanned.join(best.select("symbol", "_cand"), ["symbol", "_cand"])
-    return out.join(best.drop("_cand"), ["symbol", "alpha", "beta", "omega"]).select(
+    # The winner's conditional variances come from one more scan of its own.
+    final = _garch_scores(returns, best.select("symbol", F.lit(0).alias("_cand"), "alpha", "beta"))
+    return final.join(best.select("symbol", "neg_log_likelihood"), "symbol").select(
         "symbol", "ts", "ret", F.sqrt("_sigma2").alias("cond_vol"), "omega", "alpha", "beta", "neg_log_likelihood"
     )
