@@ -291,11 +291,15 @@ def lee_ready(prints: DataFrame, quotes: DataFrame | None, lag_micros: int = QUO
 
 
 def lee_ready_with_quote(
-    prints: DataFrame, quotes: DataFrame, lag_micros: int = QUOTE_LAG_MICROS, seed: DataFrame | None = None
+    prints: DataFrame,
+    quotes: DataFrame,
+    lag_micros: int = QUOTE_LAG_MICROS,
+    seed: DataFrame | None = None,
+    chunk_micros: int = SCAN_CHUNK_MICROS,
 ) -> DataFrame:
     """``lee_ready`` keeping the tick test and the prevailing quote columns.
     ``seed`` resumes the scan from a saved state (see ``_direction_scan``)."""
-    joined = _direction_scan(prints, usable_quotes(quotes), lag_micros, seed=seed)
+    joined = _direction_scan(prints, usable_quotes(quotes), lag_micros, chunk_micros, seed=seed)
     px = F.round("price", PRICE_DECIMALS)
     mid = F.round((F.col("bid") + F.col("ask")) / F.lit(2.0), PRICE_DECIMALS)
     has_quote = F.col("quote_id").isNotNull()

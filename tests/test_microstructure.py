@@ -77,3 +77,19 @@ def test_quoted_spread_time_weighting(spark):
     row = ms.quoted_spread_stats(quotes).collect()[0]
     assert row["quotes"] == 2
     assert row["tw_spread"] == pytest.approx((0.2 * 30 + 0.1 * 30) / 60)
+
+
+@pytest.mark.parametrize("folder", ["tiny", "odd"])
+def test_chunk_size_does_not_change_labels(spark, request, folder):
+    from marketlake.operators.bars import clean_prints
+
+    path = request.getfixturevalue(folder)
+    prints = clean_prints(spark.read.parquet(f"{path}/trade_ticks.parquet"))
+    quotes = spark.read.parquet(f"{path}/quote_ticks.parquet")
+    cols = ["trade_id", "tick", "quote_id", "direction"]
+    fine = ms.lee_ready_with_quote(prints, quotes, chunk_micros=1_000_000).select(*cols).toPandas()
+    coarse = ms.lee_ready_with_quote(prints, quotes, chunk_micros=86_400_000_000).select(*cols).toPandas()
+    fine = fine.sort_values("trade_id").reset_index(drop=True)
+    coarse = coarse.sort_values("trade_id").reset_index(drop=True)
+    assert len(fine) == len(coarse) > 0
+    assert fine.fillna(-999).equals(coarse.fillna(-999))
