@@ -93,3 +93,16 @@ def test_chunk_size_does_not_change_labels(spark, request, folder):
     coarse = coarse.sort_values("trade_id").reset_index(drop=True)
     assert len(fine) == len(coarse) > 0
     assert fine.fillna(-999).equals(coarse.fillna(-999))
+
+
+@pytest.mark.parametrize("lag", [5_000_000, -300_000_000])
+def test_asof_quote_is_chunk_size_independent(spark, tiny, lag):
+    from marketlake.operators.bars import clean_prints
+
+    prints = clean_prints(spark.read.parquet(f"{tiny}/trade_ticks.parquet"))
+    quotes = ms.usable_quotes(spark.read.parquet(f"{tiny}/quote_ticks.parquet"))
+    fine = ms.asof_quote(prints, quotes, lag, chunk_micros=1_000_000).select("trade_id", "quote_id").toPandas()
+    coarse = ms.asof_quote(prints, quotes, lag, chunk_micros=86_400_000_000).select("trade_id", "quote_id").toPandas()
+    fine = fine.sort_values("trade_id").reset_index(drop=True).fillna(-1)
+    coarse = coarse.sort_values("trade_id").reset_index(drop=True).fillna(-1)
+    assert len(fine) > 0 and fine.equals(coarse)
