@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import decontaminate, language, near_duplicates, packing, repeats
+from marketlake.llm import decontaminate, language, near_duplicates, packing, quality, repeats, scoring, sharding
 
 #: White space that separates words, as a pattern.
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -61,3 +61,28 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_groups(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Components of documents whose sets of two-word shingles agree to four fifths."""
     return near_duplicates.near_duplicates(_read(spark, tables_dir, "documents", "doc_id", "text"), shingle_words=2)
+
+
+def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log probability of every document, learned from six sevenths of them."""
+    docs = _read(spark, tables_dir, "documents", "doc_id", "text")
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 7 == 2
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
+        subwords = f.read()
+    out = scoring.score_texts(docs, subwords, learn=~held_out)
+    return out.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Counts over every document's text, and whether it passes the quality rules."""
+    out = quality.filter_quality(_read(spark, tables_dir, "documents", "doc_id", "text"))
+    return out.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept")
+
+
+def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's place in 24 shards of one random order."""
+    text = F.coalesce("text", F.lit(""))
+    return sharding.shuffle_into_shards(_read(spark, tables_dir, "documents", "doc_id", "text"), 24).select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
+        F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
+    )
