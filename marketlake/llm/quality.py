@@ -26,7 +26,7 @@ def _chars(pattern: str) -> Column:
 #: Rules by name: each holds for texts to reject. They see the columns of `text_statistics` and the text as `body`.
 RULES: dict[str, Column] = {
     "symbols": F.col("n_symbols") * 10 > F.col("n_words"),
-    "repeated_lines": F.col("n_dup_lines") * 10 > F.size(F.split("body", "\n")) * 3,
+    "repeated_lines": F.col("n_dup_lines") * 2 > F.size(F.split("body", "\n")),
     "upper_case": _chars(r"[^\p{Lu}]+") * 10 > F.col("word_chars") * 3,
     "few_letters": _chars(r"[^\p{L}]+") * 2 < F.col("word_chars"),
     "stutter": F.expr("size(filter(zip_with(words, slice(words, 2, size(words)), (a, b) -> a = b), x -> x)) * 5 > n_words"),
@@ -89,7 +89,7 @@ def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
 
 def filter_quality(
     docs: DataFrame, text_column: str = "text", rules: dict[str, Column] | None = None,
-    min_words: int = 20, max_repeat_percent: int = 30, sample_rows: int = 1_000,
+    min_words: int = 20, max_repeat_percent: int = 30, sample_rows: int = 2_000,
 ) -> DataFrame:
     """Judge every whole text by the base rules and then by the cascade.
 
@@ -100,7 +100,8 @@ def filter_quality(
     input with these names are replaced. Null and empty texts fail for want of
     words."""
     rules = RULES if rules is None else rules
-    sample = text_statistics(docs.select(text_column).limit(sample_rows), text_column)
+    share = min(1.0, sample_rows / max(docs.count(), 1))
+    sample = text_statistics(docs.select(text_column).sample(share, seed=1), text_column)
     order = order_rules(sample, rules) if rules else []
     failed = F.when(F.col("base_failed"), F.lit("base"))
     for name in order:
