@@ -183,13 +183,9 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .groupBy("id")
         .agg(F.collect_list(F.struct("start", "size", "anchor", "path", "copies")).alias("wanted"))
     )
-    windows = (
-        base.join(wanted.hint("shuffle_hash"), "id")
-        .mapInArrow(
-            _open_windows(window),
-            f"id {kind}, start int, step int, anchor long, path long, copies long, hash long",
-        )
-        .checkpoint()
+    named = base.where("id is not null")  # both joins read one shuffle of these texts
+    windows = named.join(wanted.hint("shuffle_hash"), "id").mapInArrow(
+        _open_windows(window), f"id {kind}, start int, step int, anchor long, path long, copies long, hash long"
     )
     again = (
         windows.groupBy("anchor", "hash")
@@ -208,6 +204,7 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .groupBy("id")
         .agg(F.collect_list(F.struct(F.col("start").cast("long").alias("start"), "mask")).alias("marks"))
     )
-    return base.join(marks.hint("shuffle_hash"), "id", "left").mapInArrow(
+    unnamed = base.where("id is null").withColumn("marks", F.lit(None).cast(marks.schema["marks"].dataType))
+    return named.join(marks.hint("shuffle_hash"), "id", "left").unionByName(unnamed).mapInArrow(
         _cut(window), f"id {kind}, text string, n_words long, n_removed long"
     ).withColumnRenamed("id", id_column).withColumnRenamed("text", text_column)
