@@ -69,8 +69,8 @@ def _paths(w: Words, window: int) -> tuple[np.ndarray, ...]:
 def _find_paths(window: int, with_place: bool):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in blocks(batch, "text"):
-                w = words(part.column("text"), CASED)
+            for part in blocks(batch, "body"):
+                w = words(part.column("body"), CASED)
                 first, size, anchor, path = _paths(w, window)
                 if not with_place:
                     yield pa.RecordBatch.from_arrays([pa.array(signed(anchor))], ["anchor"])
@@ -95,8 +95,8 @@ def _open_windows(window: int):
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in blocks(batch, "text"):
-                w = words(part.column("text"), CASED)
+            for part in blocks(batch, "body"):
+                w = words(part.column("body"), CASED)
                 wanted = part.column("wanted")
                 text = np.repeat(np.arange(len(wanted)), np.diff(wanted.offsets.to_numpy()))
                 start, size, anchor, path, copies = (x.to_numpy() for x in wanted.flatten().flatten())
@@ -131,10 +131,10 @@ def _covered(n: int, start: np.ndarray, mask: np.ndarray, window: int) -> np.nda
 def _cut(window: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in blocks(batch, "text"):
-                w = words(part.column("text"), CASED)
+            for part in blocks(batch, "body"):
+                w = words(part.column("body"), CASED)
                 removed = np.zeros(len(w.counts), np.int64)
-                marks, texts = part.column("marks"), part.column("text")
+                marks, texts = part.column("marks"), part.column("body")
                 touched = np.flatnonzero(marks.is_valid().to_numpy(zero_copy_only=False))
                 cut: dict[int, str] = {}
                 for i in touched.tolist():
@@ -165,8 +165,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     """
     work_root(docs.sparkSession)
     kind = docs.schema[id_column].dataType.simpleString()
-    base = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-    anchors = base.select("text").mapInArrow(_find_paths(window, False), "anchor long")
+    base = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("body"))
+    anchors = base.select("body").mapInArrow(_find_paths(window, False), "anchor long")
     shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
     paths = (
         base.mapInArrow(_find_paths(window, True), f"id {kind}, start int, size int, anchor long, path long")
@@ -183,7 +183,8 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
         .groupBy("id")
         .agg(F.collect_list(F.struct("start", "size", "anchor", "path", "copies")).alias("wanted"))
     )
-    named = base.where("id is not null")  # both joins read one shuffle of these texts
+    # the joins with these texts share one shuffle, for which the columns need names of their own
+    named = base.where("id is not null")
     windows = named.join(wanted.hint("shuffle_hash"), "id").mapInArrow(
         _open_windows(window), f"id {kind}, start int, step int, anchor long, path long, copies long, hash long"
     )
