@@ -167,13 +167,14 @@ def remove_repeats(docs: DataFrame, id_column: str = "doc_id", text_column: str
     kind = docs.schema[id_column].dataType.simpleString()
     base = docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("body"))
     anchors = base.select("body").mapInArrow(_find_paths(window, False), "anchor long")
-    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor")
+    # written out, like the compacted paths, so that Spark can split a hot anchor in the joins
+    shared = anchors.groupBy("anchor").count().where("count > 1").select("anchor").checkpoint()
     paths = (
         base.mapInArrow(_find_paths(window, True), f"id {kind}, start int, size int, anchor long, path long")
         .join(shared, "anchor")
         .checkpoint()
     )
-    compact = paths.groupBy("anchor", "path").agg(F.count("*").alias("copies"), F.min("id").alias("id"))
+    compact = paths.groupBy("anchor", "path").agg(F.count("*").alias("copies"), F.min("id").alias("id")).checkpoint()
     branching = compact.groupBy("anchor").count().where("count > 1").select("anchor")
     whole = paths.join(compact.where("copies > 1").select("anchor", "path"), ["anchor", "path"]).select(
         "id", "start", F.expr("shiftleft(1L, size) - 1").alias("mask")
