@@ -26,19 +26,22 @@ from marketlake.session import work_root
 class WordTokens(dict):
     """Token ids of single words as little-endian bytes, remembered up to `most` words.
 
-    Holds for tokenizers that drop white space before they split a text, so
-    that no token depends on a neighbouring word."""
+    Holds for tokenizers that ignore case, and drop white space and split off
+    punctuation before they look for tokens."""
 
-    def __init__(self, definition: str, most: int = 300_000):
+    def __init__(self, definition: str, most: int = 400_000):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_str(definition), most
 
     def __missing__(self, word: str) -> bytes:
-        ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        if len(word) < 100:
-            if len(self) >= self.most:
-                self.clear()
+        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+            ids = self[word[:-1]] + self[word[-1]]  # punctuation after a letter is split off anyway
+        elif word.isascii() and word != word.lower():
+            ids = self[word.lower()]
+        else:
+            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        if len(self) < self.most and len(word) < 100:  # frequent words come early
             self[word] = ids
         return ids
 

@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import time
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 SPACE = r"[\x20\x09-\x0D]+"
@@ -18,18 +18,14 @@ NOT_SPACE = r"[^\x20\x09-\x0D]"
 REPEAT_WINDOW = 8
 
 
-def _chars(pattern: str) -> Column:
-    """Number of characters of the text outside `pattern`."""
-    return F.length(F.regexp_replace("body", pattern, ""))
-
-
-#: Rules by name: each holds for texts to reject. They see the columns of `text_statistics` and the text as `body`.
-RULES: dict[str, Column] = {
-    "symbols": F.col("n_symbols") * 10 > F.col("n_words"),
-    "repeated_lines": F.col("n_dup_lines") * 2 > F.size(F.split("body", "\n")),
-    "upper_case": _chars(r"[^\p{Lu}]+") * 10 > F.col("word_chars") * 3,
-    "few_letters": _chars(r"[^\p{L}]+") * 2 < F.col("word_chars"),
-    "stutter": F.expr("size(filter(zip_with(words, slice(words, 2, size(words)), (a, b) -> a = b), x -> x)) * 5 > n_words"),
+#: Rules by name, as SQL conditions that hold for texts to reject. They see the
+#: columns of `text_statistics` and the text as `body`, split into `words`.
+RULES: dict[str, str] = {
+    "symbols": "n_symbols * 10 > n_words",
+    "repeated_lines": r"n_dup_lines * 2 > size(split(body, '\n'))",
+    "upper_case": r"length(regexp_replace(body, '[^\\p{Lu}]+', '')) * 10 > word_chars * 3",
+    "few_letters": r"length(regexp_replace(body, '[^\\p{L}]+', '')) * 2 < word_chars",
+    "stutter": "size(filter(zip_with(words, slice(words, 2, size(words)), (a, b) -> a = b), x -> x)) * 5 > n_words",
 }
 
 
@@ -60,7 +56,7 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     lines = F.filter(F.split("body", "\n"), lambda x: x.rlike(NOT_SPACE))
     return (
         out.withColumn("n_repeat_words", F.coalesce(F.expr(covered), F.lit(0).cast("long")))
-        .withColumn("word_chars", _chars(SPACE).cast("long"))
+        .withColumn("word_chars", F.length(F.regexp_replace("body", SPACE, "")).cast("long"))
         .withColumn("n_symbols", (F.length("body") - F.length(F.translate("body", "#*$%&|<>", ""))).cast("long"))
         .withColumn("lines", lines)
         .withColumn("n_dup_lines", (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long"))
@@ -68,17 +64,17 @@ def text_statistics(docs: DataFrame, text_column: str = "text") -> DataFrame:
     )
 
 
-def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
+def order_rules(sample: DataFrame, rules: dict[str, str]) -> list[str]:
     """Rule names by the share of the sample they reject per second they take."""
     sample = sample.persist()
 
-    def seconds(value: Column) -> tuple[float, int]:
-        sample.agg(F.count_if(value)).first()  # compiled and cached from here on
+    def seconds(rule: str) -> tuple[float, int]:
+        sample.agg(F.count_if(F.expr(rule))).first()  # compiled and cached from here on
         begun = time.perf_counter()
-        rejected = sample.agg(F.count_if(value)).first()[0]
+        rejected = sample.agg(F.count_if(F.expr(rule))).first()[0]
         return time.perf_counter() - begun, rejected
 
-    idle, _ = seconds(F.col("n_words") < 0)
+    idle, _ = seconds("n_words < 0")
     gain = {}
     for name, rule in rules.items():
         took, rejected = seconds(rule)
@@ -88,7 +84,7 @@ def order_rules(sample: DataFrame, rules: dict[str, Column]) -> list[str]:
 
 
 def filter_quality(
-    docs: DataFrame, text_column: str = "text", rules: dict[str, Column] | None = None,
+    docs: DataFrame, text_column: str = "text", rules: dict[str, str] | None = None,
     min_words: int = 20, max_repeat_percent: int = 30, sample_rows: int = 2_000,
 ) -> DataFrame:
     """Judge every whole text by the base rules and then by the cascade.
@@ -105,7 +101,7 @@ def filter_quality(
     order = order_rules(sample, rules) if rules else []
     failed = F.when(F.col("base_failed"), F.lit("base"))
     for name in order:
-        failed = failed.when(rules[name], F.lit(name))
+        failed = failed.when(F.expr(rules[name]), F.lit(name))
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
     return (
         text_statistics(docs, text_column)
