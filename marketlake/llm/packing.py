@@ -14,6 +14,7 @@ from __future__ import annotations
 import zlib
 from collections import Counter
 from collections.abc import Iterator
+from unicodedata import is_normalized
 
 import numpy as np
 import pyarrow as pa
@@ -40,11 +41,18 @@ class WordTokens(dict):
         elif word.isascii() and word != word.lower():
             ids = self[word.lower()]
         else:
-            ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+            ids = np.array(self._ids(word), "<u4").tobytes()
         if len(self) < self.most and len(word) < 100:  # frequent words come early
             self[word] = ids
         return ids
 
+    def _ids(self, word: str) -> list[int]:
+        if not (word.isalpha() and word == word.lower() and is_normalized("NFC", word)):
+            return self.tokenizer.encode(word, add_special_tokens=False).ids
+        # nothing to normalise, which takes most of the time; ASCII letters stand for their own bytes too
+        parts = [word] if word.isascii() else [p for p, _ in self.tokenizer.pre_tokenizer.pre_tokenize_str(word)]
+        return [t.id for p in parts for t in self.tokenizer.model.tokenize(p)]
+
     def encode(self, text: str) -> bytes:
         return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
 
