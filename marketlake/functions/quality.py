@@ -26,8 +26,3 @@ def is_usable_price(c: Column | str) -> Column:
     """A price that is present, a number and above zero."""
     col = F.col(c) if isinstance(c, str) else c
     return col.isNotNull() & ~F.isnan(col) & (col > 0)
-
-
-def signum_int(c: Column) -> Column:
-    """Sign of a numeric column as INT: -1, 0, +1 (NULL stays NULL)."""
-    return F.signum(c).cast("int")

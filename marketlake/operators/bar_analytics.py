@@ -20,7 +20,7 @@ from marketlake.functions.timeutil import (
     minute_of_session,
 )
 from marketlake.operators.bars import daily_rollup
-from marketlake.operators.windows import bounded_broadcast, top_k_per_group
+from marketlake.operators.windows import top_k_per_group
 
 
 def realized_volatility_daily(bars: DataFrame) -> DataFrame:
@@ -163,6 +163,7 @@ _PAIR_SCHEMA = T.StructType([
     T.StructField("saa", T.DoubleType()),
     T.StructField("sbb", T.DoubleType()),
     T.StructField("sab", T.DoubleType()),
+    T.StructField("infinite", T.DoubleType()),
 ])
 
 # Symbols per index block of the correlation job; a task holds co-moment
@@ -177,25 +178,27 @@ def _block_moments(block_size: int):
         rows = len(idx_lists)
         x = np.zeros((rows, block_size))
         m = np.zeros((rows, block_size))
+        inf = np.zeros((rows, block_size))
         lo = block * block_size
         for i, (idx, val) in enumerate(zip(idx_lists, val_lists)):
             idx = np.asarray(idx, dtype=np.int64)
             val = np.asarray(val, dtype=np.float64)
             keep = (idx >= lo) & (idx < lo + block_size)
-            x[i, idx[keep] - lo] = val[keep]
+            x[i, idx[keep] - lo] = np.where(np.isfinite(val[keep]), val[keep], 0.0)
             m[i, idx[keep] - lo] = 1.0
-        return x, m
+            inf[i, idx[keep] - lo] = ~np.isfinite(val[keep])
+        return x, m, inf
 
     def run(batches):
         acc = {}
         for pdf in batches:
             for (bi, bj), g in pdf.groupby(["bi", "bj"]):
-                xi, mi = dense(g["idx"].tolist(), g["r"].tolist(), int(bi))
-                xj, mj = dense(g["idx"].tolist(), g["r"].tolist(), int(bj))
-                terms = (mi.T @ mj, xi.T @ mj, mi.T @ xj, (xi * xi).T @ mj, mi.T @ (xj * xj), xi.T @ xj)
+                xi, mi, fi = dense(g["idx"].tolist(), g["r"].tolist(), int(bi))
+                xj, mj, fj = dense(g["idx"].tolist(), g["r"].tolist(), int(bj))
+                terms = (mi.T @ mj, xi.T @ mj, mi.T @ xj, (xi * xi).T @ mj, mi.T @ (xj * xj), xi.T @ xj, fi.T @ mj + mi.T @ fj)
                 key = (int(bi), int(bj))
                 acc[key] = terms if key not in acc else tuple(a + t for a, t in zip(acc[key], terms))
-        for (bi, bj), (n, sa, sb, saa, sbb, sab) in acc.items():
+        for (bi, bj), (n, sa, sb, saa, sbb, sab, infinite) in acc.items():
             a, b = np.nonzero(n > 0)
             ga, gb = a + bi * block_size, b + bj * block_size
             keep = ga < gb
@@ -205,6 +208,7 @@ def _block_moments(block_size: int):
             yield pd.DataFrame({
                 "a": ga.astype("int32"), "b": gb.astype("int32"), "n": n[a, b].astype("int64"),
                 "sa": sa[a, b], "sb": sb[a, b], "saa": saa[a, b], "sbb": sbb[a, b], "sab": sab[a, b],
+                "infinite": infinite[a, b],
             })
 
     return run
@@ -228,7 +232,6 @@ def return_correlations(bars: DataFrame, min_overlap: int = 30, block_size: int
     index = rets.select("symbol").distinct().withColumn(
         "idx", (F.dense_rank().over(Window.orderBy("symbol")) - 1).cast("int")
     )
-    index = bounded_broadcast(index)
     per_minute = rets.join(index, "symbol").groupBy("ts").agg(
         F.sort_array(F.collect_list(F.struct("idx", "r"))).alias("_v")
     )
@@ -239,18 +242,20 @@ def return_correlations(bars: DataFrame, min_overlap: int = 30, block_size: int
     ))
     routed = (
         per_minute.withColumn("_blocks", blocks)
-        .select(F.explode(pairs).alias("_p"), F.col("_v.idx").alias("idx"), F.col("_v.r").alias("r"))
-        .select("_p.bi", "_p.bj", "idx", "r")
-        .repartition("bi", "bj")
+        .select(F.to_date("ts").alias("_day"), F.explode(pairs).alias("_p"), F.col("_v.idx").alias("idx"), F.col("_v.r").alias("r"))
+        .select("_day", "_p.bi", "_p.bj", "idx", "r")
+        .repartition("bi", "bj", "_day")  # a block pair's days are summed apart, then added up
+        .drop("_day")
     )
     moments = routed.mapInPandas(_block_moments(block_size), _PAIR_SCHEMA)
-    sums = moments.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab"]])
+    sums = moments.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab", "infinite"]])
     n = F.col("n").cast("double")
     cov = n * F.col("sab") - F.col("sa") * F.col("sb")
     va = n * F.col("saa") - F.col("sa") * F.col("sa")
     vb = n * F.col("sbb") - F.col("sb") * F.col("sb")
     eps = F.lit(1e-12)
-    corr = F.when((va > eps * n * F.col("saa")) & (vb > eps * n * F.col("sbb")), cov / F.sqrt(va * vb))
+    # undefined if either return is infinite in a shared minute
+    corr = F.when((F.col("infinite") == 0) & (va > eps * n * F.col("saa")) & (vb > eps * n * F.col("sbb")), cov / F.sqrt(va * vb))
     names_a = index.select(F.col("idx").alias("a"), F.col("symbol").alias("symbol_a"))
     names_b = index.select(F.col("idx").alias("b"), F.col("symbol").alias("symbol_b"))
     out = sums.where(F.col("n") >= min_overlap).withColumn("corr", corr)

@@ -14,7 +14,7 @@ from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,24 +48,39 @@ def _own_distance(centers: np.ndarray):
     return dist
 
 
-def kmeans_clusters(vectors: DataFrame, k_max: int = 5, seed: int = 11, max_rounds: int = 100) -> DataFrame:
+def _spread(vectors: DataFrame, k: int) -> DataFrame:
+    """Clusters of equal vectors, the surplus ones filled with repeats (one row per symbol is ordered)."""
+    distinct = vectors.select("features").distinct().count()
+    nth = F.row_number().over(Window.partitionBy("features").orderBy("symbol"))
+    repeat = F.row_number().over(Window.partitionBy(nth == 1).orderBy("features", "symbol"))
+    group = F.dense_rank().over(Window.orderBy("features"))
+    surplus = (nth > 1) & (repeat <= k - distinct)
+    return vectors.select("symbol", (F.when(surplus, distinct + repeat).otherwise(group) - 1).cast("int").alias("cluster"))
+
+
+def kmeans_clusters(vectors: DataFrame, k_max: int = 5, seed: int = 11) -> DataFrame:
     """Cluster symbols into ``min(k_max, symbols)`` clusters.
 
     Spark ML's k-means (k-means|| start) gives the first centres; Lloyd
     rounds then alternate exact assignment and centre recomputation until no
     symbol moves, so every symbol ends nearest to the mean of its own
     cluster. An emptied cluster takes the symbol farthest from its centre.
+    With fewer distinct vectors than clusters, equal ones are spread over
+    several clusters.
     """
     n = vectors.count()
     k = min(k_max, n)
     if k == 0:
         return vectors.select("symbol", F.lit(0).alias("cluster"))
+    if vectors.select("features").distinct().count() < k:
+        return _spread(vectors, k)
     dim = len(vectors.first()["features"])
     data = vectors.withColumn("_v", array_to_vector("features")).persist()
     model = KMeans(k=k, seed=seed, featuresCol="_v", maxIter=50).fit(data)
-    centers = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]).reshape(k, dim)
+    found = np.array([np.asarray(c, dtype=np.float64) for c in model.clusterCenters()]).reshape(-1, dim)
+    centers = np.concatenate([found, np.repeat(found[:1], k - len(found), axis=0)])
     previous = None
-    for _ in range(max_rounds):
+    while True:
         current = data.select("symbol", "features", _assign(centers)("features").alias("cluster")).persist()
         # One row per cluster: the centres are k x days numbers.
         rows = current.groupBy("cluster").agg(

@@ -163,17 +163,3 @@ def top_k_per_group(
     if rank_col:
         ranked = ranked.withColumn(rank_col, F.col("_r2").cast("int"))
     return ranked.drop("_salt", "_r1", "_r2")
-
-
-# Largest row count a side table may have to be broadcast by ``bounded_broadcast``.
-BROADCAST_MAX_ROWS = 200_000
-
-
-def bounded_broadcast(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark ``df`` for broadcast only when it has at most ``max_rows`` rows;
-    a larger table is joined with a shuffle instead.
-
-    Used for side tables whose size is bounded by the symbol universe or the
-    number of partitions; the count runs over that small table only.
-    """
-    return F.broadcast(df) if df.limit(max_rows + 1).count() <= max_rows else df

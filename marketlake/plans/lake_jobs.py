@@ -215,10 +215,7 @@ def load_feature_warehouse(spark: SparkSession, tables_dir: str, lake_root: str
     warehouse.ensure_table(spark, table, feature_schema(spark), f"{lake_root}/features")
     warehouse.load_days(spark, table, features)
     warehouse.load_days(spark, table, features)
-    return warehouse.query(
-        spark, f"SELECT {', '.join(FEATURE_COLUMNS)} FROM {table} WHERE date_col >= :since",
-        {"since": dt.date(1970, 1, 1)},
-    )
+    return warehouse.query(spark, f"SELECT {', '.join(FEATURE_COLUMNS)} FROM {table}")
 
 
 def upsert_bars(spark: SparkSession, cleaned_root: str, increment: DataFrame) -> None:
@@ -303,7 +300,7 @@ LEFT JOIN (
          try_divide(sum(buy_volume) - sum(sell_volume), sum(buy_volume) + sum(sell_volume)) AS imbalance
   FROM {flow} GROUP BY symbol, trade_date
 ) t ON t.symbol = f.symbol AND t.trade_date = f.date_col
-WHERE f.date_col BETWEEN :first_day AND :last_day
+WHERE f.date_col BETWEEN coalesce(:first_day, f.date_col) AND coalesce(:last_day, f.date_col)
 GROUP BY f.symbol, f.date_col
 """
 
@@ -328,7 +325,7 @@ def sql_over_warehouse(
     flow = trade_flow(spark, tables_dir).withColumn("trade_date", utc_date("hour_start"))
     warehouse.ensure_table(spark, flow_table, flow.schema, f"{lake_root}/trade_flow", "trade_date")
     warehouse.load_days(spark, flow_table, flow)
-    args = args or {"first_day": dt.date(1970, 1, 1), "last_day": dt.date(9999, 12, 31)}
+    args = args or {"first_day": None, "last_day": None}
     return warehouse.query(spark, sql.format(features=features_table, flow=flow_table), args)
 
 

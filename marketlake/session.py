@@ -34,11 +34,6 @@ def new_run_dir(spark: SparkSession, name: str) -> str:
     return f"{work_root(spark).rstrip('/')}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def local_path(path: str) -> str:
-    """Strip a ``file:`` scheme so local folders can be listed with ``os``."""
-    return path[len("file:"):] if path.startswith("file:") else path
-
-
 def unique_name(prefix: str) -> str:
     """A catalog-safe table name unique to this run."""
     return f"{prefix}_{uuid.uuid4().hex[:10]}"

@@ -48,8 +48,8 @@ def write_zone(
     """Write ``df`` as Snappy Parquet partitioned by ``partition_column``,
     replacing only the partitions it contains.
 
-    Rows are clustered by the partition column before writing so each task
-    writes few files per date instead of one per date per input split.
+    Rows are gathered by date before writing, so small dates give few files;
+    a large date is spread over several tasks.
     ``allowed_roots`` defaults to the target root itself; pass the lake's
     roots (or ``("s3a://",)``) to restrict where jobs may write.
     """
@@ -58,7 +58,7 @@ def write_zone(
         salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
         df = df.repartition(partition_column, salt)
     else:
-        df = df.repartition(partition_column)
+        df = df.hint("rebalance", partition_column)
     (
         df.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -149,10 +149,11 @@ class CallableProvider:
 
     ``fetch_fn(symbol, period, bar_interval, as_of)`` returns a vendor frame
     (capitalised columns, bar time as index). Requests are spread over
-    ``partitions`` tasks; each frame goes through ``normalize_frame``.
+    ``partitions`` tasks, by default as many as run at once; each frame goes
+    through ``normalize_frame``. A symbol-day without bars gives no rows.
     """
 
-    def __init__(self, fetch_fn: Callable[[str, str, str, object], pd.DataFrame], partitions: int = 8):
+    def __init__(self, fetch_fn: Callable[[str, str, str, object], pd.DataFrame], partitions: int | None = None):
         self.fetch_fn = fetch_fn
         self.partitions = partitions
 
@@ -163,10 +164,12 @@ class CallableProvider:
             for pdf in batches:
                 for row in pdf.itertuples(index=False):
                     frame = fetch_fn(row.symbol, row.period, row.bar_interval, row.as_of)
-                    yield normalize_frame(frame, row.symbol)
+                    if frame is not None and len(frame):
+                        yield normalize_frame(frame, row.symbol)
 
         cols = ["symbol", "period", "bar_interval", "as_of"]
         for c, default in (("period", DEFAULT_PERIODS[0]), ("bar_interval", DEFAULT_INTERVALS[0])):
             if c not in wanted.columns:
                 wanted = wanted.withColumn(c, F.lit(default))
-        return wanted.select(*cols).repartition(self.partitions).mapInPandas(run, BAR_SCHEMA)
+        partitions = self.partitions or wanted.sparkSession.sparkContext.defaultParallelism
+        return wanted.select(*cols).repartition(partitions).mapInPandas(run, BAR_SCHEMA)

@@ -56,7 +56,7 @@ def load_days(spark: SparkSession, name: str, df: DataFrame) -> None:
     partition_column = columns[-1]
     (
         df.select(*columns)
-        .repartition(partition_column)
+        .hint("rebalance", partition_column)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_column)

@@ -23,7 +23,6 @@ from marketlake.operators.cleaning import latest_complete_versions
 from marketlake.session import work_root
 from marketlake.sources import lake, warehouse
 from marketlake.sources.vendor import BAR_COLUMNS, validate_requests
-from marketlake.operators.windows import bounded_broadcast
 from marketlake.streaming import store
 
 
@@ -130,7 +129,7 @@ def latest_quotes(
         store.merge_latest(spark, table_root, usable, ["symbol"], ["ts", "quote_id"])
 
     run_available(read_stream(spark, landing, schema, max_files), checkpoint, batch)
-    return spark.read.parquet(table_root).select(*cols)
+    return store.read_if_exists(spark, table_root).select(*cols)
 
 
 # ---------------------------------------------------------------- requests
@@ -270,17 +269,16 @@ def trade_direction(
 
     def recompute(starts: DataFrame, first_day) -> None:
         # ``starts`` has one row per symbol the batch touched.
-        touched = bounded_broadcast(starts)
 
         def since(root: str) -> DataFrame:
             rows = spark.read.parquet(root).where(F.col("day") >= F.lit(first_day))
-            return rows.join(touched, "symbol").where(F.col("day") >= F.col("_from")).drop("_from")
+            return rows.join(starts, "symbol").where(F.col("day") >= F.col("_from")).drop("_from")
 
         def before(root: str, value) -> DataFrame | None:
             state = store.read_if_exists(spark, root)
             if state is None:
                 return None
-            state = state.join(touched, "symbol").where(F.col("day") < F.col("_from"))
+            state = state.join(starts, "symbol").where(F.col("day") < F.col("_from"))
             return state.groupBy("symbol").agg(F.max_by(value, F.col("day")).alias("_s"))
 
         seed = starts.select("symbol")
@@ -314,7 +312,7 @@ def trade_direction(
         store.replace_keys(spark, labels_root, labels.drop("tick"), ["trade_id"], "day")
         print_state = labels.groupBy("symbol", "day").agg(
             F.max_by(F.struct("price", "tick"), F.struct("ts", "trade_id")).alias("_s")
-        ).select("symbol", "day", "_s.price", "_s.tick")
+        ).select("symbol", "day", F.round("_s.price", 6).alias("price"), "_s.tick")
         store.replace_keys(spark, print_state_root, print_state, ["symbol", "day"])
         imbalance = ms.trade_imbalance(labels).withColumn("day", utc_date("bucket_start"))
         store.replace_keys(spark, imbalance_root, imbalance, ["symbol", "bucket_start"], "day")

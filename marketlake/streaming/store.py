@@ -11,7 +11,9 @@ changes nothing the second time:
 Only partitions touched by the batch are read and rewritten. Before a
 partition is overwritten from data that includes its own rows, the merged
 rows are checkpointed to the session's shared checkpoint folder, which cuts
-the lineage to the files being replaced.
+the lineage to the files being replaced. A table without partitions is never
+overwritten: each update writes a new version beside the old ones, so a
+failed write loses nothing.
 """
 
 from __future__ import annotations
@@ -25,13 +27,27 @@ from pyspark.sql import functions as F
 from marketlake.session import work_root
 
 
-def read_if_exists(spark: SparkSession, root: str) -> DataFrame | None:
+def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
-        return spark.read.parquet(root)
-    except AnalysisException:
+        return spark.read.parquet(path)
+    except AnalysisException as e:
+        if e.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
 
 
+def _version(spark: SparkSession, root: str) -> int:
+    """Number of the last complete version of an unpartitioned table, 0 if it has none."""
+    published = _read(spark, f"{root}/published")
+    return published.agg(F.max("version")).first()[0] if published is not None else 0
+
+
+def read_if_exists(spark: SparkSession, root: str) -> DataFrame | None:
+    """The stored rows; None if nothing was stored yet."""
+    version = _version(spark, root)
+    return _read(spark, f"{root}/versions/{version}" if version else root)
+
+
 def _touched(updates: DataFrame, partition_column: str) -> list:
     # One value per touched partition (days or symbols): bounded and small.
     return [r[0] for r in updates.select(partition_column).distinct().collect()]
@@ -50,7 +66,7 @@ def _existing_in(spark: SparkSession, root: str, partition_column: str | None, v
 def _write(df: DataFrame, root: str, partition_column: str | None, mode: str) -> None:
     writer = df.write.mode(mode)
     if partition_column:
-        df = df.repartition(partition_column)
+        df = df.hint("rebalance", partition_column)
         writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(partition_column)
     writer.parquet(root)
 
@@ -70,8 +86,14 @@ def insert_new(
 
 def _overwrite(spark: SparkSession, root: str, merged: DataFrame, partition_column: str | None) -> None:
     work_root(spark)
-    merged = merged.checkpoint(eager=True)
-    _write(merged, root, partition_column, "overwrite")
+    if partition_column:
+        _write(merged.checkpoint(eager=True), root, partition_column, "overwrite")
+        return
+    # The stored version stays as it is until the new one is complete; adding
+    # its number to the published ones then switches readers over in one step.
+    version = _version(spark, root) + 1
+    _write(merged, f"{root}/versions/{version}", None, "overwrite")
+    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{root}/published")
 
 
 def merge_latest(
@@ -104,8 +126,3 @@ def replace_keys(
         kept = existing.select(*updates.columns).join(updates.select(*keys), list(keys), "left_anti")
         merged = kept.unionByName(updates)
     _overwrite(spark, root, merged, partition_column)
-
-
-def replace_partitions(spark: SparkSession, root: str, rows: DataFrame, partition_column: str) -> None:
-    """Overwrite the partitions present in ``rows`` with exactly ``rows``."""
-    _overwrite(spark, root, rows, partition_column)

@@ -46,3 +46,11 @@ def test_aggressor_model_beats_lee_ready(spark, data_root):
               F.avg(lr_ok.cast("double")).alias("lr"), F.count(F.lit(1)).alias("n")).first()
     assert r["n"] == pred.count() > 0
     assert r["m"] >= r["lr"]
+
+
+def test_equal_vectors_fill_all_clusters(spark):
+    rows = [(f"S{i:02d}", [0.0]) for i in range(18)] + [("T", [1.0]), ("U", [1.0])]
+    out = learning.kmeans_clusters(spark.createDataFrame(rows, "symbol string, features array<double>"), 5).toPandas()
+    assert len(out) == 20 and set(out.cluster) == set(range(5))
+    of = dict(zip(out.symbol, out.cluster))
+    assert not {of["T"], of["U"]} & {of[f"S{i:02d}"] for i in range(18)}

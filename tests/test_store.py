@@ -5,6 +5,9 @@ from __future__ import annotations
 import datetime as dt
 import tempfile
 
+import pytest
+from pyspark.sql import functions as F
+
 from marketlake.streaming import store
 
 SCHEMA = "k bigint, v string, t bigint, day date"
@@ -33,3 +36,16 @@ def test_replace_keys_only_touches_its_keys(spark):
     store.replace_keys(spark, root, spark.createDataFrame([(1, "a", 1, D), (2, "b", 1, D)], SCHEMA), ["k"], "day")
     store.replace_keys(spark, root, spark.createDataFrame([(2, "b2", 2, D)], SCHEMA), ["k"], "day")
     assert sorted((r["k"], r["v"]) for r in spark.read.parquet(root).collect()) == [(1, "a"), (2, "b2")]
+
+
+def test_failed_write_keeps_the_table_and_replay_completes_it(spark):
+    root = tempfile.mkdtemp(prefix="store-") + "/t"
+    store.merge_latest(spark, root, spark.createDataFrame([(1, "a", 1, D), (2, "b", 1, D)], SCHEMA), ["k"], ["t"])
+    batch = spark.createDataFrame([(2, "b2", 2, D), (3, "c", 1, D)], SCHEMA)
+    broken = batch.withColumn("v", F.when(F.col("k") == 3, F.raise_error(F.lit("lost"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="lost"):
+        store.merge_latest(spark, root, broken, ["k"], ["t"])
+    rows = lambda: sorted((r["k"], r["v"]) for r in store.read_if_exists(spark, root).collect())
+    assert rows() == [(1, "a"), (2, "b")]
+    store.merge_latest(spark, root, batch, ["k"], ["t"])
+    assert rows() == [(1, "a"), (2, "b2"), (3, "c")]
