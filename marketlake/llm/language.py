@@ -62,10 +62,10 @@ class PhraseCounter(dict):
 def sample_texts(labelled: DataFrame, per_language: int, max_chars: int) -> dict[str, list[str]]:
     """Up to `per_language` texts of each language, chosen by hash, cut to `max_chars` characters each."""
     rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("lang", "text", F.xxhash64("id").alias("h"))
-    sizes = labelled.where("lang is not null").groupBy("lang").count()
+    sizes = {r["lang"]: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
     # twice the wanted number at random, so that the exact choice sorts few rows at any scale
-    share = F.least(F.lit(1.0), F.lit(2.0 * per_language) / F.col("count"))
-    near = rows.join(sizes, "lang").where((F.col("h") / 2.0**64 + 0.5) <= share)
+    shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, 2.0 * per_language / n)))
+    near = rows.where((F.col("h") / 2.0**64 + 0.5) <= shares[F.col("lang")]) if sizes else rows.limit(0)
     nth = F.row_number().over(Window.partitionBy("lang").orderBy("h", "text"))
     chosen = near.select("lang", F.substring("text", 1, max_chars).alias("text"), nth.alias("nth")).where(F.col("nth") <= per_language)
     texts: dict[str, list[str]] = {}
@@ -101,7 +101,7 @@ def identify_language(
     id_column: str = "doc_id",
     text_column: str = "text",
     lang_column: str = "lang",
-    per_language: int = 300,
+    per_language: int = 100,
     max_chars: int = 2_000,
 ) -> DataFrame:
     """Predict the language of every whole text.
