@@ -1,12 +1,17 @@
 from __future__ import annotations
 
+import re
 from collections import Counter
 
 from marketlake.llm.repeats import remove_repeats
 
 
+def split(text):
+    return re.findall(r"[^ \t-\r]+", text or "")
+
+
 def brute(texts, k):
-    lists = {i: (t or "").split() if t is None or t.isascii() else [w for w in __import__("re").split("[ \t-\r]+", t) if w] for i, t in texts}
+    lists = {i: split(t) for i, t in texts}
     seen = Counter(tuple(w[i : i + k]) for w in lists.values() for i in range(len(w) - k + 1))
     out = {}
     for d, w in lists.items():
@@ -21,8 +26,7 @@ def check(spark, texts, k):
     want = brute(texts, k)
     assert len(got) == len(texts)
     for r in got:
-        kept = [w for w in __import__("re").split("[ \t-\r]+", r.text or "") if w]
-        assert (r.n_words, r.n_removed, kept) == want[r.doc_id], r.doc_id
+        assert (r.n_words, r.n_removed, split(r.text)) == want[r.doc_id], r.doc_id
 
 
 def test_matches_brute_force_on_planted_repeats(spark, prose):
