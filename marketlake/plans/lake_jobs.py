@@ -8,6 +8,7 @@ is given, a fresh run folder under the session's shared work root is used.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -20,7 +21,9 @@ from marketlake.operators.cleaning import drop_incomplete, latest_bar_revision,
 from marketlake.session import new_run_dir, unique_name
 from marketlake.sources import lake, warehouse
 from marketlake.sources.tables import FETCH_REQUESTS, VENDOR_BARS, read_table, table_path
-from marketlake.sources.vendor import BAR_COLUMNS, ReplayProvider, validate_requests as validate
+from marketlake.sources.vendor import (
+    BAR_COLUMNS, BAR_SCHEMA, DEFAULT_INTERVALS, DEFAULT_PERIODS, ReplayProvider, validate_requests as validate,
+)
 
 DEFAULT_DAY = dt.date(2025, 3, 12)
 DAY_KEYS = ("symbol", "date_col")
@@ -45,10 +48,12 @@ RAW_SCHEMA = T.StructType([
 
 # ------------------------------------------------------------------ requests
 
-def _validated(spark: SparkSession, tables_dir: str, requests: DataFrame | None = None) -> DataFrame:
-    reqs = requests if requests is not None else read_table(spark, tables_dir, FETCH_REQUESTS)
-    symbols = read_table(spark, tables_dir, VENDOR_BARS).select("symbol").distinct()
-    return validate(reqs, symbols)
+def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return validate(read_table(spark, tables_dir, FETCH_REQUESTS), landed_symbols(spark, tables_dir))
+
+
+def landed_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, VENDOR_BARS).select("symbol").distinct()
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -83,22 +88,28 @@ def ingest(
     day: dt.date | None = None,
     provider=None,
     report_root: str | None = None,
+    symbols: DataFrame | Iterable[str] | None = None,
+    periods: Iterable[str] = DEFAULT_PERIODS,
+    intervals: Iterable[str] = DEFAULT_INTERVALS,
 ) -> DataFrame:
     """Validate requests (only those for ``day`` when given), fetch every
-    distinct valid (symbol, as_of) from the provider and land the bars in
-    the raw zone partitioned by event date, replacing only those days.
+    distinct valid one from the provider and land the bars in the raw zone
+    partitioned by event date, replacing only those days.
 
+    ``symbols``, ``periods`` and ``intervals`` are the allow-lists. Without
+    ``symbols``, those with landed bars are allowed; without a provider, the
+    landed bars answer. Given both, a lake needs no bars to start with.
     Rejected requests are written to ``report_root`` with their reason.
     Returns the written raw zone as read back.
     """
     reqs = read_table(spark, tables_dir, FETCH_REQUESTS)
     if day is not None:
         reqs = reqs.where(F.col("as_of") == F.lit(day))
-    checked = _validated(spark, tables_dir, reqs)
+    checked = validate(reqs, landed_symbols(spark, tables_dir) if symbols is None else symbols, periods, intervals)
     report_root = report_root or f"{raw_root.rstrip('/')}_rejected"
     rejected = checked.where(F.col("reject_reason").isNotNull())
     rejected.select("request_id", "symbol", "as_of", "reject_reason").write.mode("overwrite").parquet(report_root)
-    wanted = checked.where(F.col("reject_reason").isNull()).select("symbol", "as_of").distinct()
+    wanted = checked.where(F.col("reject_reason").isNull()).select("symbol", "period", "bar_interval", "as_of").distinct()
     provider = provider or ReplayProvider(read_table(spark, tables_dir, VENDOR_BARS))
     bars = provider.fetch(wanted)
     lake.write_zone(bars, raw_root)
@@ -173,13 +184,7 @@ def daily_features(cleaned: DataFrame) -> DataFrame:
 
 
 def feature_schema(spark: SparkSession) -> T.StructType:
-    empty = spark.createDataFrame([], T.StructType([f for f in _bar_schema().fields]))
-    return daily_features(empty).schema
-
-
-def _bar_schema() -> T.StructType:
-    from marketlake.sources.vendor import BAR_SCHEMA
-    return BAR_SCHEMA
+    return daily_features(spark.createDataFrame([], BAR_SCHEMA)).schema
 
 
 def build_features(spark: SparkSession, cleaned_root: str, table: str, table_root: str, day: dt.date) -> None:

@@ -11,31 +11,63 @@ the partition column).
 from __future__ import annotations
 
 import datetime as dt
+import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from py4j.protocol import Py4JJavaError
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from marketlake.session import work_root
+
 PARTITION_COLUMN = "date_col"
 
 
-def check_writable(df: DataFrame | None, root: str, allowed_roots: Sequence[str]) -> None:
-    """Refuse a missing or empty frame, then a target outside the allowed roots."""
+#: Session setting: the folders or schemes, comma-separated, that jobs may write zones to.
+ALLOWED_ROOTS = "spark.marketlake.allowedRoots"
+
+
+def allowed_roots_of(spark: SparkSession) -> list[str]:
+    """Where jobs of this session may write: the folders its setting names, else its shared work folder."""
+    return (spark.conf.get(ALLOWED_ROOTS, None) or work_root(spark)).split(",")
+
+
+def check_target(df: DataFrame | None, root: str, allowed_roots: Sequence[str]) -> None:
+    """Refuse a missing frame and a target outside the allowed roots."""
     if df is None:
         raise ValueError("refusing to write: no DataFrame given")
-    if df.isEmpty():
-        raise ValueError("refusing to write: the DataFrame is empty")
     if not any(_under(root, prefix) for prefix in allowed_roots):
         raise ValueError(f"refusing to write outside the allowed roots {list(allowed_roots)}: {root}")
 
 
 def _under(path: str, prefix: str) -> bool:
-    def norm(p: str) -> str:
-        return p[len("file:"):] if p.startswith("file:") else p
+    path, prefix = (re.sub("^file:/*", "/", p.strip()) for p in (path, prefix))
+    if ".." in path.split("/"):
+        return False
+    return path.startswith(prefix) if prefix.endswith("/") else path == prefix or path.startswith(prefix + "/")
 
-    p, r = norm(path).rstrip("/"), norm(prefix).rstrip("/")
-    return p == r or p.startswith(r + "/") or (prefix.endswith("://") and path.startswith(prefix))
+
+def write_partitions(df: DataFrame, root: str, partition_column: str) -> None:
+    """Replace the partitions that ``df`` contains; an empty frame replaces
+    none and raises ``ValueError``. Rows are counted as they are written, so
+    the frame is computed once."""
+    written = Observation()
+    (
+        df.observe(written, F.count(F.lit(1)).alias("rows"))
+        .hint("rebalance", partition_column)
+        .write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .option("compression", "snappy")
+        .partitionBy(partition_column)
+        .parquet(root)
+    )
+    try:
+        empty = written.get["rows"] == 0
+    except Py4JJavaError:  # no count is kept for a frame that Spark found to be empty while planning
+        empty = df.isEmpty()
+    if empty:
+        raise ValueError(f"nothing written to {root}: the DataFrame is empty")
 
 
 def write_zone(
@@ -43,29 +75,18 @@ def write_zone(
     root: str,
     allowed_roots: Sequence[str] | None = None,
     partition_column: str = PARTITION_COLUMN,
-    files_per_partition: int | None = None,
 ) -> None:
     """Write ``df`` as Snappy Parquet partitioned by ``partition_column``,
     replacing only the partitions it contains.
 
     Rows are gathered by date before writing, so small dates give few files;
-    a large date is spread over several tasks.
-    ``allowed_roots`` defaults to the target root itself; pass the lake's
-    roots (or ``("s3a://",)``) to restrict where jobs may write.
+    a large date is spread over several tasks. ``allowed_roots`` defaults to
+    those of the session.
     """
-    check_writable(df, root, allowed_roots or (root,))
-    if files_per_partition:
-        salt = F.pmod(F.xxhash64(*df.columns), F.lit(files_per_partition))
-        df = df.repartition(partition_column, salt)
-    else:
-        df = df.hint("rebalance", partition_column)
-    (
-        df.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy(partition_column)
-        .parquet(root)
-    )
+    if allowed_roots is None and df is not None:
+        allowed_roots = allowed_roots_of(df.sparkSession)
+    check_target(df, root, allowed_roots or ())
+    write_partitions(df, root, partition_column)
 
 
 def read_zone(spark: SparkSession, root: str, schema: T.StructType | None = None) -> DataFrame:
@@ -133,7 +154,7 @@ def rewrite_day(
 ) -> None:
     """Replace one day of a zone with ``rows`` of that day; every other day
     stays as it is. An empty frame or a target outside the allowed roots is
-    refused before anything is written."""
+    refused and changes nothing."""
     day_rows = rows.where(F.col(partition_column) == F.lit(day).cast("date"))
     write_zone(day_rows, root, allowed_roots, partition_column)
 

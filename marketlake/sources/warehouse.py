@@ -13,6 +13,8 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from marketlake.sources.lake import write_partitions
+
 
 def _quote(name: str) -> str:
     return ".".join(f"`{part}`" for part in name.split("."))
@@ -48,20 +50,10 @@ def load_days(spark: SparkSession, name: str, df: DataFrame) -> None:
 
     The rows are written to the table's location with dynamic partition
     overwrite (only the partitions in ``df`` are replaced), then the catalog
-    picks up new partitions.
+    picks up new partitions. An empty frame is an error and changes nothing.
     """
-    if df.isEmpty():
-        raise ValueError(f"refusing to load an empty frame into {name}")
     columns = spark.table(name).columns
-    partition_column = columns[-1]
-    (
-        df.select(*columns)
-        .hint("rebalance", partition_column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_column)
-        .parquet(table_location(spark, name))
-    )
+    write_partitions(df.select(*columns), table_location(spark, name), columns[-1])
     spark.catalog.recoverPartitions(name)
     spark.catalog.refreshTable(name)
 

@@ -8,24 +8,22 @@ changes nothing the second time:
 * ``merge_latest`` keeps, per key, the row with the largest ordering value;
 * ``replace_keys`` overwrites the stored rows of the keys it is given.
 
-Only partitions touched by the batch are read and rewritten. Before a
-partition is overwritten from data that includes its own rows, the merged
-rows are checkpointed to the session's shared checkpoint folder, which cuts
-the lineage to the files being replaced. A table without partitions is never
-overwritten: each update writes a new version beside the old ones, so a
-failed write loses nothing.
+Only partitions touched by the batch are read and rewritten. The merged rows
+are first written to the table's journal, then put in place. If a job dies
+while it replaces partitions, the next update finds the complete journal entry
+and puts it in place first, so no key is lost. A table without partitions is
+never overwritten: each update writes a new version beside the old ones.
 """
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.session import work_root
-
 
 def _read(spark: SparkSession, path: str) -> DataFrame | None:
     try:
@@ -54,6 +52,8 @@ def _touched(updates: DataFrame, partition_column: str) -> list:
 
 
 def _existing_in(spark: SparkSession, root: str, partition_column: str | None, values: list) -> DataFrame | None:
+    if partition_column:
+        _finish_interrupted(spark, root, partition_column)
     existing = read_if_exists(spark, root)
     if existing is None or partition_column is None:
         return existing
@@ -84,10 +84,31 @@ def insert_new(
     _write(updates, root, partition_column, "append")
 
 
+def _journal(spark: SparkSession, root: str):
+    """Folder of a table's journal, beside the table, as a Hadoop path, and its file system."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "_journal")
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def _finish_interrupted(spark: SparkSession, root: str, partition_column: str | None) -> None:
+    """Put a complete journal entry in place that an interrupted update left behind."""
+    path, files = _journal(spark, root)
+    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
+    for entry in files.globStatus(hadoop_path(path, "*/_SUCCESS")) or ():
+        folder = entry.getPath().getParent()
+        placed = hadoop_path(folder, "_PLACED")
+        if not files.exists(placed):
+            _write(spark.read.parquet(folder.toString()), root, partition_column, "overwrite")
+            files.create(placed).close()
+
+
 def _overwrite(spark: SparkSession, root: str, merged: DataFrame, partition_column: str | None) -> None:
-    work_root(spark)
     if partition_column:
-        _write(merged.checkpoint(eager=True), root, partition_column, "overwrite")
+        path, files = _journal(spark, root)
+        entry = f"{path.toString()}/{uuid.uuid4().hex}"
+        merged.write.parquet(entry)
+        _write(spark.read.parquet(entry), root, partition_column, "overwrite")
+        files.delete(spark._jvm.org.apache.hadoop.fs.Path(entry), True)
         return
     # The stored version stays as it is until the new one is complete; adding
     # its number to the published ones then switches readers over in one step.

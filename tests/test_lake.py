@@ -6,6 +6,7 @@ import datetime as dt
 import tempfile
 
 import pytest
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.sources import lake
@@ -27,6 +28,28 @@ def test_write_guards(spark):
         lake.write_zone(spark.createDataFrame([], ROWS), root)
     with pytest.raises(ValueError, match="outside"):
         lake.write_zone(frame(spark, [dt.date(2025, 3, 3)]), "invalid-test-path", allowed_roots=("s3a://",))
+    with pytest.raises(ValueError, match="outside"):  # by the setting of the session
+        lake.write_zone(frame(spark, [dt.date(2025, 3, 3)]), "/elsewhere/zone")
+
+
+def test_allowed_roots_are_whole_folders():
+    df = object()
+    for root in ("/lake/raw", "file:///lake/raw/x", "/lake/raw/"):
+        lake.check_target(df, root, ["/lake/raw"])
+    lake.check_target(df, "s3a://bucket/zone", ["s3a://"])
+    for root in ("/lake/raw2", "/lake", "/lake/raw/../other"):
+        with pytest.raises(ValueError, match="outside"):
+            lake.check_target(df, root, ["/lake/raw"])
+
+
+def test_empty_write_changes_nothing(spark):
+    root = tempfile.mkdtemp(prefix="zone-")
+    rows = frame(spark, [dt.date(2025, 3, 3)])
+    lake.write_zone(rows, root)
+    for empty in (rows.where("close > 5"), rows.groupBy("date_col").agg(F.max("close").alias("close")).where("close > 5")):
+        with pytest.raises(ValueError, match="empty"):
+            lake.write_zone(empty, root)
+    assert lake.read_zone(spark, root).count() == 1
 
 
 def test_rewrite_one_day_keeps_the_others(spark):

@@ -49,3 +49,22 @@ def test_failed_write_keeps_the_table_and_replay_completes_it(spark):
     assert rows() == [(1, "a"), (2, "b")]
     store.merge_latest(spark, root, batch, ["k"], ["t"])
     assert rows() == [(1, "a"), (2, "b2"), (3, "c")]
+
+
+def test_update_interrupted_while_replacing_a_day_is_finished_by_the_next(spark, monkeypatch):
+    root = tempfile.mkdtemp(prefix="store-") + "/t"
+    store.merge_latest(spark, root, spark.createDataFrame([(1, "a", 1, D), (2, "b", 1, D)], SCHEMA), ["k"], ["t"], "day")
+    write = store._write
+
+    def dies(df, *args):
+        write(df.where("k = 1"), *args)  # the day's other keys are gone at this moment
+        raise RuntimeError("executor lost")
+
+    monkeypatch.setattr(store, "_write", dies)
+    batch = spark.createDataFrame([(2, "b2", 2, D)], SCHEMA)
+    with pytest.raises(RuntimeError, match="lost"):
+        store.merge_latest(spark, root, batch, ["k"], ["t"], "day")
+    monkeypatch.undo()
+    for late in (batch, spark.createDataFrame([(3, "c", 1, D)], SCHEMA)):
+        store.merge_latest(spark, root, late, ["k"], ["t"], "day")
+    assert sorted((r["k"], r["v"]) for r in spark.read.parquet(root).collect()) == [(1, "a"), (2, "b2"), (3, "c")]

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import tempfile
 
 import pandas as pd
 import pytest
@@ -55,3 +56,24 @@ def test_callable_provider_runs_on_executors(spark):
     out = vendor.CallableProvider(fetch, partitions=2).fetch(wanted)
     assert out.count() == 4
     assert {r["date_col"] for r in out.collect()} == {DAY}
+
+
+def test_first_ingest_into_an_empty_lake(spark):
+    from marketlake.plans.lake_jobs import ingest
+
+    def fetch(symbol, period, interval, as_of):
+        # A made-up vendor: no bars for one symbol, and the interval it was asked for as volume.
+        if symbol == "QUIET":
+            return None
+        idx = pd.DatetimeIndex([pd.Timestamp(as_of).tz_localize("UTC") + pd.Timedelta(hours=15)])
+        return pd.DataFrame({"Open": [1.0], "High": [2.0], "Low": [0.5], "Close": [1.5], "Volume": [int(interval[:-1])],
+                             "Dividends": [0.0], "Stock Splits": [0.0]}, index=idx)
+
+    lake = tempfile.mkdtemp(prefix="new-lake-")
+    requests = [(1, "AAPL", "5d", "5m", DAY), (2, "QUIET", "1d", "1m", DAY), (3, "AAPL", "1y", "5m", DAY), (4, "OTHER", "1d", "1m", DAY)]
+    spark.createDataFrame(requests, REQ).write.parquet(f"{lake}/fetch_requests.parquet")
+    out = ingest(spark, lake, f"{lake}/raw", provider=vendor.CallableProvider(fetch), symbols=["AAPL", "QUIET"],
+                 periods=["1d", "5d"], intervals=["1m", "5m"])
+    assert [(r["symbol"], r["volume"], r["date_col"]) for r in out.collect()] == [("AAPL", 5, DAY)]
+    rejected = spark.read.parquet(f"{lake}/raw_rejected").collect()
+    assert {r["request_id"]: r["reject_reason"] for r in rejected} == {3: "period", 4: "symbol"}
