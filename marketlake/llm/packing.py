@@ -34,11 +34,12 @@ class WordTokens(dict):
         from tokenizers import Tokenizer
 
         self.tokenizer, self.most = Tokenizer.from_str(definition), most
+        self.added = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def __missing__(self, word: str) -> bytes:
-        if len(word) > 1 and word[-1] in ".," and word[-2].isalpha():
+        if len(word) > 1 and word[-1] in ".," and self._ends_in_letter(word[:-1]):
             ids = self[word[:-1]] + self[word[-1]]  # punctuation after a letter is split off anyway
-        elif word.isascii() and word != word.lower():
+        elif word.isascii() and word != word.lower() and not any(t in word.lower() for t in self.added):
             ids = self[word.lower()]
         else:
             ids = np.array(self._ids(word), "<u4").tobytes()
@@ -46,6 +47,11 @@ class WordTokens(dict):
             self[word] = ids
         return ids
 
+    @staticmethod
+    def _ends_in_letter(word: str) -> bool:
+        """Whether a letter still ends the word once it is normalised, which can turn one into letter and mark."""
+        return word[-1].isalpha() and word[-1].lower()[-1].isalpha() and is_normalized("NFC", word)
+
     def _ids(self, word: str) -> list[int]:
         if not (word.isalpha() and word == word.lower() and is_normalized("NFC", word)):
             return self.tokenizer.encode(word, add_special_tokens=False).ids

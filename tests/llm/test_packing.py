@@ -7,7 +7,7 @@ from collections import defaultdict
 import numpy as np
 import pytest
 
-from marketlake.llm.packing import pack, plan, tokenize
+from marketlake.llm.packing import WordTokens, pack, plan, tokenize
 
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 
@@ -50,5 +50,18 @@ def test_pieces_match_the_tokenizer_and_sequences_have_no_gaps(spark, prose):
     assert len(by_sequence) <= -(-total // 512) + 1
 
 
+@pytest.mark.skipif(not os.path.exists(TOKENIZER), reason="needs a tokenizer file")
+def test_words_that_normalising_changes_match_the_tokenizer():
+    from tokenizers import Tokenizer
+
+    with open(TOKENIZER, encoding="utf-8") as f:
+        tokens = WordTokens(f.read())
+    # made-up words; the letters at their ends become letter and mark, and capitals are no control token
+    words = ["\u09b8\u09ae\u09df,", "\u0915\u0958.", "TAT\u0130.", "<|ENDOFTEXT|>", "x<|EndOfText|>,", "<|endoftext|>", "Plain.", "\u00c9T\u00c9,"]
+    tokenizer = Tokenizer.from_file(TOKENIZER)
+    for word in words:
+        assert np.frombuffer(tokens.encode(word), "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, length long")).count() == 0
