@@ -1,7 +1,9 @@
 """From raw documents to packed training sequences.
 
 Each stage reads what the one before it kept, as a Parquet table in the
-shared work folder, and all but the last keep the columns of `documents`.
+shared work folder, and all but the last keep the columns of `documents`. The
+first gives every row a `row_id`, by which the others tell rows apart: a
+`doc_id` may be null or occur more than once.
 
     from corpus_pipeline import run
     sequences = run(spark, "/data/tables")
@@ -23,19 +25,22 @@ from marketlake.session import new_run_dir
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents in a language that can be told, with `lang` as predicted from the text."""
-    found = identify_language(docs).select("doc_id", "lang_pred").where("lang_pred != 'und'")
-    return docs.join(found, "doc_id").withColumn("lang", F.col("lang_pred")).select(docs.columns)
+    found = identify_language(docs, keep=[c for c in docs.columns if c != "doc_id"]).where("lang_pred != 'und'")
+    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
-    return docs.join(near_duplicates(docs).where("kept").select("doc_id"), "doc_id", "left_semi")
+    """The document with the smallest id of each group of near duplicates."""
+    groups = near_duplicates(docs, id_column="row_id").select("row_id", "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
+    first = docs.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
 
 
 def _with_text(docs: DataFrame, cleaned: DataFrame) -> DataFrame:
     """The documents with their cleaned texts, without those that have no word left."""
-    texts = cleaned.select("doc_id", F.col("text").alias("cleaned")).where(r"cleaned rlike '[^\\x20\\x09-\\x0D]'")
-    out = docs.drop("text").join(texts, "doc_id").withColumnRenamed("cleaned", "text")
+    texts = cleaned.select("row_id", F.col("text").alias("cleaned")).where(r"cleaned rlike '[^\\x20\\x09-\\x0D]'")
+    out = docs.drop("text").join(texts, "row_id").withColumnRenamed("cleaned", "text")
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)
@@ -43,13 +48,13 @@ def _with_text(docs: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long passages that occur again."""
-    return _with_text(docs, remove_repeats(docs))
+    return _with_text(docs, remove_repeats(docs, id_column="row_id"))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark; one that is mostly benchmark goes."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _with_text(docs, decontaminate(docs, items).where("2 * n_hit <= n_words"))
+    return _with_text(docs, decontaminate(docs, items, id_column="row_id").where("2 * n_hit <= n_words"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

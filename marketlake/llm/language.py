@@ -10,12 +10,13 @@ number of phrases is fixed for a word, and workers remember it.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from marketlake.llm.automaton import SuffixAutomaton
 
@@ -61,7 +62,8 @@ class PhraseCounter(dict):
 
 def sample_texts(labelled: DataFrame, per_language: int, max_chars: int) -> dict[str, list[str]]:
     """Up to `per_language` texts of each language, chosen by hash, cut to `max_chars` characters each."""
-    rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("lang", "text", F.xxhash64("id").alias("h"))
+    by = F.when(F.col("id").isNull(), F.xxhash64("text")).otherwise(F.xxhash64("id"))
+    rows = labelled.where("lang is not null and text rlike '\\\\p{L}'").select("lang", "text", by.alias("h"))
     sizes = {r["lang"]: r["count"] for r in labelled.where("lang is not null").groupBy("lang").count().collect()}
     # twice the wanted number at random, so that the exact choice sorts few rows at any scale
     shares = F.create_map(*(F.lit(x) for lang, n in sizes.items() for x in (lang, 2.0 * per_language / n)))
@@ -90,7 +92,10 @@ def _predict(counter):
                 lead = np.exp2(phrases[best] - np.array(phrases, float))
                 names.append(model.languages[best])
                 scores.append(float(1 / lead.sum()))
-            yield pa.RecordBatch.from_arrays([batch.column("id"), pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["id", "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[1:], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
+                [*batch.schema.names[1:], "lang_pred", "score"],
+            )
 
     return run
 
@@ -103,21 +108,23 @@ def identify_language(
     lang_column: str = "lang",
     per_language: int = 100,
     max_chars: int = 2_000,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Predict the language of every whole text.
 
     The automata are fitted on `per_language` texts of each language, up to
     `max_chars` characters of each, among the rows where `labelled` holds and
-    the language is given. Returns one row per input row: id, lang_pred and
-    score (0 to 1, the winner's share of the evidence). A text that is null or
+    the language is given. Returns one row per input row: id, lang_pred,
+    score (0 to 1, the winner's share of the evidence) and the columns `keep`. A text that is null or
     has no letter gets `und` and 0, and so does every text if nothing is
     labelled; the first language by name wins a tie."""
-    kind = docs.schema[id_column].dataType.simpleString()
     known = docs if labelled is None else docs.where(labelled)
     known = known.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
     counter = docs.sparkSession.sparkContext.broadcast(PhraseCounter(sample_texts(known, per_language, max_chars)))
-    return (
-        docs.select(F.col(id_column).alias("id"), F.col(text_column).cast("string").alias("text"))
-        .mapInArrow(_predict(counter), f"id {kind}, lang_pred string, score double")
-        .withColumnRenamed("id", id_column)
+    # numbered, so that no kept column has the name of another
+    kept = {f"kept_{i}": c for i, c in enumerate(keep)}
+    rows = docs.select(F.col(text_column).cast("string").alias("text"), F.col(id_column).alias("id"), *(F.col(c).alias(k) for k, c in kept.items()))
+    schema = StructType(rows.schema.fields[1:]).add("lang_pred", "string").add("score", "double")
+    return rows.mapInArrow(_predict(counter), schema).select(
+        F.col("id").alias(id_column), "lang_pred", "score", *(F.col(k).alias(c) for k, c in kept.items())
     )
