@@ -23,10 +23,10 @@ from marketlake.llm.repeats import remove_repeats
 from marketlake.session import new_run_dir
 
 
-def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents in a language that can be told, with `lang` as predicted from the text."""
-    found = identify_language(docs, keep=[c for c in docs.columns if c != "doc_id"]).where("lang_pred != 'und'")
-    return found.withColumn("lang", F.col("lang_pred")).select(docs.columns).withColumn("row_id", F.monotonically_increasing_id())
+def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+    """Documents with a letter in them, with `lang` as predicted from the text; it stays as it is if no document has a label to learn from."""
+    found = identify_language(docs, keep=[c for c in docs.columns if c != "doc_id"]).where(r"text rlike '\\p{L}'")
+    return found.withColumn("lang", F.expr("coalesce(nullif(lang_pred, 'und'), lang)")).select(docs.columns).withColumn("row_id", F.monotonically_increasing_id())
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,7 +63,7 @@ def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 STAGES = [
-    ("language", known_language),
+    ("language", with_language),
     ("near duplicates", one_of_each),
     ("repeated passages", without_repeats),
     ("benchmark passages", without_benchmarks),

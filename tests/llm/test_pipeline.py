@@ -33,3 +33,9 @@ def test_repeated_rows_and_null_ids_keep_each_text_once(spark, prose):
     rows = [(i, t, "xx", "s", len(t)) for i, t in zip(ids, texts)]
     rows += [rows[0], rows[1], rows[1], rows[2], (9, texts[0], "xx", "s", 0)]
     assert packed_lengths(spark, rows) == sorted(((i, n_tokens(t)) for i, t in zip(ids, texts)), key=str)
+
+
+def test_documents_without_language_labels_are_kept(spark, prose):
+    texts = [prose(1, 60), prose(2, 70), "12 . 7", None, ""]
+    rows = [(i, t, None, "s", 0) for i, t in enumerate(texts)]
+    assert packed_lengths(spark, rows) == [(i, n_tokens(texts[i])) for i in (0, 1)]
