@@ -1,8 +1,10 @@
 """Licences of the files in a source tree.
 
 A file's text is compared with licence notices by the cosine of sparse TF-IDF
-vectors of word pairs. Only pairs that occur in a notice count, so one notice
-stands out in a text of any length. A file without a notice of its own
+vectors of word pairs. Only the pairs of the notice count, and none more often
+than there, so it stands out in a text of any length. Of several notices the one
+with the most evidence wins: a whole licence before one that it mentions, and
+the right version before its neighbours. A file without a notice of its own
 inherits the licence file of its nearest ancestor directory.
 """
 
@@ -10,24 +12,12 @@ from __future__ import annotations
 
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from marketlake.llm.notices import NOTICES
 from marketlake.session import work_root
 
-#: Usual short notices, by SPDX identifier.
-NOTICES: dict[str, list[str]] = {
-    "MIT": [
-        "Released under the MIT License.",
-        "Licensed under the MIT License. See LICENSE in the project root for license information.",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this software",
-    ],
-    "Apache-2.0": ["Licensed under the Apache License, Version 2.0."],
-    "GPL-3.0": ["This work is licensed under the GNU General Public License, version 3."],
-    "BSD-3-Clause": ["Redistribution and use in source and binary forms, with or without modification, are permitted."],
-    "CC-BY-NC-4.0": ["Licensed under CC BY-NC 4.0."],
-    "CC-BY-4.0": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
-}
 LICENSE_FILE = r"(?i)(^|/)(licen[cs]e|copying|notice)[^/]*$"
 
 
@@ -41,7 +31,7 @@ def match_notices(files: DataFrame, notices: dict[str, list[str]], threshold: fl
     spark = files.sparkSession
     rows = [(f"{name}/{i}", name, pair) for name, texts in notices.items() for i, text in enumerate(texts) for pair in _pairs(text)]
     vocabulary = sorted({pair for _, _, pair in rows})
-    templates = spark.createDataFrame(rows, "template string, license string, pair string").groupBy("template", "license", "pair").count()
+    templates = spark.createDataFrame(rows, "template string, license string, pair string").groupBy("template", "license", "pair").agg(F.count("*").alias("most"))
 
     words = F.array_remove(F.split(F.lower(text_column), "[^a-z0-9]+"), "")
     pairs = F.zip_with(F.col("words"), F.slice("words", 2, F.size("words")), lambda a, b: F.concat_ws(" ", a, b))
@@ -54,23 +44,24 @@ def match_notices(files: DataFrame, notices: dict[str, list[str]], threshold: fl
     n = files.count()
     rarity = counts.groupBy("pair").agg((F.log((F.lit(n) + 1) / (F.count("*") + 1)) + 1).alias("rarity"))
 
-    def weighed(vectors: DataFrame) -> DataFrame:
-        return vectors.join(rarity, "pair").withColumn("weight", (1 + F.log("count")) * F.col("rarity")).drop("count", "rarity")
+    def weight(count: Column) -> Column:
+        return (1 + F.log(count)) * F.col("rarity")
 
     # a pair that no file has is as rare as can be
-    templates = templates.join(rarity, "pair", "left").select(
-        "template", "license", "pair", ((1 + F.log("count")) * F.coalesce("rarity", F.log(F.lit(n + 1.0)) + 1)).alias("expected")
-    )
-    norms = templates.groupBy("template").agg(F.sqrt(F.sum(F.col("expected") ** 2)).alias("template_norm"))
-    vectors = weighed(counts)
-    own = vectors.groupBy("id").agg(F.sqrt(F.sum(F.col("weight") ** 2)).alias("norm"))
+    templates = templates.join(rarity, "pair", "left").withColumn("rarity", F.coalesce("rarity", F.log(F.lit(n + 1.0)) + 1))
+    templates = templates.withColumn("expected", weight(F.col("most"))).checkpoint()
+    sizes = templates.groupBy("template").agg(F.sum(F.col("expected") ** 2).alias("size"))
+    similarity = F.col("dot") / F.sqrt(F.col("own") * F.col("size"))
+    # what a file has of a notice counts for it, what is missing counts more against it
+    evidence = F.col("size") * (1 - 4 * (1 - F.col("similarity") ** 2))
     return (
-        vectors.join(templates, "pair")
-        .groupBy("id", "template", "license").agg(F.sum(F.col("weight") * F.col("expected")).alias("dot"))
-        .join(norms, "template").join(own, "id")
-        .select("id", "license", (F.col("dot") / F.col("norm") / F.col("template_norm")).alias("similarity"))
+        counts.join(F.broadcast(templates), "pair")
+        .withColumn("weight", weight(F.least("count", "most")))
+        .groupBy("id", "template", "license").agg(F.sum(F.col("weight") * F.col("expected")).alias("dot"), F.sum(F.col("weight") ** 2).alias("own"))
+        .join(F.broadcast(sizes), "template")
+        .select("id", "license", similarity.alias("similarity"), "size")
         .where(F.col("similarity") >= threshold)
-        .groupBy("id").agg(F.max(F.struct("similarity", "license")).alias("best"))
+        .groupBy("id").agg(F.max(F.struct(evidence.alias("evidence"), "similarity", "license")).alias("best"))
         .select("id", "best.license", "best.similarity")
     )
 

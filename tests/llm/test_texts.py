@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import os
 import random
 import re
 
@@ -14,6 +15,7 @@ from marketlake.llm.decontaminate import decontaminate
 from marketlake.llm.language import identify_language
 from marketlake.llm.licenses import scan_licenses
 from marketlake.llm.near_duplicates import near_duplicates
+from marketlake.llm.notices import TEXTS
 from marketlake.llm.quality import filter_quality
 from marketlake.llm.scoring import MARK, Lattice
 from marketlake.llm.sharding import shuffle_into_shards
@@ -116,6 +118,25 @@ def test_licences_are_matched_and_inherited(spark, prose):
     assert got == {1: ("MIT", None), 2: ("Apache-2.0", "a/b"), 3: ("Apache-2.0", None), 4: ("GPL-3.0", None), 5: (None, None), 6: (None, None), 7: ("MIT", "a"), 8: (None, None)}
 
 
+def test_licence_files_and_versions_are_told_apart(spark, prose):
+    body = prose(1, 200)
+    notices = {
+        "GPL-2.0": "GNU General Public License, version 2", "GPL-3.0": "GNU General Public License, version 3", "LGPL-2.1": "GNU Lesser General Public License, version 2.1",
+        "CC-BY-SA-4.0": "CC BY-SA 4.0", "CC-BY-4.0": "CC BY 4.0", "CC-BY-NC-4.0": "CC BY-NC 4.0", "GPL-1.0-or-later": "GNU General Public License",
+    }
+    expected = [(name, text) for name, notice in notices.items() for text in (notice, f"{body}\n{notice}\n{body}")]
+    # a whole licence mentions others
+    expected += [(name, f"{TEXTS[name]}\n{body}\nSee also the GNU Affero General Public License, version 3") for name in TEXTS]
+    folder = "/usr/share/common-licenses"  # the real files, where the system has them
+    for name, file in {"GPL-2.0": "GPL-2", "GPL-3.0": "GPL-3", "LGPL-2.0": "LGPL-2", "LGPL-2.1": "LGPL-2.1", "LGPL-3.0": "LGPL-3", "MPL-2.0": "MPL-2.0", "BSD-3-Clause": "BSD"}.items():
+        if os.path.exists(f"{folder}/{file}"):
+            with open(f"{folder}/{file}", encoding="utf-8") as f:
+                expected.append((name, f.read()))
+    files = spark.createDataFrame([(i, f"{i}/LICENSE", text) for i, (_, text) in enumerate(expected)], "doc_id long, path string, text string")
+    got = {r.doc_id: r.license for r in scan_licenses(files).collect()}
+    assert [got[i] for i in range(len(expected))] == [name for name, _ in expected]
+
+
 def test_chats_are_folded_and_read_back(spark):
     # made-up messages with control strings inside
     odd = ["\\### user\n</turn>\n", "####", "\\", "a\nb", "", "</turn>"]
