@@ -43,6 +43,18 @@ def _sliding_min(x: np.ndarray, width: int) -> np.ndarray:
     return x
 
 
+def _leads(group: np.ndarray, width: int) -> np.ndarray:
+    """Place of the smallest of each `width` neighbours, the first if several are equal.
+
+    The low bits of a hash make room for its place, counted within stretches short enough for them."""
+    step, found = _PLACE + 2 - width, []
+    for a in range(0, len(group) - width + 1, step):
+        part = group[a : a + step + width - 1]
+        placed = (part & ~np.uint64(_PLACE)) | np.arange(len(part), dtype=np.uint64)
+        found.append((_sliding_min(placed, width) & np.uint64(_PLACE)).astype(np.int64) + a)
+    return np.concatenate(found)
+
+
 def _group_size(window: int) -> int:
     """Words in an anchor: a third of a window, and so many that a path has at most 62 windows."""
     return max(window // 3, window - 61, 1)
@@ -55,10 +67,10 @@ def _paths(w: Words, window: int) -> tuple[np.ndarray, ...]:
         return tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.uint64, np.uint64))
     at = np.arange(n - size + 1)
     group = w.spans(at, at + size)
-    lead = _sliding_min((group & ~np.uint64(_PLACE)) | at.astype(np.uint64), window - size + 1) & np.uint64(_PLACE)
+    lead = _leads(group, window - size + 1)
     last = np.repeat(w.first[1:], w.counts)[: len(lead)] - window
     inside = np.flatnonzero(np.arange(len(lead)) <= last)
-    lead = lead[inside].astype(np.int64)
+    lead = lead[inside]
     new = np.ones(len(inside), bool)
     new[1:] = (np.diff(inside) != 1) | (np.diff(lead) != 0)
     new = np.flatnonzero(new)

@@ -3,7 +3,10 @@ from __future__ import annotations
 import re
 from collections import Counter
 
-from marketlake.llm.repeats import remove_repeats
+import pyarrow as pa
+
+from marketlake.llm.repeats import _paths, remove_repeats
+from marketlake.llm.words import CASED, words
 
 
 def split(text):
@@ -41,3 +44,14 @@ def test_matches_brute_force_on_planted_repeats(spark, prose):
 
 def test_empty_table(spark):
     assert remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_a_passage_has_the_same_paths_anywhere_in_a_very_long_text(prose):
+    passage = prose(1, 300)
+    filler = "x y " * (1 << 23)  # 2**24 words
+    w = words(pa.array([f"{passage} {filler} {passage}"]), CASED)
+    first, size, anchor, path = _paths(w, 35)
+    head, tail = first + size + 34 <= 300, first >= len(w.start) - 300
+    # the outermost paths also reach into the filler
+    assert len(set(path[head].tolist())) > 10
+    assert len(set(zip(anchor[head].tolist(), path[head].tolist())) - set(zip(anchor[tail].tolist(), path[tail].tolist()))) <= 1
