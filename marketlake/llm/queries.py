@@ -10,7 +10,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.llm import decontaminate, language, near_duplicates, packing, quality, repeats, scoring, sharding
+from marketlake.llm import byte_tokens, collocations, decontaminate, language, near_duplicates, packing, quality, repeats, scoring, sharding
 
 #: White space that separates words, as a pattern.
 _SPACE = r"[\x20\x09-\x0D]+"
@@ -86,3 +86,19 @@ def shuffled_shards(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text.cast("binary")).alias("text_crc32"),
         F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"),
     )
+
+
+def byte_tokens_and_back(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checksums of every document's byte-level token ids, and of the bytes that they decode to."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken"), "rb") as f:
+        ranks = f.read()
+    encoded = byte_tokens.encode(_read(spark, tables_dir, "documents", "doc_id", "text"), ranks)
+    return byte_tokens.decode(encoded.drop("text"), ranks).select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"), F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
+
+
+def frequent_phrases(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 2000 strongest phrases of two or three words in each language."""
+    return collocations.collocations(_read(spark, tables_dir, "documents", "text", "lang"))
