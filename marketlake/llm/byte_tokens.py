@@ -24,6 +24,8 @@ from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, S
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters given to the library at once, unless a single word is longer.
 CHUNK_CHARS = 1 << 18
+#: Texts or ids converted at once, unless a single row holds more.
+BATCH_BYTES = 1 << 20
 #: White space of this length is one match, which the library's pattern search can't hold.
 _LONG_SPACE = regex.compile(r"\p{White_Space}{50000,}+")
 #: A match always ends before white space that follows something else.
@@ -86,7 +88,9 @@ def _with_column(df: DataFrame, field: StructField, column: str, convert) -> Dat
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.RecordBatch.from_arrays([*batch.columns[1:], convert(batch.column(0))], [*names, field.name])
+            rows = max(1, batch.num_rows * BATCH_BYTES // max(1, batch.column(0).nbytes))
+            for part in (batch.slice(i, rows) for i in range(0, batch.num_rows, rows)):
+                yield pa.RecordBatch.from_arrays([*part.columns[1:], convert(part.column(0))], [*names, field.name])
 
     return rows.mapInArrow(run, StructType([*(df.schema[c] for c in names), field]))
 
