@@ -52,8 +52,9 @@ def _word_occurrences(block_bytes: int):
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             for part in blocks(batch, "text", block_bytes):
-                data, offsets = flat(pc.ascii_lower(part.column("text").cast(pa.large_string())))
+                data, offsets = flat(part.column("text"))
                 data = np.insert(data, offsets[1:], ord("\n"))  # every text ends a piece
+                data[(data >= ord("A")) & (data <= ord("Z"))] += ord("a") - ord("A")
                 inside = ~_SEPARATES[data]
                 start, end = runs(inside)
                 if not len(start):
