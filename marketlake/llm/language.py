@@ -2,18 +2,20 @@
 
 For each language a suffix automaton holds words of labelled texts. A word to
 be judged is cut greedily into the longest phrases that an automaton contains;
-text in the automaton's language needs fewer phrases. The language that needs
-the fewest phrases for a whole text wins. Phrases end with their word, so the
-number of phrases is fixed for a word, and workers remember it.
+text in the automaton's language needs fewer phrases. More labelled text makes
+phrases longer in any language, so a phrase counts as the logarithm of the
+text it may come from, as in the estimate of cross entropy by parsing. The
+language that needs the fewest phrases, so normalised, wins. Phrases end with
+their word, so the number of phrases is fixed for a word, and workers remember it.
 """
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
+import regex
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -21,8 +23,10 @@ from pyspark.sql.types import StructType
 from marketlake.llm.automaton import SuffixAutomaton
 
 #: Stretches of letters of any script.
-LETTERS = re.compile(r"[^\W\d_]+")
+LETTERS = regex.compile(r"\p{L}+")
 _BITS = 40
+#: Rows that a worker hands back together.
+ROWS_AT_ONCE = 500
 
 
 class PhraseCounter(dict):
@@ -31,10 +35,13 @@ class PhraseCounter(dict):
 
     def __init__(self, texts: dict[str, list[str]], most: int = 300_000):
         self.languages, self.most = sorted(texts), most
-        self.automata = []
+        self.automata, sizes = [], []
         for language in self.languages:
             words = sorted({f" {w} " for t in texts[language] for w in LETTERS.findall(t.lower())})
             self.automata.append(SuffixAutomaton(words).next)
+            sizes.append(sum(map(len, words)) + 2)
+        #: Worth of a phrase in each language, 1 where there is most text.
+        self.weights = np.log2(sizes) / np.log2(max(sizes, default=2))
 
     def __missing__(self, word: str) -> int:
         total = 0
@@ -53,11 +60,12 @@ class PhraseCounter(dict):
             self[word] = total
         return total
 
-    def phrases(self, text: str) -> list[int]:
-        """The phrases that each language needs for a text; none if it has no letter."""
+    def phrases(self, text: str) -> np.ndarray:
+        """The phrases that each language needs for a text, normalised; none if it has no letter."""
         words = LETTERS.findall(text.lower())
         total = sum(map(self.__getitem__, words))
-        return [total >> _BITS * k & (1 << _BITS) - 1 for k in range(len(self.automata))] if words else []
+        counts = [total >> _BITS * k & (1 << _BITS) - 1 for k in range(len(self.automata))] if words else []
+        return np.array(counts) * self.weights[: len(counts)]
 
 
 def sample_texts(labelled: DataFrame, per_language: int, max_chars: int) -> dict[str, list[str]]:
@@ -76,26 +84,24 @@ def sample_texts(labelled: DataFrame, per_language: int, max_chars: int) -> dict
     return texts
 
 
-def _predict(counter):
+def _predict(counter, text_column: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model: PhraseCounter = counter.value
         for batch in batches:
-            names, scores = [], []
-            for text in batch.column("text"):
-                phrases = model.phrases(text.as_py() or "")
-                if not phrases:
-                    names.append("und")
-                    scores.append(0.0)
-                    continue
-                best = int(np.argmin(phrases))
-                # each further phrase halves a language's chance
-                lead = np.exp2(phrases[best] - np.array(phrases, float))
-                names.append(model.languages[best])
-                scores.append(float(1 / lead.sum()))
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns[1:], pa.array(names, pa.string()), pa.array(scores, pa.float64())],
-                [*batch.schema.names[1:], "lang_pred", "score"],
-            )
+            for i in range(0, batch.num_rows, ROWS_AT_ONCE):
+                rows = batch.column("row").slice(i, ROWS_AT_ONCE)
+                names, scores = [], []
+                for text in rows.field(text_column):
+                    phrases = model.phrases(str(text.as_py() or ""))
+                    if not len(phrases):
+                        names.append("und")
+                        scores.append(0.0)
+                        continue
+                    best = int(phrases.argmin())
+                    names.append(model.languages[best])
+                    # each further phrase halves a language's chance
+                    scores.append(float(1 / np.exp2(phrases[best] - phrases).sum()))
+                yield pa.RecordBatch.from_arrays([rows, pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
 
     return run
 
@@ -115,16 +121,16 @@ def identify_language(
     The automata are fitted on `per_language` texts of each language, up to
     `max_chars` characters of each, among the rows where `labelled` holds and
     the language is given. Returns one row per input row: id, lang_pred,
-    score (0 to 1, the winner's share of the evidence) and the columns `keep`. A text that is null or
-    has no letter gets `und` and 0, and so does every text if nothing is
-    labelled; the first language by name wins a tie."""
+    score (0 to 1, the winner's share of the evidence) and, if `keep` names
+    columns, a struct `kept` of these. A text that is null or has no letter gets
+    `und` and 0, and so does every text if nothing is labelled; the first
+    language by name wins a tie."""
     known = docs if labelled is None else docs.where(labelled)
     known = known.select(F.col(id_column).alias("id"), F.col(text_column).alias("text"), F.col(lang_column).alias("lang"))
     counter = docs.sparkSession.sparkContext.broadcast(PhraseCounter(sample_texts(known, per_language, max_chars)))
-    # numbered, so that no kept column has the name of another
-    kept = {f"kept_{i}": c for i, c in enumerate(keep)}
-    rows = docs.select(F.col(text_column).cast("string").alias("text"), F.col(id_column).alias("id"), *(F.col(c).alias(k) for k, c in kept.items()))
-    schema = StructType(rows.schema.fields[1:]).add("lang_pred", "string").add("score", "double")
-    return rows.mapInArrow(_predict(counter), schema).select(
-        F.col("id").alias(id_column), "lang_pred", "score", *(F.col(k).alias(c) for k, c in kept.items())
-    )
+    # one struct, in which each text travels once, whatever the columns are called
+    columns = dict.fromkeys([text_column, id_column, *keep])
+    rows = docs.select(F.struct(*(F.col(f"`{c}`") for c in columns)).alias("row"))
+    found = rows.mapInArrow(_predict(counter, text_column), StructType([*rows.schema]).add("lang_pred", "string").add("score", "double"))
+    kept = [F.struct(*(F.col(f"row.`{c}`") for c in keep)).alias("kept")] if keep else []
+    return found.select(F.col(f"row.`{id_column}`").alias(id_column), "lang_pred", "score", *kept)

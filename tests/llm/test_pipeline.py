@@ -39,3 +39,17 @@ def test_documents_without_language_labels_are_kept(spark, prose):
     texts = [prose(1, 60), prose(2, 70), "12 . 7", None, ""]
     rows = [(i, t, None, "s", 0) for i, t in enumerate(texts)]
     assert packed_lengths(spark, rows) == [(i, n_tokens(texts[i])) for i in (0, 1)]
+
+
+def test_columns_named_like_those_of_the_stages(spark, prose):
+    """Every stage but the last keeps all columns, `score` and `bucket` of the input included."""
+    names = ["score", "lang_pred", "row_id", "cleaned", "id", "kept", "bucket", "component_id", "n_words"]
+    rows = [(i, prose(i, 60), "xx", *([f"own {i}"] * len(names))) for i in range(3)]
+    docs = spark.createDataFrame(rows, ["doc_id", "text", "lang", *names])
+    folder = new_run_dir(spark, "pipeline-test")
+    spark.createDataFrame([("a", "a benchmark item that no document has")], "item_id string, text string").write.parquet(f"{folder}/benchmark.parquet")
+    for name, stage in corpus_pipeline.STAGES:
+        docs = stage(spark, docs, folder)
+        if name != "packing":
+            assert sorted(tuple(r) for r in docs.select("doc_id", *names).collect()) == [(r[0], *r[3:]) for r in rows]
+    assert sorted(r.doc_id for r in docs.collect()) == [0, 1, 2]

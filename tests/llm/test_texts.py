@@ -86,6 +86,18 @@ def test_language_of_held_out_texts(spark):
     assert all(0 <= r.score <= 1 for r in got.values())
 
 
+def test_language_with_few_labelled_texts(spark):
+    """Invented languages over the same letters; one has two labelled texts, the others 50."""
+    rng = random.Random(2)
+    parts = {lang: ["".join(rng.choices("aeinorst", k=3)) for _ in range(40)] for lang in ("xx", "yy", "zz")}
+    rows = [(i, " ".join("".join(rng.choices(parts[lang], k=3)) for _ in range(30)), lang) for i, lang in enumerate(["xx", "yy", "zz"] * 60)]
+    labelled = (F.col("doc_id") < 150) & ((F.col("lang") != "xx") | (F.col("doc_id") < 6))
+    docs = spark.createDataFrame([*rows, (900, "½ ² Ⅷ", None)], DOCS + ", lang string")
+    got = identify_language(docs.withColumn("score", F.lit("own")), labelled=labelled, keep=["text", "score"]).collect()
+    assert {r.doc_id: r.lang_pred for r in got if r.doc_id >= 150} == {i: lang for i, _, lang in rows[150:]} | {900: "und"}
+    assert {(r.doc_id, r.kept.text, r.kept.score) for r in got} == {(r.doc_id, r.text, "own") for r in docs.collect()}
+
+
 def test_quality_counts_and_verdicts(spark, prose):
     plain = "\n".join(prose(i, 12, 4000).replace("\n", " ") for i in range(9))
     rows = [plain, "w " * 19, None, "", "a b c d e f g h " * 9, re.sub(r"\s+", "$$$ ", plain), plain.upper(), "\n".join(f"line {i // 9}" for i in range(60))]
