@@ -2,8 +2,8 @@
 
 Each stage reads what the one before it kept, as a Parquet table in the
 shared work folder, and all but the last keep the columns of `documents`. The
-first gives every row a `row_id`, by which the others tell rows apart: a
-`doc_id` may be null or occur more than once.
+first gives every row a key, `corpus_row`, by which the others tell rows apart:
+a `doc_id` may be null or occur more than once.
 
     from corpus_pipeline import run
     sequences = run(spark, "/data/tables")
@@ -23,24 +23,31 @@ from marketlake.llm.repeats import remove_repeats
 from marketlake.session import new_run_dir
 
 
+#: Column that numbers the rows.
+KEY = "corpus_row"
+
+
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a letter in them, with `lang` as predicted from the text; it stays as it is if no document has a label to learn from."""
-    found = identify_language(docs, keep=[c for c in docs.columns if c != "doc_id"]).where(r"text rlike '\\p{L}'")
-    return found.withColumn("lang", F.expr("coalesce(nullif(lang_pred, 'und'), lang)")).select(docs.columns).withColumn("row_id", F.monotonically_increasing_id())
+    columns = [c for c in docs.columns if c != KEY]
+    found = identify_language(docs, keep=columns).where(r"kept.text rlike '\\p{L}'")
+    kept = {c: F.col(f"kept.`{c}`") for c in columns}
+    kept["lang"] = F.coalesce(F.nullif("lang_pred", F.lit("und")), kept["lang"])
+    return found.select(*(value.alias(c) for c, value in kept.items()), F.monotonically_increasing_id().alias(KEY))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The document with the smallest id of each group of near duplicates."""
-    groups = near_duplicates(docs, id_column="row_id").select("row_id", "component_id")
-    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row_id")
-    first = docs.select("row_id", "doc_id").join(groups, "row_id").groupBy("component_id").agg(F.min(order).alias("first"))
-    return docs.join(first.select("first.row_id"), "row_id", "left_semi").select(docs.columns)
+    groups = near_duplicates(docs, id_column=KEY).select(KEY, "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", KEY)
+    first = docs.select(KEY, "doc_id").join(groups, KEY).groupBy("component_id").agg(F.min(order).alias("first"))
+    return docs.join(first.select(f"first.{KEY}"), KEY, "left_semi").select(docs.columns)
 
 
 def _with_text(docs: DataFrame, cleaned: DataFrame) -> DataFrame:
     """The documents with their cleaned texts, without those that have no word left."""
-    texts = cleaned.select("row_id", F.col("text").alias("cleaned")).where(r"cleaned rlike '[^\\x20\\x09-\\x0D]'")
-    out = docs.drop("text").join(texts, "row_id").withColumnRenamed("cleaned", "text")
+    texts = cleaned.select(KEY, "text").where(r"text rlike '[^\\x20\\x09-\\x0D]'")
+    out = docs.drop("text").join(texts, KEY)
     if "n_chars" in docs.columns:
         out = out.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
     return out.select(docs.columns)
@@ -48,13 +55,13 @@ def _with_text(docs: DataFrame, cleaned: DataFrame) -> DataFrame:
 
 def without_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without the long passages that occur again."""
-    return _with_text(docs, remove_repeats(docs, id_column="row_id"))
+    return _with_text(docs, remove_repeats(docs, id_column=KEY))
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents without passages of the benchmark; one that is mostly benchmark goes."""
     items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return _with_text(docs, decontaminate(docs, items, id_column="row_id").where("2 * n_hit <= n_words"))
+    return _with_text(docs, decontaminate(docs, items, id_column=KEY).where("2 * n_hit <= n_words"))
 
 
 def packed(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
