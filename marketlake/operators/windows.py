@@ -8,6 +8,7 @@ task. The helpers here split each key into time chunks, run the window per
   it, so row frames of up to ``k`` preceding rows are exact.
 * ``carry_forward`` gives the last non-null value at or before each row over
   the key's whole history (as-of joins, tick tests).
+* ``running_total`` sums a value up to each row.
 * ``next_in_group`` gives the next row's value inside a group, crossing chunks.
 * ``top_k_per_group`` ranks inside a group in two salted phases.
 
@@ -108,6 +109,28 @@ def carry_forward(
     )
 
 
+def running_total(
+    df: DataFrame, keys: Sequence[str], chunk: Column, order_by: Sequence[str | Column], value: Column, out: str
+) -> DataFrame:
+    """Add ``out``: the sum of ``value`` over all rows of the keys up to each
+    row in ``order_by`` order, itself included.
+
+    ``chunk`` must be non-decreasing in ``order_by``, which must be a total
+    order. Each (keys, chunk) is summed on its own and starts from the sum of
+    the chunks before it.
+    """
+    keys = list(keys)
+    base = df.withColumn(CHUNK, chunk).withColumn("_val", value)
+    local = Window.partitionBy(*keys, CHUNK).orderBy(*_cols(order_by)).rowsBetween(Window.unboundedPreceding, 0)
+    earlier = Window.partitionBy(*keys).orderBy(CHUNK).rowsBetween(Window.unboundedPreceding, -1)
+    sums = base.groupBy(*keys, CHUNK).agg(F.sum("_val").alias("_sum"))
+    sums = sums.select(*keys, CHUNK, F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_start"))
+    return (
+        base.withColumn("_local", F.sum("_val").over(local)).join(sums, [*keys, CHUNK])
+        .withColumn(out, F.col("_start") + F.col("_local")).drop("_val", "_local", "_start", CHUNK)
+    )
+
+
 def next_in_group(
     df: DataFrame,
     group: Sequence[str],

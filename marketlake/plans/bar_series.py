@@ -12,7 +12,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.operators import cleaning, indicators
+from marketlake.operators import as_known, cleaning, indicators
 from marketlake.session import new_run_dir
 from marketlake.sources.tables import VENDOR_BARS, read_table
 
@@ -96,6 +96,12 @@ def bar_indicators(spark: SparkSession, tables_dir: str) -> DataFrame:
     return indicators.indicators_over_history(bars).select(*BAR_COLUMNS, *indicators.INDICATOR_COLUMNS)
 
 
+def indicators_as_known(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each symbol's latest indicators at every hourly run, from what had been
+    delivered by then: history for a backtest without look-ahead."""
+    return as_known.indicators_as_known(_vendor_bars(spark, tables_dir))
+
+
 DEFAULT_SNAPSHOT_AT = dt.datetime(2025, 3, 20, 16, 0, tzinfo=dt.timezone.utc)
 
 

@@ -100,6 +100,8 @@ def ingest(
     ``symbols``, those with landed bars are allowed; without a provider, the
     landed bars answer. Given both, a lake needs no bars to start with.
     Rejected requests are written to ``report_root`` with their reason.
+    A bar that overlapping requests bring several times lands once; a provider
+    of several bar sizes says in ``bar_interval`` which a bar has.
     Returns the written raw zone as read back.
     """
     reqs = read_table(spark, tables_dir, FETCH_REQUESTS)
@@ -112,8 +114,9 @@ def ingest(
     wanted = checked.where(F.col("reject_reason").isNull()).select("symbol", "period", "bar_interval", "as_of").distinct()
     provider = provider or ReplayProvider(read_table(spark, tables_dir, VENDOR_BARS))
     bars = provider.fetch(wanted)
+    bars = bars.dropDuplicates([c for c in ("symbol", "bar_interval", "ts") if c in bars.columns])
     lake.write_zone(bars, raw_root)
-    return lake.read_zone(spark, raw_root).select(*BAR_COLUMNS)
+    return lake.read_zone(spark, raw_root).select(*bars.columns)
 
 
 def ingest_requested_bars(spark: SparkSession, tables_dir: str, raw_root: str | None = None) -> DataFrame:
@@ -127,8 +130,11 @@ def read_with_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # ------------------------------------------------------------------ cleaning
 
-def read_event_day(spark: SparkSession, root: str, day: dt.date, event_partitioned: bool = False) -> DataFrame:
-    """Rows of a zone whose bar minute falls on UTC ``day``.
+def read_event_day(
+    spark: SparkSession, root: str, day: dt.date, event_partitioned: bool = False, bar_interval: str = DEFAULT_INTERVALS[0]
+) -> DataFrame:
+    """Rows of a zone whose bar minute falls on UTC ``day``; of one that holds
+    bars of several sizes, those of ``bar_interval``.
 
     The predicate is a range on ``ts`` (pushed to the Parquet row groups);
     a zone partitioned by event date is also pruned to that partition.
@@ -139,6 +145,8 @@ def read_event_day(spark: SparkSession, root: str, day: dt.date, event_partition
     cond = (F.col("ts") >= F.lit(start)) & (F.col("ts") < F.lit(end))
     if event_partitioned:
         cond = cond & (F.col("date_col") == F.lit(day))
+    if "bar_interval" in df.columns:
+        cond = cond & (F.col("bar_interval") == bar_interval)
     return df.where(cond)
 
 

@@ -1,9 +1,9 @@
 """Work folders and session settings.
 
 Jobs that write zones, tables or streaming checkpoints put them under the
-shared folder the cluster names in ``spark.checkpoint.dir``. Only when the
-session has none (a laptop or a unit test) is a private folder created and
-set as the checkpoint directory.
+shared folder the cluster names in ``spark.checkpoint.dir``. A session that
+runs on one machine and has none gets a private folder, which becomes its
+checkpoint directory; on a cluster that is an error.
 """
 
 from __future__ import annotations
@@ -24,6 +24,8 @@ def work_root(spark: SparkSession) -> str:
         if current:
             root = os.path.dirname(current.rstrip("/"))
     if not root:
+        if not sc.master.startswith("local"):
+            raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
         root = tempfile.mkdtemp(prefix="marketlake-")
         sc.setCheckpointDir(root)
     return root

@@ -14,8 +14,8 @@ import datetime as dt
 import re
 from collections.abc import Sequence
 
-from py4j.protocol import Py4JJavaError
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark import StorageLevel
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -24,13 +24,13 @@ from marketlake.session import work_root
 PARTITION_COLUMN = "date_col"
 
 
-#: Session setting: the folders or schemes, comma-separated, that jobs may write zones to.
+#: Session setting: further folders or schemes, comma-separated, that jobs may write zones to.
 ALLOWED_ROOTS = "spark.marketlake.allowedRoots"
 
 
 def allowed_roots_of(spark: SparkSession) -> list[str]:
-    """Where jobs of this session may write: the folders its setting names, else its shared work folder."""
-    return (spark.conf.get(ALLOWED_ROOTS, None) or work_root(spark)).split(",")
+    """Where jobs of this session may write: its shared work folder and the folders its setting names."""
+    return [work_root(spark), *filter(None, spark.conf.get(ALLOWED_ROOTS, "").split(","))]
 
 
 def check_target(df: DataFrame | None, root: str, allowed_roots: Sequence[str]) -> None:
@@ -49,25 +49,23 @@ def _under(path: str, prefix: str) -> bool:
 
 
 def write_partitions(df: DataFrame, root: str, partition_column: str) -> None:
-    """Replace the partitions that ``df`` contains; an empty frame replaces
-    none and raises ``ValueError``. Rows are counted as they are written, so
-    the frame is computed once."""
-    written = Observation()
-    (
-        df.observe(written, F.count(F.lit(1)).alias("rows"))
-        .hint("rebalance", partition_column)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .option("compression", "snappy")
-        .partitionBy(partition_column)
-        .parquet(root)
-    )
+    """Replace the partitions that ``df`` contains; an empty frame raises
+    ``ValueError`` and changes nothing. The rows are kept on the executors'
+    disks between the test and the write, so the frame is computed once."""
+    rows = df.select("*").persist(StorageLevel.DISK_ONLY)
     try:
-        empty = written.get["rows"] == 0
-    except Py4JJavaError:  # no count is kept for a frame that Spark found to be empty while planning
-        empty = df.isEmpty()
-    if empty:
-        raise ValueError(f"nothing written to {root}: the DataFrame is empty")
+        if rows.isEmpty():
+            raise ValueError(f"nothing to write to {root}: the DataFrame is empty")
+        (
+            rows.hint("rebalance", partition_column)
+            .write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .option("compression", "snappy")
+            .partitionBy(partition_column)
+            .parquet(root)
+        )
+    finally:
+        rows.unpersist()
 
 
 def write_zone(

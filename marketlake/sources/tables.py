@@ -8,6 +8,7 @@ VENDOR_BARS = "vendor_bars"
 TRADE_TICKS = "trade_ticks"
 QUOTE_TICKS = "quote_ticks"
 FETCH_REQUESTS = "fetch_requests"
+FETCH_LOG = "fetch_log"
 
 
 def table_path(tables_dir: str, name: str) -> str:

@@ -18,11 +18,11 @@ from __future__ import annotations
 from collections.abc import Callable, Iterable
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from marketlake.functions.timeutil import utc_date
+from marketlake.functions.timeutil import MICROS_PER_MINUTE, utc_date
 
 DEFAULT_PERIODS = ("1d",)
 DEFAULT_INTERVALS = ("1m",)
@@ -51,6 +51,8 @@ BAR_SCHEMA = T.StructType([
     T.StructField("date_col", T.DateType()),
 ])
 BAR_COLUMNS = [f.name for f in BAR_SCHEMA.fields]
+#: Bars of several sizes in one table also say which they have.
+INTERVAL_BAR_SCHEMA = T.StructType([*BAR_SCHEMA.fields, T.StructField("bar_interval", T.StringType())])
 
 
 def _allowed(col: Column, values: Iterable[str]) -> Column:
@@ -144,13 +146,60 @@ class ReplayProvider:
         return latest.select("symbol", "ts", "_v.*").withColumn("date_col", utc_date("ts")).select(*BAR_COLUMNS)
 
 
+def _minutes(interval: str) -> Column:
+    return F.regexp_extract(interval, "^([0-9]+)m$", 1).try_cast("long")
+
+
+class LookbackProvider:
+    """A vendor that answers from a series of minute bars, one row for each
+    (symbol, ts), in each request's own period and interval.
+
+    `1d` covers the day asked for; `5d`, say, the symbol's five latest days
+    with bars up to that day. Bars of more than a minute join the minute bars
+    from a multiple of their length on. Requests that overlap get a bar once."""
+
+    def __init__(self, minute_bars: DataFrame):
+        self.bars = minute_bars.withColumn("date_col", utc_date("ts"))
+
+    def covered(self, wanted: DataFrame) -> DataFrame:
+        """The distinct (symbol, date_col, bar_interval) that requests cover."""
+        length = F.regexp_extract("period", "^([0-9]+)d$", 1).try_cast("int")
+        wanted = wanted.select("symbol", "as_of", "bar_interval", length.alias("days"))
+        single = wanted.where("days = 1").select("symbol", F.col("as_of").alias("date_col"), "bar_interval")
+        # Days and requests of a symbol in one line: a request learns how many days lie behind it.
+        days = self.bars.select("symbol", "date_col").distinct()
+        line = days.withColumn("days", F.lit(None).cast("int")).withColumn("bar_interval", F.lit(None).cast("string")).unionByName(
+            wanted.where("days > 1").withColumnRenamed("as_of", "date_col")
+        )
+        by_day = Window.partitionBy("symbol").orderBy("date_col", F.col("days").isNotNull()).rowsBetween(Window.unboundedPreceding, 0)
+        line = line.withColumn("nth", F.count_if(F.col("days").isNull()).over(by_day))
+        first = F.greatest(F.col("nth") - F.col("days") + 1, F.lit(1))
+        reached = line.where("days is not null and nth > 0").select("symbol", "bar_interval", F.explode(F.sequence(first, "nth")).alias("nth"))
+        several = reached.distinct().join(line.where("days is null").select("symbol", "nth", "date_col"), ["symbol", "nth"])
+        return single.unionByName(several.select("symbol", "date_col", "bar_interval")).distinct()
+
+    def fetch(self, wanted: DataFrame) -> DataFrame:
+        step = _minutes("bar_interval") * MICROS_PER_MINUTE
+        start = F.timestamp_micros(F.unix_micros("ts") - F.pmod(F.unix_micros("ts"), step))
+        bars = self.bars.join(self.covered(wanted), ["symbol", "date_col"])
+        return (
+            bars.groupBy("symbol", "bar_interval", "date_col", start.alias("start"))
+            .agg(
+                F.min_by("open", "ts").alias("open"), F.max("high").alias("high"), F.min("low").alias("low"), F.max_by("close", "ts").alias("close"),
+                F.sum("volume").alias("volume"), F.sum("dividends").alias("dividends"), F.max("stock_splits").alias("stock_splits"),
+            )
+            .withColumnRenamed("start", "ts").select(*INTERVAL_BAR_SCHEMA.names)
+        )
+
+
 class CallableProvider:
     """A vendor reached through a Python function run on the executors.
 
     ``fetch_fn(symbol, period, bar_interval, as_of)`` returns a vendor frame
     (capitalised columns, bar time as index). Requests are spread over
     ``partitions`` tasks, by default as many as run at once; each frame goes
-    through ``normalize_frame``. A symbol-day without bars gives no rows.
+    through ``normalize_frame``. A symbol-day without bars gives no rows. Rows
+    carry the interval that was asked for.
     """
 
     def __init__(self, fetch_fn: Callable[[str, str, str, object], pd.DataFrame], partitions: int | None = None):
@@ -165,11 +214,11 @@ class CallableProvider:
                 for row in pdf.itertuples(index=False):
                     frame = fetch_fn(row.symbol, row.period, row.bar_interval, row.as_of)
                     if frame is not None and len(frame):
-                        yield normalize_frame(frame, row.symbol)
+                        yield normalize_frame(frame, row.symbol).assign(bar_interval=row.bar_interval)
 
         cols = ["symbol", "period", "bar_interval", "as_of"]
         for c, default in (("period", DEFAULT_PERIODS[0]), ("bar_interval", DEFAULT_INTERVALS[0])):
             if c not in wanted.columns:
                 wanted = wanted.withColumn(c, F.lit(default))
         partitions = self.partitions or wanted.sparkSession.sparkContext.defaultParallelism
-        return wanted.select(*cols).repartition(partitions).mapInPandas(run, BAR_SCHEMA)
+        return wanted.select(*cols).repartition(partitions).mapInPandas(run, INTERVAL_BAR_SCHEMA)

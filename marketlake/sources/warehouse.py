@@ -8,9 +8,11 @@ loads the same rows into an external database for SQL users outside Spark.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from marketlake.sources.lake import write_partitions
@@ -66,3 +68,27 @@ def query(spark: SparkSession, sql: str, args: Mapping[str, object] | None = Non
 def write_jdbc(df: DataFrame, url: str, table: str, properties: Mapping[str, str] | None = None) -> None:
     """Append rows to an external database table over JDBC."""
     df.write.mode("append").jdbc(url, table, properties=dict(properties or {}))
+
+
+def _equal(old: Column, new: Column, kind: T.DataType, tolerance: float) -> Column:
+    """Null, NaN and infinities equal themselves; other floats may differ by the tolerance."""
+    same = old.eqNullSafe(new)
+    if isinstance(kind, (T.DoubleType, T.FloatType)):
+        same = same | F.coalesce(F.abs(old - new) <= tolerance, F.lit(False)) & ~F.isnan(old) & ~F.isnan(new)
+    return same
+
+
+def changed_rows(before: DataFrame, after: DataFrame, keys: Sequence[str], tolerance: float = 1e-6) -> DataFrame:
+    """Rows of ``after`` whose key ``before`` lacks (``change`` is `insert`) or
+    holds with another value in some column (`update`), keys first. Keys are unique and not null."""
+    values = [c for c in after.columns if c not in keys]
+    old = before.select(*keys, F.struct(*values).alias("_old"))
+    same = reduce(lambda a, b: a & b, (_equal(F.col(f"_old.{c}"), F.col(c), after.schema[c].dataType, tolerance) for c in values))
+    change = F.when(F.col("_old").isNull(), "insert").when(~same, "update")
+    return after.join(old, list(keys), "left").withColumn("change", change).where("change is not null").select(*keys, "change", *values)
+
+
+def merge_changes(table: DataFrame, changes: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """A table with exported changes put in by key; doing so again changes nothing."""
+    kept = table.join(changes.select(*keys), list(keys), "left_anti")
+    return kept.unionByName(changes.select(*table.columns))

@@ -9,7 +9,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ["vendor_bars", "trade_ticks", "quote_ticks", "fetch_requests"]
+TABLES = ["vendor_bars", "trade_ticks", "quote_ticks", "fetch_requests", "fetch_log"]
 
 
 @pytest.fixture(scope="session")

@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from marketlake.plans import bar_analytics, bar_series, lake_jobs, trades
+from marketlake.plans import bar_analytics, bar_series, lake_jobs, requests, research, trades
 from tests.conftest import duck
 from tests.helpers import assert_same_rows
 
-MODULES = [bar_series, trades, bar_analytics, lake_jobs]
+MODULES = [bar_series, trades, bar_analytics, lake_jobs, requests, research]
 
 
 def _pairs():
@@ -36,7 +36,8 @@ def test_matches_sql_on_tiny_tables(spark, tiny, fn, sql):
 ODD = {"clean_bars", "latest_bar_revision", "bar_quality_report", "revision_audit", "bar_indicators",
        "quarantine_bad_bars", "lee_ready_direction", "tick_test_direction", "prevailing_quote_join",
        "quoted_spread_stats", "trade_quality_report", "quote_quality_report", "bar_gap_report",
-       "validate_requests", "ingest_requested_bars", "top_movers_daily", "split_adjusted_bars"}
+       "validate_requests", "ingest_requested_bars", "top_movers_daily", "split_adjusted_bars",
+       "first_lake_ingest", "fetch_request_trace", "order_flow_toxicity", "indicator_predictive_power", "warehouse_change_export"}
 
 
 @pytest.mark.parametrize("fn,sql", [p for p in PAIRS if p.id in ODD])
