@@ -102,6 +102,7 @@ def _predict(counter, text_column: str):
                     # each further phrase halves a language's chance
                     scores.append(float(1 / np.exp2(phrases[best] - phrases).sum()))
                 yield pa.RecordBatch.from_arrays([rows, pa.array(names, pa.string()), pa.array(scores, pa.float64())], ["row", "lang_pred", "score"])
+            pa.default_memory_pool().release_unused()  # workers live on, beside those of other stages
 
     return run
 

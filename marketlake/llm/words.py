@@ -169,6 +169,7 @@ def blocks(batch: pa.RecordBatch, column: str, most: int = BLOCK_BYTES) -> Itera
         end = max(begin + 1, int(np.searchsorted(total, done + most, side="right")))
         yield batch.slice(begin, end - begin)
         begin = end
+    pa.default_memory_pool().release_unused()  # workers live on, beside those of other stages
 
 
 def signed(x: np.ndarray) -> np.ndarray:
