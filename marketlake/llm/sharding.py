@@ -18,9 +18,9 @@ def shuffle_into_shards(
     """Add shard and slot: every row's place in one random order of all rows.
 
     Shards differ by one row at most and their slots have no gaps. All columns
-    are kept; a shard or slot column of the input is replaced. The order
-    within a bucket is drawn anew in each run. A bucket never leaves the task
-    that ordered it, so a repeated task replaces all of its rows."""
+    are kept; a shard or slot column of the input is replaced. Buckets and their
+    rows are sorted before they are shuffled, so that a task that is repeated
+    gives every row the same place, in whatever order the rows arrive."""
     names = [c for c in docs.columns if c not in ("shard", "slot")]
     size = F.coalesce(F.octet_length(text_column), F.lit(0)) + 100
     buckets = (docs.agg(F.sum(size)).first()[0] or 0) // bucket_bytes + 1
@@ -34,8 +34,8 @@ def shuffle_into_shards(
         docs.select(F.struct(*names).alias("row"), bucket.alias("bucket"))
         .repartition("bucket")
         .groupBy("bucket").agg(F.collect_list("row").alias("rows"))
-        .join(before, "bucket")
-        .select("before", F.posexplode(F.shuffle("rows", seed)).alias("nth", "row"))
+        .join(before, "bucket").sortWithinPartitions("bucket")
+        .select("before", F.posexplode(F.shuffle(F.sort_array("rows"), seed)).alias("nth", "row"))
         .select("row.*", (place % shards).cast("int").alias("shard"), F.floor(place / shards).cast("long").alias("slot"))
     )
 

@@ -119,6 +119,8 @@ def test_shards_are_even_and_gapless(spark):
     assert all(v == list(range(len(v))) and len(v) in (142, 143) for v in slots.values())
     assert [r.doc_id for r in sorted(rows, key=lambda r: (r.slot, r.shard))] != list(range(1000))
     assert shuffle_into_shards(df.limit(0), 7).count() == 0
+    turned = shuffle_into_shards(df.orderBy(F.desc("doc_id")), 7, bucket_bytes=20_000).collect()
+    assert {(r.doc_id, r.shard, r.slot) for r in turned} == {(r.doc_id, r.shard, r.slot) for r in rows}
 
 
 def test_licences_are_matched_and_inherited(spark, prose):
