@@ -7,9 +7,10 @@ only occurrences of frequent ones go into the next round. A phrase of n + 1
 words is joined from the two phrases of n words that it holds, so it is never
 counted unless both are frequent.
 
-The relation is kept in blocks of many texts, one row each. A block holds every
-distinct phrase once, with its count, so that the group-counts and joins of
-Spark see few copies of a common phrase.
+The relation is kept in blocks of many texts, one row each. Each block counts
+its own phrases, so that a common one is sent once for a block. Pairs of phrases
+are dealt by hash to buckets that fit in a task; a bucket adds up the counts of
+all blocks and tells each block which of its pairs are frequent.
 """
 
 from __future__ import annotations
@@ -23,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.words import blocks, flat, runs
+from marketlake.llm.words import blocks, flat, mix, runs
 from marketlake.operators.windows import top_k_per_group
 from marketlake.session import new_run_dir
 
@@ -33,18 +34,33 @@ _ENDS, _SEPARATES = np.zeros(256, bool), np.zeros(256, bool)
 _ENDS[list(PIECE_ENDS)] = True
 _SEPARATES[list(PIECE_ENDS + b" \t")] = True
 
-#: Places of phrases in a block, ascending: next to each other in a piece, further apart otherwise.
-#: `item` is the phrase's index in `groups`, the distinct phrases.
-_RELATION = "block long, place array<int>, item array<int>, groups array<struct<{keys}, n: bigint>>"
+#: Occurrences in a block, in order. `gap` is the distance from the one before:
+#: 1 for a neighbour in the same piece. `item` is an index in `groups`, the
+#: distinct words with their counts, or in `known`, the ids of frequent phrases.
+_WORDS = "block long, gap array<int>, item array<int>, groups array<struct<lang: string, word: string, n: bigint>>"
+_RELATION = "block long, gap array<int>, item array<int>, known array<bigint>"
+#: A block's counts of the pairs (a, b) that belong to a bucket, and the answer:
+#: which are frequent, and under which id. `frequent` lists those of the whole bucket, once.
+_DEALT = "bucket int, block long, a array<bigint>, b array<bigint>, n array<bigint>"
+_ANSWER = "bucket int, block long, position array<int>, id array<bigint>, frequent array<struct<id: bigint, a: bigint, b: bigint, n: bigint>>"
 
 
-def _row(block: int, place: np.ndarray, item: np.ndarray, groups: dict[str, pa.Array | np.ndarray]) -> pa.RecordBatch:
-    def whole(values) -> pa.Array:
-        return pa.ListArray.from_arrays(pa.array([0, len(values)], pa.int32()), values)
+def _list(values, kind: pa.DataType | None = None, lengths: np.ndarray | None = None) -> pa.Array:
+    """Values as lists of the given lengths, by default as one list."""
+    values = pa.array(values, kind)
+    offsets = np.concatenate([[0], np.cumsum([len(values)] if lengths is None else lengths)])
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
-    each = pa.StructArray.from_arrays([pa.array(v) for v in groups.values()], list(groups))
-    lists = [whole(pa.array(place, pa.int32())), whole(pa.array(item, pa.int32())), whole(each)]
-    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), *lists], ["block", "place", "item", "groups"])
+
+def _struct(**columns) -> pa.Array:
+    return pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
+
+
+def _row(block: int, place: np.ndarray, item: np.ndarray, name: str, items) -> pa.RecordBatch:
+    gap = np.diff(place, prepend=-1)
+    return pa.RecordBatch.from_arrays(
+        [pa.array([block], pa.int64()), _list(gap, pa.int32()), _list(item, pa.int32()), _list(items)], ["block", "gap", "item", name]
+    )
 
 
 def _word_occurrences(block_bytes: int):
@@ -67,52 +83,104 @@ def _word_occurrences(block_bytes: int):
                 key = words.indices.to_numpy().astype(np.int64) * len(langs.dictionary) + lang
                 distinct, item, n = np.unique(key, return_inverse=True, return_counts=True)
                 word, lang = np.divmod(distinct, len(langs.dictionary))
-                place = np.arange(len(start)) + np.cumsum(_ENDS[data])[start]
-                groups = {"lang": langs.dictionary.take(lang), "word": words.dictionary.take(word).cast(pa.string()), "n": n}
-                yield _row(number, place, item, groups)
+                place = np.arange(len(start)) + np.searchsorted(np.flatnonzero(_ENDS[data]), start)
+                groups = _struct(lang=langs.dictionary.take(lang), word=words.dictionary.take(word).cast(pa.string()), n=n)
+                yield _row(number, place, item, "groups", groups)
                 number += 1
 
     return run
 
 
-def _join_neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Merge the occurrences of frequent phrases with those one place further."""
+def _frequent_only(block: int, place: np.ndarray, phrase: np.ndarray) -> pa.Table:
+    """A block of the relation, from its occurrences and their ids (-1 if rare)."""
+    known, item = np.unique(phrase[phrase >= 0], return_inverse=True)
+    return pa.Table.from_batches([_row(block, place[phrase >= 0], item, "known", known)])
+
+
+def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
+    """Rows with their lists as arrays, and the places of the occurrences."""
     for batch in batches:
         for r in range(batch.num_rows):
-            place, item, kept = (batch.column(c)[r].values for c in ("place", "item", "kept"))
-            ids = np.full(pc.max(item).as_py() + 1, -1)
-            ids[kept.field("item").to_numpy()] = kept.field("id").to_numpy()
-            phrase, place = ids[item.to_numpy()], place.to_numpy()
-            place, phrase = place[phrase >= 0], phrase[phrase >= 0]
-            first = np.flatnonzero(np.diff(place) == 1)
-            # numbered within the block, so that a pair fits in one integer
-            known, local = np.unique(phrase, return_inverse=True)
-            distinct, item, n = np.unique(local[first] * len(known) + local[first + 1], return_inverse=True, return_counts=True)
-            a, b = np.divmod(distinct, len(known))
-            yield _row(batch.column("block")[r].as_py(), place[first], item, {"a": known[a], "b": known[b], "n": n})
+            row = {c: batch.column(c)[r] for c in batch.schema.names}
+            row = {c: v.as_py() if c == "block" else v.values for c, v in row.items()}
+            yield row | {"place": np.cumsum(row["gap"].to_numpy()) - 1, "item": row["item"].to_numpy()}
 
 
-def _groups(relation: DataFrame) -> DataFrame:
-    return relation.select("block", F.posexplode("groups").alias("item", "g")).select("block", "item", "g.*")
+def _frequent_words(block: pa.Table) -> pa.Table:
+    [row] = _rows(block.to_batches())
+    ids = np.full(row["item"].max() + 1, -1)
+    ids[row["kept"].field("item").to_numpy()] = row["kept"].field("id").to_numpy()
+    return _frequent_only(row["block"], row["place"], ids[row["item"]])
 
 
-def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+def _pairs(row: dict, buckets: int) -> tuple[np.ndarray, ...]:
+    """Merge a block's occurrences with those one place further: place and pair
+    of each, and for each distinct pair its phrases, count and bucket."""
+    known, item, place = row["known"].to_numpy(), row["item"], row["place"]
+    first = np.flatnonzero(np.diff(place) == 1)
+    distinct, pair, n = np.unique(item[first] * len(known) + item[first + 1], return_inverse=True, return_counts=True)
+    a, b = np.divmod(distinct, max(len(known), 1))
+    a, b = known[a], known[b]
+    bucket = mix(mix(a.view(np.uint64)) + b.view(np.uint64)) % np.uint64(buckets)
+    return place[first], pair, a, b, n, bucket.astype(np.int32)
+
+
+def _deal(buckets: int):
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in _rows(batches):
+            *_, a, b, n, bucket = _pairs(row, buckets)
+            order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=buckets)
+            filled = np.flatnonzero(sizes)
+            columns = [pa.array(filled, pa.int32()), pa.array([row["block"]] * len(filled), pa.int64())]
+            yield pa.RecordBatch.from_arrays([*columns, *(_list(x[order], lengths=sizes[filled]) for x in (a, b, n))], ["bucket", "block", "a", "b", "n"])
 
+    return run
+
+
+def _add_up(least: int):
+    def run(dealt: pa.Table) -> pa.Table:
+        dealt = dealt.combine_chunks()
+        lists = [dealt.column(c).combine_chunks() for c in ("a", "b", "n")]
+        a, b, n = (x.flatten().to_numpy() for x in lists)
+        (known_a, of_a), (known_b, of_b) = (np.unique(x, return_inverse=True) for x in (a, b))
+        distinct, pair = np.unique(of_a * len(known_b) + of_b, return_inverse=True)
+        total = np.zeros(len(distinct), np.int64)
+        np.add.at(total, pair, n)
+        often = np.flatnonzero(total >= least)
+        ids = np.full(len(distinct), -1)
+        ids[often] = (dealt.column("bucket")[0].as_py() << 32) + np.arange(len(often))
+        of_a, of_b = np.divmod(distinct[often], len(known_b))
+        frequent = _struct(id=ids[often], a=known_a[of_a], b=known_b[of_b], n=total[often])
+        sizes = pc.list_value_length(lists[0]).to_numpy()
+        row, position = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(a)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
+        kept = ids[pair] >= 0
+        answered = np.bincount(row[kept], minlength=len(sizes))
+        once = np.where(np.arange(len(sizes)) == 0, len(often), 0)
+        return pa.table({
+            "bucket": dealt.column("bucket"), "block": dealt.column("block"), "position": _list(position[kept], pa.int32(), answered),
+            "id": _list(ids[pair][kept], lengths=answered), "frequent": _list(frequent, lengths=once),
+        })
+
+    return run
 
-def _frequent(relation: DataFrame, least: int, path: str) -> DataFrame:
-    """Phrases of a relation that occur `least` times or more, numbered."""
-    groups = _groups(relation).drop("block", "item")
-    counts = groups.groupBy(*[c for c in groups.columns if c != "n"]).agg(F.sum("n").alias("n")).where(F.col("n") >= least)
-    return _stored(counts.withColumn("id", F.monotonically_increasing_id()), path)
 
+def _frequent_pairs(buckets: int):
+    def run(block: pa.Table) -> pa.Table:
+        [row] = _rows(block.to_batches())
+        place, pair, a, _, _, bucket = _pairs(row, buckets)
+        order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=buckets)
+        start, ids = np.cumsum(sizes) - sizes, np.full(len(a), -1)
+        for answer in row["kept"]:
+            at = start[answer["bucket"].as_py()] + answer["position"].values.to_numpy()
+            ids[order[at]] = answer["id"].values.to_numpy()
+        return _frequent_only(row["block"], place, ids[pair])
 
-def _extend(relation: DataFrame, frequent: DataFrame) -> DataFrame:
-    """Relation of the phrases one word longer, from the occurrences of frequent ones."""
-    keys = [c for c in frequent.columns if c not in ("id", "n")]
-    kept = _groups(relation).drop("n").join(frequent.drop("n"), keys).groupBy("block").agg(F.collect_list(F.struct("item", "id")).alias("kept"))
-    return relation.drop("groups").join(kept, "block").mapInArrow(_join_neighbours, _RELATION.format(keys="a: bigint, b: bigint"))
+    return run
+
+
+def _stored(df: DataFrame, path: str) -> DataFrame:
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
 
 
 def _described(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
@@ -140,6 +208,7 @@ def collocations(
     absorbed_percent: int = 50,
     top: int = 2_000,
     block_bytes: int = 8 << 20,
+    pairs_per_bucket: int = 4_000_000,
 ) -> DataFrame:
     """The strongest phrases of 2 to `longest` words in each language.
 
@@ -155,26 +224,36 @@ def collocations(
     have no words; a text that comes again counts again."""
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "collocations")
     texts = docs.select(F.col(text_column).cast("string").alias("text"), F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"))
-    relation = _stored(texts.mapInArrow(_word_occurrences(block_bytes), _RELATION.format(keys="lang: string, word: string")), f"{folder}/occurrences_1")
-    totals = _groups(relation).groupBy("lang").agg(F.sum("n").alias("total"))
-    frequent = _frequent(relation, least, f"{folder}/frequent_1")
+    words = _stored(texts.mapInArrow(_word_occurrences(block_bytes), _WORDS), f"{folder}/words")
+    groups = words.select("block", F.posexplode("groups").alias("item", "g")).select("block", "item", "g.*")
+    totals = {r["lang"]: r["total"] for r in groups.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
+    counts = groups.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
+    frequent = _stored(counts.withColumn("id", F.monotonically_increasing_id()), f"{folder}/frequent_words")
+    kept = groups.join(frequent.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("item", "id")).alias("kept"))
+    relation = _stored(words.drop("groups").join(kept, "block").groupBy("block").applyInArrow(_frequent_words, _RELATION), f"{folder}/occurrences_1")
     none = F.array().cast("array<bigint>")
     shorter = frequent.select("id", "lang", F.col("word").alias("phrase"), "n", none.alias("firsts"), none.alias("lasts"))
+    buckets = sum(totals.values()) // pairs_per_bucket + 1
     candidates = []
     for size in range(2, longest + 1):
-        relation = _stored(_extend(relation, frequent), f"{folder}/occurrences_{size}")
-        frequent = _frequent(relation, least, f"{folder}/frequent_{size}")
-        phrases = _stored(_described(frequent, shorter), f"{folder}/phrases_{size}")
+        dealt = relation.mapInArrow(_deal(buckets), _DEALT)
+        answers = _stored(dealt.groupBy("bucket").applyInArrow(_add_up(least), _ANSWER), f"{folder}/frequent_{size}")
+        phrases = _stored(_described(answers.select(F.inline("frequent")), shorter), f"{folder}/phrases_{size}")
         if candidates:
             inner = phrases.select(F.explode(F.array("a", "b")).alias("id"), "n").groupBy("id").agg(F.max("n").alias("around"))
             free = F.col("around").isNull() | (100 * F.col("around") < absorbed_percent * F.col("n"))
             candidates[-1] = candidates[-1].join(inner, "id", "left").where(free).drop("around")
         candidates.append(phrases)
         shorter = phrases
+        if size < longest:
+            kept = answers.where(F.size("id") > 0).groupBy("block").agg(F.collect_list(F.struct("bucket", "position", "id")).alias("kept"))
+            relation = _stored(relation.join(kept, "block").groupBy("block").applyInArrow(_frequent_pairs(buckets), _RELATION), f"{folder}/occurrences_{size}")
     found = candidates[0]
     for more in candidates[1:]:
         found = found.union(more)
     found = found.select("lang", "phrase", F.col("n").alias("a"), F.array_min(F.expr(_CUTS)).alias("cut")).select("lang", "phrase", "a", "cut.score", "cut.l", "cut.r")
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
     best = top_k_per_group(found, ["lang"], order, top, F.xxhash64("phrase"), rank_col="rank")
-    return best.join(totals, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", F.col("total").alias("n"), "score")
+    # one row for each language
+    words_of = spark.createDataFrame(list(totals.items()), "lang string, n long")
+    return best.join(words_of, "lang").select("lang", F.col("rank").cast("long").alias("rank"), "phrase", "a", "l", "r", "n", "score")

@@ -45,7 +45,7 @@ def rows():
 @pytest.mark.parametrize("longest, top, block_bytes", [(3, 2000, 8 << 20), (2, 5, 300), (4, 25, 300)])
 def test_matches_a_plain_count(spark, rows, longest, top, block_bytes):
     docs = spark.createDataFrame([(t, g, 1, "x") for t, g in rows], "text string, lang string, n int, word string").repartition(3)
-    got = collocations(docs, longest=longest, top=top, block_bytes=block_bytes)
+    got = collocations(docs, longest=longest, top=top, block_bytes=block_bytes, pairs_per_bucket=2000)
     assert got.columns == ["lang", "rank", "phrase", "a", "l", "r", "n", "score"]
     assert sorted(map(tuple, got.collect())) == by_hand(rows, longest, 10, top)
 
