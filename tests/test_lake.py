@@ -138,3 +138,15 @@ def test_cleaning_is_idempotent_and_dates_by_event(spark, odd):
     assert all(r["date_col"] == r["ts"].date() for r in stamped)
     fixed = stamp_partition_date(raw.limit(5), dt.date(2025, 6, 12)).collect()
     assert {r["date_col"] for r in fixed} == {dt.date(2025, 6, 12)}
+
+
+def test_models_can_be_fitted_after_a_zone_write(spark):
+    """Writing must leave nothing in the session that can't be sent to the executors."""
+    from pyspark.ml.classification import LogisticRegression
+    from pyspark.ml.feature import VectorAssembler
+
+    lake.write_zone(frame(spark, [dt.date(2025, 3, 3), dt.date(2025, 3, 4)]), tempfile.mkdtemp(prefix="zone-"))
+    points = spark.range(20).selectExpr("cast(id % 2 as double) as label", "cast(id as double) as x")
+    points = VectorAssembler(inputCols=["x"], outputCol="features").transform(points)
+    fitted = LogisticRegression(maxIter=3).fit(points)
+    assert fitted.transform(points).select("prediction").checkpoint().count() == 20
