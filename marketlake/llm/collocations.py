@@ -207,8 +207,8 @@ def collocations(
     least: int = 10,
     absorbed_percent: int = 50,
     top: int = 2_000,
-    block_bytes: int = 8 << 20,
-    pairs_per_bucket: int = 4_000_000,
+    block_bytes: int = 4 << 20,
+    pairs_per_bucket: int = 1_000_000,
 ) -> DataFrame:
     """The strongest phrases of 2 to `longest` words in each language.
 
