@@ -12,8 +12,12 @@ from __future__ import annotations
 
 import datetime as dt
 import re
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from urllib.parse import quote
 
+import pyarrow as pa
+import pyarrow.fs
+import pyarrow.parquet as pq
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -131,16 +135,60 @@ def check_schema(stored: T.StructType, declared: T.StructType) -> None:
             )
 
 
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """Path and length of every data file below ``path``; no content is read."""
+    return spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
+
+
+def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        paths = batch.column("path").to_pylist()
+        layouts = []
+        for path in paths:
+            fs, name = pyarrow.fs.FileSystem.from_uri(quote(re.sub("^s3[an]:", "s3:", path), safe="/:@="))
+            with fs.open_input_file(name) as file:
+                layouts.append(str(pq.ParquetFile(file).schema).split("\n", 1)[1])  # its first line is an object's address
+        yield pa.RecordBatch.from_arrays([pa.array(paths, pa.string()), pa.array(layouts, pa.string())], ["path", "layout"])
+
+
+def check_files(spark: SparkSession, path: str, declared: T.StructType) -> list[T.StructType]:
+    """Hold the schema of every Parquet file below ``path`` against ``declared``.
+
+    Executors read the footers. Files with the same layout count as one, so
+    the driver sees one file of each layout, whose schema Spark then reads.
+    Returns these schemas; raises ``ValueError`` with the column and a file that fails."""
+    files = stored_files(spark, path).select("path").mapInArrow(_footers, "path string, layout string")
+    partitioned, schemas = spark.read.parquet(path).schema, []
+    for row in files.groupBy("layout").agg(F.min("path").alias("path")).orderBy("path").collect():
+        stored = spark.read.parquet(row["path"]).schema
+        own = {f.name for f in stored}
+        in_path = [f for f in partitioned if f.name not in own and f"/{f.name}=" in row["path"]]
+        schemas.append(T.StructType([*stored, *in_path]))
+        try:
+            check_schema(schemas[-1], declared)
+        except ValueError as error:
+            raise ValueError(f"{error}: {row['path']}") from None
+    return schemas
+
+
 def read_with_schema(spark: SparkSession, path: str, declared: T.StructType) -> DataFrame:
     """Read Parquet under a declared schema.
 
-    The stored schema (from file footers, before any row is read) is checked
-    against ``declared`` first; extra stored columns are dropped and
-    compatible types are cast to the declared ones.
+    The schemas of all files (from their footers, before any row is read) are
+    checked against ``declared`` first; extra stored columns are dropped and
+    compatible types are cast to the declared ones, also where files differ.
     """
-    stored = spark.read.parquet(path)
-    check_schema(stored.schema, declared)
-    return stored.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
+    stored: dict[str, set] = {}
+    for schema in check_files(spark, path, declared):
+        for f in schema:
+            stored.setdefault(f.name.lower(), set()).add(f.dataType)
+    # where files differ, Parquet's reader widens each one's values to the declared type
+    read_as = {}
+    for f in declared:
+        types = stored.get(f.name.lower(), set())
+        read_as[f.name] = next(iter(types)) if len(types) == 1 else f.dataType
+    rows = spark.read.schema(T.StructType([T.StructField(*f) for f in read_as.items()])).parquet(path)
+    return rows.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared])
 
 
 def rewrite_day(

@@ -82,6 +82,39 @@ def test_read_with_schema_errors_name_the_column(spark):
         lake.read_with_schema(spark, f"{root}/bad", T.StructType([T.StructField("volume", T.LongType())]))
 
 
+def test_read_with_schema_looks_at_every_file(spark):
+    root = tempfile.mkdtemp(prefix="schema of 100% ")
+    declared = T.StructType([T.StructField("volume", T.LongType()), T.StructField("symbol", T.StringType()), T.StructField("date_col", T.DateType())])
+    for day, (values, schema) in enumerate([((1, "a"), "volume int, symbol string"), ((1 << 40, "b", 2.0), "volume long, symbol string, more double")], 1):
+        spark.createDataFrame([values], schema).write.parquet(f"{root}/date_col=2025-03-0{day}")
+    rows = lake.read_with_schema(spark, root, declared).orderBy("volume")
+    assert rows.schema == declared
+    assert [tuple(r) for r in rows.collect()] == [(1, "a", dt.date(2025, 3, 1)), (1 << 40, "b", dt.date(2025, 3, 2))]
+    spark.createDataFrame([(5,)], "volume long").write.parquet(f"{root}/date_col=2025-03-03")
+    with pytest.raises(ValueError, match="'symbol' is missing.*date_col=2025-03-03"):
+        lake.read_with_schema(spark, root, declared)
+
+
+def test_read_with_schema_converts_what_all_files_share(spark):
+    root = tempfile.mkdtemp(prefix="schema-")
+    spark.sql("select DATE'2025-03-03' as ts, 1.5f as close").write.parquet(f"{root}/dates")
+    declared = T.StructType([T.StructField("ts", T.TimestampType()), T.StructField("close", T.DoubleType())])
+    assert [tuple(r) for r in lake.read_with_schema(spark, f"{root}/dates", declared).collect()] == [(dt.datetime(2025, 3, 3), 1.5)]
+
+
+def test_vanished_partitions_are_noted(spark):
+    from marketlake.session import unique_name
+    from marketlake.sources.catalog import evolve_schema, register_zone
+
+    root, name = tempfile.mkdtemp(prefix="zone-"), unique_name("zone")
+    lake.write_zone(frame(spark, [dt.date(2025, 3, 3), dt.date(2025, 3, 4)]), root)
+    register_zone(spark, name, root)
+    spark.sql(f"ALTER TABLE {name} ADD PARTITION (date_col = DATE'2025-03-05')")  # a folder without files
+    evolve_schema(spark, name, root)
+    noted = {r["key"]: r["value"] for r in spark.sql(f"SHOW TBLPROPERTIES {name}").collect()}
+    assert noted["deprecated_partitions"] == '["date_col=2025-03-05"]'
+
+
 def test_two_row_round_trip(spark):
     root = tempfile.mkdtemp(prefix="zone-")
     df = spark.createDataFrame([(100.0, 110.0, dt.date(2025, 6, 12)), (105.0, 110.0, dt.date(2025, 6, 12))],
