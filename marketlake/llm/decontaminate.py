@@ -153,7 +153,8 @@ def decontaminate(
     counts as one window; an item without words, or with a null text, never
     hits. Returns one row per input row: id, text without the hit words (null
     stays null), n_words, n_hit, spans (first word and end of each hit
-    stretch) and items (ids of the items that occur, as sorted strings).
+    stretch) and items (ids of the items that occur, as sorted strings). An
+    item without an id is cut like any other, but can't be named.
     """
     spark = docs.sparkSession
     kind = docs.schema[id_column].dataType.simpleString()
@@ -169,11 +170,11 @@ def decontaminate(
     )
     for k in range(passes):
         own = items.where((F.xxhash64("item") % passes + passes) % passes == k) if passes > 1 else items
-        rows = own.where("item is not null and text is not null").collect()
+        rows = own.where("text is not null").collect()
         w = words(pa.array([r["text"] for r in rows], pa.string()), ALPHANUMERIC)
         sequences: dict[str, list[int]] = {}
         for i, r in enumerate(rows):  # an id that comes again with another text has both
-            sequences[f"{i}:{r['item']}"] = w.hash[w.first[i] : w.first[i + 1]].tolist()
+            sequences[str(i) if r["item"] is None else f"{i}:{r['item']}"] = w.hash[w.first[i] : w.first[i + 1]].tolist()
         matcher = spark.sparkContext.broadcast(ItemMatcher(sequences, window))
         out = out.mapInArrow(
             _scan(matcher, last=k == passes - 1),
@@ -185,5 +186,5 @@ def decontaminate(
         "n_words",
         F.expr("aggregate(spans, 0L, (n, s) -> n + s.end - s.start)").alias("n_hit"),
         "spans",
-        F.expr("array_sort(array_distinct(transform(items, x -> substring(x, locate(':', x) + 1))))").alias("items"),
+        F.expr("array_sort(array_distinct(transform(filter(items, x -> contains(x, ':')), x -> substring(x, locate(':', x) + 1))))").alias("items"),
     )

@@ -174,10 +174,12 @@ def pack(pieces: DataFrame, capacity: int = 4096, rows_per_bucket: int = 200_000
     The pieces of a sequence lie without gaps from offset 0. Pieces of equal
     length are interchangeable; they are ranked within hash buckets, so that a
     length which most pieces share is spread over many tasks. `pieces` needs
-    no other column; rows that are equal get places of their own."""
+    no other column; rows that are equal get places of their own. Columns of
+    the input that are named like the two new ones are replaced."""
     work_root(pieces.sparkSession)
-    names = pieces.columns
-    pieces = pieces.checkpoint()
+    given = [c for c in pieces.columns if c not in ("sequence_id", "offset")]
+    names = [c if c == "length" else f"given_{i}" for i, c in enumerate(given)]
+    pieces = pieces.select(*(F.col(f"`{c}`") for c in given)).toDF(*names).checkpoint()
     lengths = {r["length"]: r["count"] for r in pieces.groupBy("length").count().collect()}
     places = np.array(plan(lengths, capacity) or [(0, 0, 1, 0, 0)], np.int64).T
     buckets = sum(lengths.values()) // rows_per_bucket + 1
@@ -191,4 +193,5 @@ def pack(pieces: DataFrame, capacity: int = 4096, rows_per_bucket: int = 200_000
     nth = F.row_number().over(Window.partitionBy("length", "bucket").orderBy(*keys)) - 1
     ranked = dealt.withColumn("nth", nth).join(before, ["length", "bucket"]).select(*names, (F.col("before") + F.col("nth")).alias("rank"))
     schema = ", ".join(f"`{c}` {pieces.schema[c].dataType.simpleString()}" for c in names)
-    return ranked.mapInArrow(_place(pieces.sparkSession.sparkContext.broadcast(places)), f"{schema}, sequence_id long, offset long")
+    placed = ranked.mapInArrow(_place(pieces.sparkSession.sparkContext.broadcast(places)), f"{schema}, sequence_id long, offset long")
+    return placed.toDF(*given, "sequence_id", "offset")

@@ -103,10 +103,8 @@ def filter_quality(
     for name in order:
         failed = failed.when(F.expr(rules[name]), F.lit(name))
     base = (F.col("n_words") < min_words) | (100 * F.col("n_repeat_words") > max_repeat_percent * F.col("n_words"))
-    return (
-        text_statistics(docs, text_column)
-        .withColumn("base_failed", base)
-        .withColumn("failed_rule", failed)
-        .withColumn("kept", F.col("failed_rule").isNull())
-        .drop("body", "words")
-    )
+    # the input's columns stay apart from those that the rules see
+    counts = text_statistics(docs.select(F.struct("*").alias("row"), F.col(text_column).alias("text")))
+    added = [c for c in counts.columns if c not in ("row", "text", "body", "words")] + ["base_failed", "failed_rule", "kept"]
+    judged = counts.withColumn("base_failed", base).withColumn("failed_rule", failed).withColumn("kept", F.col("failed_rule").isNull())
+    return judged.select(*(F.col(f"row.`{c}`").alias(c) for c in docs.columns if c not in added), *added)

@@ -63,5 +63,13 @@ def test_words_that_normalising_changes_match_the_tokenizer():
         assert np.frombuffer(tokens.encode(word), "<u4").tolist() == tokenizer.encode(word, add_special_tokens=False).ids, word
 
 
+def test_columns_of_the_input_are_kept(spark):
+    own = ["bucket", "rank", "nth", "before", "count", "offset"]
+    pieces = spark.createDataFrame([(i, 1 + i % 3, *[10 * i] * 6) for i in range(9)], f"doc_id long, length long, {', '.join(f'{c} long' for c in own)}")
+    rows = pack(pieces, capacity=6, rows_per_bucket=2).collect()
+    assert {(r.doc_id, r.length, r.bucket, r["rank"], r.nth, r.before, r["count"]) for r in rows} == {(i, 1 + i % 3, *[10 * i] * 5) for i in range(9)}
+    assert sorted((r.sequence_id, r.offset + k) for r in rows for k in range(r.length)) == [(s, k) for s in range(3) for k in range(6)]
+
+
 def test_empty_table(spark):
     assert pack(spark.createDataFrame([], "doc_id long, length long")).count() == 0

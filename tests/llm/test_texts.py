@@ -50,9 +50,9 @@ def test_near_duplicates_match_all_pairs(spark, prose):
 
 
 def test_decontamination_finds_windows_and_short_items(spark, prose):
-    items = [("a", prose(1, 30)), ("b", "Short item, here"), ("c", None), ("d", "..."), ("e", prose(1, 30)), ("f", prose(2, 14) + prose(1, 30))]
+    items = [("a", prose(1, 30)), ("b", "Short item, here"), ("c", None), ("d", "..."), ("e", prose(1, 30)), ("f", prose(2, 14) + prose(1, 30)), (None, "an item without any name")]
     texts = [prose(10 + i, 40) for i in range(5)]
-    texts += [texts[0] + " " + items[0][1] + " end", "x short ITEM here; short item", items[5][1][30:], None, "", "?!", "here short item " + items[0][1][:90]]
+    texts += [texts[0] + " " + items[0][1] + " end", "x short ITEM here; short item", items[5][1][30:], None, "", "?!", "here short item " + items[0][1][:90], "it is AN ITEM without any name."]
     words = lambda t: re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", re.sub("[A-Z]", lambda m: m[0].lower(), t or ""))
     docs = spark.createDataFrame(list(enumerate(texts)), DOCS)
     for at_once in (1_000_000, 20):  # one automaton, and several passes
@@ -67,7 +67,7 @@ def test_decontamination_finds_windows_and_short_items(spark, prose):
                     for b in range(len(w) - k + 1):
                         if w[b : b + k] == iw[a : a + k]:
                             hit |= set(range(b, b + k))
-                            found.add(name)
+                            found |= {name} - {None}
             assert (r.n_words, r.n_hit, r["items"]) == (len(w), len(hit), sorted(found))
             assert words(r.text) == [x for i, x in enumerate(w) if i not in hit]
 
@@ -101,8 +101,14 @@ def test_language_with_few_labelled_texts(spark):
 def test_quality_counts_and_verdicts(spark, prose):
     plain = "\n".join(prose(i, 12, 4000).replace("\n", " ") for i in range(9))
     rows = [plain, "w " * 19, None, "", "a b c d e f g h " * 9, re.sub(r"\s+", "$$$ ", plain), plain.upper(), "\n".join(f"line {i // 9}" for i in range(60))]
-    got = {r.doc_id: r for r in filter_quality(spark.createDataFrame(list(enumerate(rows)), DOCS)).collect()}
+    docs = spark.createDataFrame(list(enumerate(rows)), DOCS)
+    for name in ("lines", "words", "body", "row", "kept"):  # only the last is a result's name
+        docs = docs.withColumn(name, F.lit("own"))
+    got = {r.doc_id: r for r in filter_quality(docs).collect()}
     for i, t in enumerate(rows):
+        assert (got[i].text, got[i].lines, got[i].words, got[i].body, got[i].row) == (t, "own", "own", "own", "own")
+        lines = [x for x in (t or "").split("\n") if re.search(r"[^ \t-\r]", x)]
+        assert (got[i].n_symbols, got[i].n_dup_lines) == (len(re.findall(r"[#*$%&|<>]", t or "")), len(lines) - len(set(lines)))
         w = [x for x in re.split(r"[ \t-\r]+", t or "") if x]
         grams = [tuple(w[k : k + 8]) for k in range(len(w) - 7)]
         again = {j for k, g in enumerate(grams) if grams.count(g) > 1 for j in range(k, k + 8)}
