@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from marketlake.llm import byte_tokens, collocations, decontaminate, language, near_duplicates, packing, quality, repeats, scoring, sharding
+from marketlake.llm.words import limit_batches
 
 #: White space that separates words, as a pattern.
 _SPACE = r"[\x20\x09-\x0D]+"
 
 
 def _read(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
+    limit_batches(spark)
     return spark.read.parquet(f"{tables_dir}/{name}.parquet").select(*columns)
 
 

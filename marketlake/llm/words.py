@@ -15,6 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import SparkSession
 
 BLOCK_BYTES = 1 << 20
 _U = np.uint64
@@ -158,6 +159,17 @@ def words(texts: pa.Array, splitter: Splitter) -> Words:
     return Words(data, start, end, hashes, np.searchsorted(start, offsets), offsets)
 
 
+def limit_batches(spark: SparkSession, rows: int = 2_000) -> None:
+    """Let the session hand Python workers at most `rows` rows at once.
+
+    Spark counts the rows of a batch, not its bytes. Its usual 10,000 whole
+    texts fill buffers both in the executor and in the worker. A smaller
+    setting of the session stays."""
+    name = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(name)) <= rows:
+        spark.conf.set(name, str(rows))
+
+
 def blocks(batch: pa.RecordBatch, column: str, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of about `most` bytes of text; a longer text stands alone."""
     if not batch.num_rows:
