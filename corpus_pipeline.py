@@ -20,6 +20,7 @@ from marketlake.llm.near_duplicates import near_duplicates
 from marketlake.llm.packing import pack, tokenize
 from marketlake.llm.queries import tokenizer_definition
 from marketlake.llm.repeats import remove_repeats
+from marketlake.llm.words import limit_batches
 from marketlake.session import new_run_dir
 
 
@@ -29,6 +30,7 @@ KEY = "corpus_row"
 
 def with_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents with a letter in them, with `lang` as predicted from the text; it stays as it is if no document has a label to learn from."""
+    limit_batches(spark)  # for this stage and the following
     columns = [c for c in docs.columns if c != KEY]
     found = identify_language(docs, keep=columns).where(r"kept.text rlike '\\p{L}'")
     kept = {c: F.col(f"kept.`{c}`") for c in columns}
