@@ -140,6 +140,10 @@ def stored_files(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.format("binaryFile").load(path).where("length > 0").select("path", "length")
 
 
+#: Kinds of storage whose files Arrow can open on the executors.
+ARROW_SCHEMES = ("file", "hdfs", "s3", "s3a", "s3n", "gs", "abfs", "abfss")
+
+
 def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         paths = batch.column("path").to_pylist()
@@ -154,10 +158,16 @@ def _footers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def check_files(spark: SparkSession, path: str, declared: T.StructType) -> list[T.StructType]:
     """Hold the schema of every Parquet file below ``path`` against ``declared``.
 
-    Executors read the footers. Files with the same layout count as one, so
+    Executors read the footers; on storage that only Spark can open, Spark is
+    asked for the schema of one file after another, which takes longer. Files with the same layout count as one, so
     the driver sees one file of each layout, whose schema Spark then reads.
     Returns these schemas; raises ``ValueError`` with the column and a file that fails."""
-    files = stored_files(spark, path).select("path").mapInArrow(_footers, "path string, layout string")
+    files = stored_files(spark, path).select("path")
+    first = files.first()
+    if first and first["path"].split(":")[0] in ARROW_SCHEMES:
+        files = files.mapInArrow(_footers, "path string, layout string")
+    else:
+        files = files.withColumn("layout", F.col("path"))
     partitioned, schemas = spark.read.parquet(path).schema, []
     for row in files.groupBy("layout").agg(F.min("path").alias("path")).orderBy("path").collect():
         stored = spark.read.parquet(row["path"]).schema

@@ -82,7 +82,9 @@ def test_read_with_schema_errors_name_the_column(spark):
         lake.read_with_schema(spark, f"{root}/bad", T.StructType([T.StructField("volume", T.LongType())]))
 
 
-def test_read_with_schema_looks_at_every_file(spark):
+@pytest.mark.parametrize("schemes", [lake.ARROW_SCHEMES, ()])
+def test_read_with_schema_looks_at_every_file(spark, monkeypatch, schemes):
+    monkeypatch.setattr(lake, "ARROW_SCHEMES", schemes)
     root = tempfile.mkdtemp(prefix="schema of 100% ")
     declared = T.StructType([T.StructField("volume", T.LongType()), T.StructField("symbol", T.StringType()), T.StructField("date_col", T.DateType())])
     for day, (values, schema) in enumerate([((1, "a"), "volume int, symbol string"), ((1 << 40, "b", 2.0), "volume long, symbol string, more double")], 1):
