@@ -24,6 +24,7 @@ from marketlake.sources.tables import FETCH_REQUESTS, VENDOR_BARS, read_table, t
 from marketlake.sources.vendor import (
     BAR_COLUMNS, BAR_SCHEMA, DEFAULT_INTERVALS, DEFAULT_PERIODS, ReplayProvider, validate_requests as validate,
 )
+from marketlake.streaming import store
 
 DEFAULT_DAY = dt.date(2025, 3, 12)
 DAY_KEYS = ("symbol", "date_col")
@@ -231,18 +232,18 @@ def load_feature_warehouse(spark: SparkSession, tables_dir: str, lake_root: str
     return warehouse.query(spark, f"SELECT {', '.join(FEATURE_COLUMNS)} FROM {table}")
 
 
-def upsert_bars(spark: SparkSession, cleaned_root: str, increment: DataFrame) -> None:
+def upsert_bars(root: str, increment: DataFrame, number: int) -> None:
     """Merge one increment of landed bars into the cleaned bar table.
 
-    Incomplete rows are skipped; a row inserts its (symbol, ts) or replaces
-    the stored row when its (fetched_at, fetch_id) is larger. Only the event
-    days the increment touches are rewritten, and applying the same
-    increment again changes nothing.
-    """
-    from marketlake.streaming.store import merge_latest
+    Incomplete rows are skipped. Increments are numbered; one that is applied
+    again takes its own place, so that changes nothing. A row counts for its
+    (symbol, ts) if it has the largest (fetched_at, fetch_id) there."""
+    store.write_batch(latest_bar_revision(increment), root, number, "date_col")
+
 
-    rows = drop_incomplete(increment).withColumn("date_col", utc_date("ts"))
-    merge_latest(spark, cleaned_root, rows, ["symbol", "ts"], ["fetched_at", "fetch_id"], "date_col")
+def upserted_bars(spark: SparkSession, root: str) -> DataFrame:
+    """The cleaned bar table after all increments: one row per (symbol, ts)."""
+    return latest_complete_versions(store.read_batches(spark, root, RAW_SCHEMA).drop(store.BATCH))
 
 
 # ------------------------------------------------------------------ one-day run

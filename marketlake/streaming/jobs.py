@@ -3,9 +3,9 @@
 Each job reads a folder of Parquet files as a file stream, processes what
 has arrived since its last run (``trigger(availableNow=True)``, optionally
 capped per micro-batch) and records progress in its checkpoint folder, so a
-stopped job resumes where it left off. Results are kept in keyed Parquet
-tables updated by idempotent ``foreachBatch`` upserts (``store``), which
-makes a replayed micro-batch harmless: no input is lost or counted twice.
+stopped job resumes where it left off. Results are kept in tables with a
+folder for each micro-batch (``store``), which makes a repeated batch
+harmless: no input is lost or counted twice.
 """
 
 from __future__ import annotations
@@ -76,14 +76,23 @@ def dedupe_trades(
 ) -> DataFrame:
     """Write each trade_id once, with its row's values, however late the
     re-delivery comes. The output table itself is the dedupe state: a batch
-    appends only trade ids not yet stored in their trade-date partition."""
+    writes only trade ids that no earlier batch has written on their trade date."""
+    stored = T.StructType([*schema.fields, T.StructField("trade_date", T.DateType())])
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        rows = df.withColumn("trade_date", utc_date("ts"))
-        store.insert_new(spark, out_root, rows, ["trade_id"], "trade_date")
+        earlier = store.read_batches(spark, out_root, stored, batch_id - 1)
+        new = store.unseen(df.withColumn("trade_date", utc_date("ts")), [earlier], "trade_id", "trade_date")
+        store.write_batch(new, out_root, batch_id, "trade_date")
 
     run_available(read_stream(spark, landing, schema, max_files), checkpoint, batch)
-    return spark.read.parquet(out_root).drop("trade_date")
+    return store.read_batches(spark, out_root, stored).select(*schema.names)
+
+
+_PRINTS = "trade_id bigint, symbol string, ts timestamp, price double, size bigint, day date"
+_QUOTES = "quote_id bigint, symbol string, ts timestamp, bid double, ask double, day date"
+_BARS = (
+    "symbol string, ts timestamp, open double, high double, low double, close double, volume bigint, trades bigint, day date"
+)
 
 
 def minute_bars(
@@ -91,28 +100,23 @@ def minute_bars(
 ) -> DataFrame:
     """Keep one-minute trade bars current as prints arrive, late ones too.
 
-    Each batch stores its new clean prints (once per trade_id), then
-    recomputes the bars of the (symbol, minute) keys it touched from the
-    stored prints and replaces those bars in the bars table.
+    Each batch stores its clean prints, then builds the bars of the
+    (symbol, minute) keys it touches anew from all prints stored so far.
     """
     prints_root, bars_root = f"{lake_root}/prints", f"{lake_root}/bars"
+    minute = floor_ts("ts", MICROS_PER_MINUTE).alias("minute")
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        new = clean_prints(df).withColumn("trade_date", utc_date("ts"))
-        store.insert_new(spark, prints_root, new, ["trade_id"], "trade_date")
-        touched = new.select("symbol", floor_ts("ts", MICROS_PER_MINUTE).alias("_minute"), "trade_date").distinct()
-        days = [r[0] for r in touched.select("trade_date").distinct().collect()]
-        if not days:
-            return
-        stored = spark.read.parquet(prints_root).where(F.col("trade_date").isin(*days))
-        stored = stored.withColumn("_minute", floor_ts("ts", MICROS_PER_MINUTE)).join(
-            touched, ["symbol", "_minute", "trade_date"], "left_semi"
-        )
-        bars = bars_from_prints(stored.drop("_minute")).withColumn("trade_date", utc_date("ts"))
-        store.replace_keys(spark, bars_root, bars, ["symbol", "ts"], "trade_date")
+        store.write_batch(clean_prints(df).withColumn("day", utc_date("ts")), prints_root, batch_id, "day")
+        prints = store.read_batches(spark, prints_root, _PRINTS, batch_id)
+        new = prints.where(F.col(store.BATCH) == batch_id)
+        touched = new.select("day", "symbol", minute).distinct()
+        same_days = store.in_partitions_of(prints, new, "day").select("*", minute)
+        bars = bars_from_prints(clean_prints(same_days.join(touched, ["day", "symbol", "minute"], "left_semi")))
+        store.write_batch(bars.withColumn("day", utc_date("ts")), bars_root, batch_id, "day")
 
     run_available(read_stream(spark, landing, schema, max_files), checkpoint, batch)
-    return spark.read.parquet(bars_root).drop("trade_date")
+    return store.current(store.read_batches(spark, bars_root, _BARS), ["day", "symbol", "ts"]).drop("day")
 
 
 # ---------------------------------------------------------------- quotes
@@ -121,19 +125,26 @@ def latest_quotes(
     spark: SparkSession, landing: str, table_root: str, checkpoint: str, schema: T.StructType, max_files: int | None = None
 ) -> DataFrame:
     """Per symbol, the usable quote with the largest (ts, quote_id) seen so
-    far; a late quote with a smaller key never replaces a newer one."""
+    far; a late quote with a smaller key never replaces a newer one. A batch
+    stores one quote for each of its symbols."""
     cols = ["symbol", "quote_id", "ts", "bid", "ask", "bid_size", "ask_size", "venue"]
 
+    def latest(quotes: DataFrame) -> DataFrame:
+        last = quotes.groupBy("symbol").agg(F.max_by(F.struct(*cols[1:]), F.struct("ts", "quote_id")).alias("q"))
+        return last.select("symbol", "q.*")
+
     def batch(df: DataFrame, batch_id: int) -> None:
-        usable = ms.usable_quotes(df, cols)
-        store.merge_latest(spark, table_root, usable, ["symbol"], ["ts", "quote_id"])
+        store.write_batch(latest(ms.usable_quotes(df, cols)), table_root, batch_id)
 
     run_available(read_stream(spark, landing, schema, max_files), checkpoint, batch)
-    return store.read_if_exists(spark, table_root).select(*cols)
+    return latest(store.read_batches(spark, table_root, T.StructType([schema[c] for c in cols])))
 
 
 # ---------------------------------------------------------------- requests
 
+_ROUTED = "request_id bigint, symbol string, as_of date, reject_reason string"
+
+
 def route_requests(
     spark: SparkSession,
     landing: str,
@@ -145,27 +156,21 @@ def route_requests(
 ) -> DataFrame:
     """Validate requests as they arrive: valid ones go to the work queue,
     rejected ones to the quarantine with their reason, each request_id once
-    across both tables and across restarts."""
+    across both tables and across restarts. Both are partitioned by the day
+    asked for, so a batch compares itself only with earlier requests for its days."""
     queue_root, quarantine_root = f"{lake_root}/queue", f"{lake_root}/quarantine"
-    cols = ["request_id", "symbol", "as_of", "reject_reason"]
+    columns = ["request_id", "symbol", "as_of", "reject_reason"]
 
     def batch(df: DataFrame, batch_id: int) -> None:
-        checked = validate_requests(df, symbols).select(*cols)
-        seen = [t for t in (store.read_if_exists(spark, queue_root), store.read_if_exists(spark, quarantine_root)) if t is not None]
-        for table in seen:
-            checked = checked.join(table.select("request_id"), "request_id", "left_anti")
-        checked = checked.persist()
-        store.insert_new(spark, queue_root, checked.where(F.col("reject_reason").isNull()), ["request_id"])
-        store.insert_new(spark, quarantine_root, checked.where(F.col("reject_reason").isNotNull()), ["request_id"])
+        earlier = [store.read_batches(spark, root, _ROUTED, batch_id - 1) for root in (queue_root, quarantine_root)]
+        checked = store.unseen(validate_requests(df, symbols).select(*columns), earlier, "request_id", "as_of").persist()
+        store.write_batch(checked.where(F.col("reject_reason").isNull()), queue_root, batch_id, "as_of")
+        store.write_batch(checked.where(F.col("reject_reason").isNotNull()), quarantine_root, batch_id, "as_of")
         checked.unpersist()
 
     run_available(read_stream(spark, landing, schema, max_files), checkpoint, batch)
-    parts = [t.select(*cols) for t in (store.read_if_exists(spark, queue_root),
-                                       store.read_if_exists(spark, quarantine_root)) if t is not None]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    queue, quarantine = (store.read_batches(spark, root, _ROUTED) for root in (queue_root, quarantine_root))
+    return queue.unionByName(quarantine).select(*columns)
 
 
 # ---------------------------------------------------------------- bars refresh
@@ -238,6 +243,14 @@ def _as_line(df: DataFrame, kind: str) -> DataFrame:
     )
 
 
+_LABELS = "trade_id bigint, symbol string, ts timestamp, price double, size bigint, direction int, day date"
+_IMBALANCE = (
+    "symbol string, bucket_start timestamp, buy_volume bigint, sell_volume bigint, net_volume bigint, imbalance double, day date"
+)
+_LAST_PRINT = "symbol string, day date, last struct<price: double, tick: int>"
+_LAST_QUOTE = "symbol string, day date, last struct<quote_id: bigint, bid: double, ask: double>"
+
+
 def trade_direction(
     spark: SparkSession,
     trade_landing: str,
@@ -252,97 +265,63 @@ def trade_direction(
     """Lee-Ready labels and five-minute imbalance kept current from the
     trade and quote streams, read as one unioned stream.
 
-    Prints (once per trade_id, by trade day) and quotes (once per quote_id,
-    by the day their lagged time falls on) are stored. A batch can only
-    change labels from the earliest day it touches for each symbol, so only
-    those days are recomputed, resuming the direction scan from small
-    per-(symbol, day) end-of-day states: the last print's price and tick,
-    and the last quote. Returns (labels, imbalance).
+    Each batch stores its prints (by trade day) and quotes (by the day their
+    lagged time falls on). It can only change labels from the earliest day it
+    touches for each symbol, so only those days are labelled again, resuming the
+    direction scan from a small state for each symbol and day: the last print's
+    price and tick, and the last quote. Returns (labels, imbalance).
     """
     prints_root, quotes_root = f"{lake_root}/prints", f"{lake_root}/quotes"
     labels_root, imbalance_root = f"{lake_root}/labels", f"{lake_root}/imbalance"
-    print_state_root, quote_state_root = f"{lake_root}/print_state", f"{lake_root}/quote_state"
+    last_print_root, last_quote_root = f"{lake_root}/last_print", f"{lake_root}/last_quote"
     line = _as_line(read_stream(spark, trade_landing, trade_schema, max_files), "T").unionByName(
         _as_line(read_stream(spark, quote_landing, quote_schema, max_files), "Q")
     )
     quote_day = utc_date(F.timestamp_micros(F.unix_micros("ts") + F.lit(lag_micros)))
 
-    def recompute(starts: DataFrame, first_day) -> None:
-        # ``starts`` has one row per symbol the batch touched.
-
-        def since(root: str) -> DataFrame:
-            rows = spark.read.parquet(root).where(F.col("day") >= F.lit(first_day))
-            return rows.join(starts, "symbol").where(F.col("day") >= F.col("_from")).drop("_from")
-
-        def before(root: str, value) -> DataFrame | None:
-            state = store.read_if_exists(spark, root)
-            if state is None:
-                return None
-            state = state.join(starts, "symbol").where(F.col("day") < F.col("_from"))
-            return state.groupBy("symbol").agg(F.max_by(value, F.col("day")).alias("_s"))
-
-        seed = starts.select("symbol")
-        last_print = before(print_state_root, F.struct("price", "tick"))
-        if last_print is not None:
-            seed = seed.join(last_print.select(
-                "symbol", F.col("_s.price").alias("seed_px"), F.col("_s.tick").alias("seed_sign")), "symbol", "left")
-        else:
-            seed = seed.select("symbol", F.lit(None).cast("double").alias("seed_px"),
-                               F.lit(None).cast("int").alias("seed_sign"))
-        last_quote = before(quote_state_root, F.col("q"))
-        quote_type = "struct<quote_id:bigint,bid:double,ask:double>"
-        if last_quote is not None:
-            seed = seed.join(last_quote.select("symbol", F.col("_s").alias("seed_q")), "symbol", "left")
-        else:
-            seed = seed.withColumn("seed_q", F.lit(None).cast(quote_type))
-
-        prints = since(prints_root).drop("day")
-        quotes = since(quotes_root)
-        labels = ms.lee_ready_with_quote(prints, quotes.drop("day"), lag_micros, seed=seed)
-        labels = labels.withColumn("day", utc_date("ts")).select(
-            "trade_id", "symbol", "ts", "price", "size", "direction", "tick", "day"
-        ).checkpoint(eager=True)
-        quote_state = quotes.groupBy("symbol", "day").agg(
-            F.max_by(F.struct("quote_id", "bid", "ask"), F.struct("ts", "quote_id")).alias("q")
-        )
-        if not quote_state.isEmpty():
-            store.replace_keys(spark, quote_state_root, quote_state, ["symbol", "day"])
-        if labels.isEmpty():
-            return
-        store.replace_keys(spark, labels_root, labels.drop("tick"), ["trade_id"], "day")
-        print_state = labels.groupBy("symbol", "day").agg(
-            F.max_by(F.struct("price", "tick"), F.struct("ts", "trade_id")).alias("_s")
-        ).select("symbol", "day", F.round("_s.price", 6).alias("price"), "_s.tick")
-        store.replace_keys(spark, print_state_root, print_state, ["symbol", "day"])
-        imbalance = ms.trade_imbalance(labels).withColumn("day", utc_date("bucket_start"))
-        store.replace_keys(spark, imbalance_root, imbalance, ["symbol", "bucket_start"], "day")
-
     def batch(df: DataFrame, batch_id: int) -> None:
         df = df.persist()
-        trades = df.where(F.col("kind") == "T").select(
-            F.col("id").alias("trade_id"), "symbol", "ts", "price", "size"
-        )
-        quotes = df.where(F.col("kind") == "Q").select(F.col("id").alias("quote_id"), "symbol", "ts", "bid", "ask")
-        new_prints = clean_prints(trades).withColumn("day", utc_date("ts"))
-        new_quotes = ms.usable_quotes(quotes).withColumn("day", quote_day)
-        store.insert_new(spark, prints_root, new_prints, ["trade_id"], "day")
-        store.insert_new(spark, quotes_root, new_quotes, ["quote_id"], "day")
-        starts = (
-            new_prints.select("symbol", "day").unionByName(new_quotes.select("symbol", "day"))
-            .groupBy("symbol").agg(F.min("day").alias("_from"))
-        ).checkpoint(eager=True)
+        trades = df.where(F.col("kind") == "T").withColumnRenamed("id", "trade_id")
+        quotes = df.where(F.col("kind") == "Q").withColumnRenamed("id", "quote_id")
+        store.write_batch(clean_prints(trades).withColumn("day", utc_date("ts")), prints_root, batch_id, "day")
+        store.write_batch(ms.usable_quotes(quotes).withColumn("day", quote_day), quotes_root, batch_id, "day")
         df.unpersist()
-        first_day = starts.agg(F.min("_from")).first()[0]
+
+        prints = store.read_batches(spark, prints_root, _PRINTS, batch_id)
+        quotes = store.read_batches(spark, quotes_root, _QUOTES, batch_id)
+        touched = prints.select("symbol", "day", store.BATCH).union(quotes.select("symbol", "day", store.BATCH))
+        # one row for each symbol of the batch
+        starts = touched.where(F.col(store.BATCH) == batch_id).groupBy("symbol").agg(F.min("day").alias("start")).checkpoint()
+        first_day = starts.agg(F.min("start")).first()[0]
         if first_day is None:
             return
-        for root, frame in ((prints_root, new_prints), (quotes_root, new_quotes)):
-            if store.read_if_exists(spark, root) is None:
-                frame.limit(0).write.mode("append").partitionBy("day").parquet(root)
-        recompute(starts, first_day)
+
+        def since_start(rows: DataFrame) -> DataFrame:
+            return rows.where(F.col("day") >= F.lit(first_day)).join(starts, "symbol").where("day >= start").drop("start", store.BATCH)
+
+        def before_start(root: str, schema: str) -> DataFrame:
+            states = store.read_batches(spark, root, schema, batch_id - 1).join(starts, "symbol").where("day < start")
+            return states.groupBy("symbol").agg(F.max_by("last", F.struct("day", store.BATCH)).alias("last"))
+
+        last_print = before_start(last_print_root, _LAST_PRINT).select(
+            "symbol", F.col("last.price").alias("seed_px"), F.col("last.tick").alias("seed_sign")
+        )
+        last_quote = before_start(last_quote_root, _LAST_QUOTE).withColumnRenamed("last", "seed_q")
+        seed = starts.select("symbol").join(last_print, "symbol", "left").join(last_quote, "symbol", "left")
+        prints, quotes = clean_prints(since_start(prints)), since_start(quotes)
+        labels = ms.lee_ready_with_quote(prints, quotes, lag_micros, seed=seed).withColumn("day", utc_date("ts"))
+        labels = labels.select("trade_id", "symbol", "ts", "price", "size", "direction", "day", "tick").checkpoint()
+        store.write_batch(labels.drop("tick"), labels_root, batch_id, "day")
+        store.write_batch(ms.trade_imbalance(labels).withColumn("day", utc_date("bucket_start")), imbalance_root, batch_id, "day")
+        last_print = F.max_by(F.struct(F.round("price", ms.PRICE_DECIMALS).alias("price"), "tick"), F.struct("ts", "trade_id"))
+        store.write_batch(labels.groupBy("symbol", "day").agg(last_print.alias("last")), last_print_root, batch_id)
+        last_quote = F.max_by(F.struct("quote_id", "bid", "ask"), F.struct("ts", "quote_id"))
+        store.write_batch(quotes.groupBy("symbol", "day").agg(last_quote.alias("last")), last_quote_root, batch_id)
 
     run_available(line, checkpoint, batch)
-    labels = spark.read.parquet(labels_root).select("trade_id", "symbol", "ts", "price", "size", "direction")
-    imbalance = spark.read.parquet(imbalance_root).select(
-        "symbol", "bucket_start", "buy_volume", "sell_volume", "net_volume", "imbalance"
+    # a batch writes whole days of a symbol
+    labels, imbalance = (
+        store.current(store.read_batches(spark, root, schema), ["symbol", "day"]).drop("day")
+        for root, schema in ((labels_root, _LABELS), (imbalance_root, _IMBALANCE))
     )
     return labels, imbalance

@@ -1,149 +1,66 @@
-"""Keyed tables on Parquet that streaming micro-batches update in place.
+"""Tables that micro-batches add to, safe to repeat.
 
-Every update is idempotent, so a micro-batch replayed after a failure (the
-checkpoint records a batch as done only after ``foreachBatch`` returns)
-changes nothing the second time:
+Each batch has its own folder in a table, ``batch=N``. Structured Streaming
+repeats a batch whose end it has not recorded; the repetition writes the folder
+anew, so nothing is lost or doubled, however far the first attempt came. What a
+batch derives from stored rows it takes from batches up to its own, which makes
+a repetition derive the same.
 
-* ``insert_new`` appends rows whose key is not yet stored;
-* ``merge_latest`` keeps, per key, the row with the largest ordering value;
-* ``replace_keys`` overwrites the stored rows of the keys it is given.
-
-Only partitions touched by the batch are read and rewritten. The merged rows
-are first written to the table's journal, then put in place. If a job dies
-while it replaces partitions, the next update finds the complete journal entry
-and puts it in place first, so no key is lost. A table without partitions is
-never overwritten: each update writes a new version beside the old ones.
+Nothing stored is ever changed. A batch that corrects earlier rows writes them
+again, and readers take each key's rows from the last batch that wrote it.
 """
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
+
+BATCH = "batch"
+
+
+def write_batch(rows: DataFrame, root: str, batch_id: int, partition_column: str | None = None) -> None:
+    """Make ``rows`` the content of a batch, whatever it held before."""
+    writer = rows.write
+    if partition_column:
+        writer = rows.hint("rebalance", partition_column).write.partitionBy(partition_column)
+    writer.mode("overwrite").parquet(f"{root}/{BATCH}={batch_id}")
 
 
-def _read(spark: SparkSession, path: str) -> DataFrame | None:
+def read_batches(spark: SparkSession, root: str, schema: T.StructType | str, until: int | None = None) -> DataFrame:
+    """Rows of all batches, or of those up to ``until``, with their ``batch``; none if nothing is stored."""
+    fields = T.StructType.fromDDL(schema).fields if isinstance(schema, str) else schema.fields
+    schema = T.StructType([*fields, T.StructField(BATCH, T.LongType())])
     try:
-        return spark.read.parquet(path)
+        rows = spark.read.schema(schema).parquet(root)
     except AnalysisException as e:
         if e.getCondition() != "PATH_NOT_FOUND":
             raise
-        return None
+        return spark.createDataFrame([], schema)
+    return rows if until is None else rows.where(F.col(BATCH) <= until)
 
 
-def _version(spark: SparkSession, root: str) -> int:
-    """Number of the last complete version of an unpartitioned table, 0 if it has none."""
-    published = _read(spark, f"{root}/published")
-    return published.agg(F.max("version")).first()[0] if published is not None else 0
+def in_partitions_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFrame:
+    """Stored rows on the days (or other partitions) that ``rows`` touch; only these are read."""
+    # One value per touched partition: few and small.
+    values = [r[0] for r in rows.select(column).distinct().collect()]
+    wanted = F.col(column).isin(*[v for v in values if v is not None])
+    return stored.where(wanted | F.col(column).isNull() if None in values else wanted)
 
 
-def read_if_exists(spark: SparkSession, root: str) -> DataFrame | None:
-    """The stored rows; None if nothing was stored yet."""
-    version = _version(spark, root)
-    return _read(spark, f"{root}/versions/{version}" if version else root)
+def unseen(rows: DataFrame, stored: Sequence[DataFrame], key: str, partition_column: str) -> DataFrame:
+    """One row for each key that is in none of the ``stored`` tables. The key determines the partition."""
+    rows = rows.dropDuplicates([key])
+    for table in stored:
+        rows = rows.join(in_partitions_of(table, rows, partition_column).select(key), key, "left_anti")
+    return rows
 
 
-def _touched(updates: DataFrame, partition_column: str) -> list:
-    # One value per touched partition (days or symbols): bounded and small.
-    return [r[0] for r in updates.select(partition_column).distinct().collect()]
-
-
-def _existing_in(spark: SparkSession, root: str, partition_column: str | None, values: list) -> DataFrame | None:
-    if partition_column:
-        _finish_interrupted(spark, root, partition_column)
-    existing = read_if_exists(spark, root)
-    if existing is None or partition_column is None:
-        return existing
-    cond = F.col(partition_column).isin(*[v for v in values if v is not None])
-    if any(v is None for v in values):
-        cond = cond | F.col(partition_column).isNull()
-    return existing.where(cond)
-
-
-def _write(df: DataFrame, root: str, partition_column: str | None, mode: str) -> None:
-    writer = df.write.mode(mode)
-    if partition_column:
-        df = df.hint("rebalance", partition_column)
-        writer = df.write.mode(mode).option("partitionOverwriteMode", "dynamic").partitionBy(partition_column)
-    writer.parquet(root)
-
-
-def insert_new(
-    spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str], partition_column: str | None = None
-) -> None:
-    """Append the rows of ``updates`` whose key is not stored yet (one row
-    per new key). The key must determine the partition."""
-    updates = updates.dropDuplicates(list(keys))
-    values = _touched(updates, partition_column) if partition_column else []
-    existing = _existing_in(spark, root, partition_column, values)
-    if existing is not None:
-        updates = updates.join(existing.select(*keys), list(keys), "left_anti")
-    _write(updates, root, partition_column, "append")
-
-
-def _journal(spark: SparkSession, root: str):
-    """Folder of a table's journal, beside the table, as a Hadoop path, and its file system."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(root.rstrip("/") + "_journal")
-    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
-
-
-def _finish_interrupted(spark: SparkSession, root: str, partition_column: str | None) -> None:
-    """Put a complete journal entry in place that an interrupted update left behind."""
-    path, files = _journal(spark, root)
-    hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
-    for entry in files.globStatus(hadoop_path(path, "*/_SUCCESS")) or ():
-        folder = entry.getPath().getParent()
-        placed = hadoop_path(folder, "_PLACED")
-        if not files.exists(placed):
-            _write(spark.read.parquet(folder.toString()), root, partition_column, "overwrite")
-            files.create(placed).close()
-
-
-def _overwrite(spark: SparkSession, root: str, merged: DataFrame, partition_column: str | None) -> None:
-    if partition_column:
-        path, files = _journal(spark, root)
-        entry = f"{path.toString()}/{uuid.uuid4().hex}"
-        merged.write.parquet(entry)
-        _write(spark.read.parquet(entry), root, partition_column, "overwrite")
-        files.delete(spark._jvm.org.apache.hadoop.fs.Path(entry), True)
-        return
-    # The stored version stays as it is until the new one is complete; adding
-    # its number to the published ones then switches readers over in one step.
-    version = _version(spark, root) + 1
-    _write(merged, f"{root}/versions/{version}", None, "overwrite")
-    spark.range(1).select(F.lit(version).alias("version")).write.mode("append").parquet(f"{root}/published")
-
-
-def merge_latest(
-    spark: SparkSession,
-    root: str,
-    updates: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    partition_column: str | None = None,
-) -> None:
-    """Upsert: per key, keep the stored or incoming row with the largest
-    ``order`` values. The key must determine the partition."""
-    values = _touched(updates, partition_column) if partition_column else []
-    existing = _existing_in(spark, root, partition_column, values)
-    combined = updates if existing is None else existing.select(*updates.columns).unionByName(updates)
-    rest = [c for c in combined.columns if c not in keys and c not in order]
-    merged = combined.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_v"))
-    merged = merged.select(*keys, "_v.*").select(*updates.columns)
-    _overwrite(spark, root, merged, partition_column)
-
-
-def replace_keys(
-    spark: SparkSession, root: str, updates: DataFrame, keys: Sequence[str], partition_column: str | None = None
-) -> None:
-    """Overwrite the stored rows of every key present in ``updates``."""
-    values = _touched(updates, partition_column) if partition_column else []
-    existing = _existing_in(spark, root, partition_column, values)
-    merged = updates
-    if existing is not None:
-        kept = existing.select(*updates.columns).join(updates.select(*keys), list(keys), "left_anti")
-        merged = kept.unionByName(updates)
-    _overwrite(spark, root, merged, partition_column)
+def current(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows that the last batch to write their key has written. ``keys`` may
+    be wider than a row's own key if batches rewrite all rows of it, such as a symbol's day."""
+    last = rows.groupBy(*keys).agg(F.max(BATCH).alias(BATCH))
+    return rows.join(last, [*keys, BATCH], "left_semi").select(*[c for c in rows.columns if c != BATCH])

@@ -1,4 +1,4 @@
-"""Idempotent keyed updates used by the streaming jobs."""
+"""Tables that streaming batches add to: repeated, failed and late batches."""
 
 from __future__ import annotations
 
@@ -7,64 +7,80 @@ import tempfile
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from marketlake.streaming import store
+from marketlake.streaming import jobs, store
 
-SCHEMA = "k bigint, v string, t bigint, day date"
-D = dt.date(2025, 3, 3)
+SCHEMA = "k bigint, v string, day date"
+D, E = dt.date(2025, 3, 3), dt.date(2025, 3, 4)
 
 
-def test_insert_new_is_idempotent(spark):
-    root = tempfile.mkdtemp(prefix="store-") + "/t"
-    batch = spark.createDataFrame([(1, "a", 1, D), (1, "a", 1, D), (2, "b", 1, D)], SCHEMA)
-    store.insert_new(spark, root, batch, ["k"], "day")
-    store.insert_new(spark, root, batch, ["k"], "day")
-    store.insert_new(spark, root, spark.createDataFrame([(2, "late copy", 9, D)], SCHEMA), ["k"], "day")
-    assert sorted((r["k"], r["v"]) for r in spark.read.parquet(root).collect()) == [(1, "a"), (2, "b")]
+@pytest.fixture
+def root():
+    return tempfile.mkdtemp(prefix="store-") + "/t"
 
 
-def test_merge_latest_keeps_the_largest_order(spark):
-    root = tempfile.mkdtemp(prefix="store-") + "/t"
-    store.merge_latest(spark, root, spark.createDataFrame([(1, "new", 5, D)], SCHEMA), ["k"], ["t"], "day")
-    store.merge_latest(spark, root, spark.createDataFrame([(1, "old", 3, D), (2, "x", 1, D)], SCHEMA), ["k"], ["t"], "day")
-    store.merge_latest(spark, root, spark.createDataFrame([(1, "old", 3, D)], SCHEMA), ["k"], ["t"], "day")
-    assert sorted((r["k"], r["v"]) for r in spark.read.parquet(root).collect()) == [(1, "new"), (2, "x")]
+def rows(df):
+    return sorted((r["k"], r["v"]) for r in df.collect())
 
 
-def test_replace_keys_only_touches_its_keys(spark):
-    root = tempfile.mkdtemp(prefix="store-") + "/t"
-    store.replace_keys(spark, root, spark.createDataFrame([(1, "a", 1, D), (2, "b", 1, D)], SCHEMA), ["k"], "day")
-    store.replace_keys(spark, root, spark.createDataFrame([(2, "b2", 2, D)], SCHEMA), ["k"], "day")
-    assert sorted((r["k"], r["v"]) for r in spark.read.parquet(root).collect()) == [(1, "a"), (2, "b2")]
+def test_table_without_batches_is_empty(spark, root):
+    assert rows(store.current(store.read_batches(spark, root, SCHEMA), ["k"])) == []
+    store.write_batch(spark.createDataFrame([], SCHEMA), root, 0, "day")
+    assert rows(store.read_batches(spark, root, SCHEMA)) == []
 
 
-def test_failed_write_keeps_the_table_and_replay_completes_it(spark):
-    root = tempfile.mkdtemp(prefix="store-") + "/t"
-    store.merge_latest(spark, root, spark.createDataFrame([(1, "a", 1, D), (2, "b", 1, D)], SCHEMA), ["k"], ["t"])
-    batch = spark.createDataFrame([(2, "b2", 2, D), (3, "c", 1, D)], SCHEMA)
-    broken = batch.withColumn("v", F.when(F.col("k") == 3, F.raise_error(F.lit("lost"))).otherwise(F.col("v")))
+def test_repeated_batch_replaces_what_it_wrote(spark, root):
+    store.write_batch(spark.createDataFrame([(1, "a", D), (2, "half done", E)], SCHEMA), root, 0, "day")
+    for _ in range(2):
+        store.write_batch(spark.createDataFrame([(1, "a", D), (3, "c", D)], SCHEMA), root, 0, "day")
+    assert rows(store.read_batches(spark, root, SCHEMA)) == [(1, "a"), (3, "c")]
+
+
+def test_failed_batch_leaves_the_others_alone(spark, root):
+    store.write_batch(spark.createDataFrame([(1, "a", D)], SCHEMA), root, 0, "day")
+    batch = spark.createDataFrame([(1, "b", D), (2, "c", D)], SCHEMA)
+    broken = batch.withColumn("v", F.when(F.col("k") == 2, F.raise_error(F.lit("lost"))).otherwise(F.col("v")))
+    with pytest.raises(Exception, match="lost"):
+        store.write_batch(broken, root, 1, "day")
+    assert rows(store.current(store.read_batches(spark, root, SCHEMA), ["k"])) == [(1, "a")]
+    store.write_batch(batch, root, 1, "day")
+    assert rows(store.current(store.read_batches(spark, root, SCHEMA), ["k"])) == [(1, "b"), (2, "c")]
+
+
+def test_unseen_keys_come_once(spark, root):
+    store.write_batch(spark.createDataFrame([(1, "a", D), (2, "b", None)], SCHEMA), root, 0, "day")
+    again = spark.createDataFrame([(1, "a", D), (2, "b", None), (3, "c", E), (3, "c", E)], SCHEMA)
+    assert rows(store.unseen(again, [store.read_batches(spark, root, SCHEMA)], "k", "day")) == [(3, "c")]
+
+
+PRINTS = "trade_id bigint, symbol string, ts timestamp, price double, size bigint"
+
+
+def at(minute: int, day: int = 3) -> dt.datetime:
+    return dt.datetime(2025, 3, day, 15, minute, tzinfo=dt.timezone.utc)
+
+
+def test_bars_after_a_batch_that_died_between_its_tables(spark, root, monkeypatch):
+    def land(*prints):
+        spark.createDataFrame(prints, PRINTS).coalesce(1).write.mode("append").parquet(f"{root}/landing")
+
+    def run():
+        return jobs.minute_bars(spark, f"{root}/landing", f"{root}/lake", f"{root}/checkpoint", T.StructType.fromDDL(PRINTS))
+
+    land((1, "A", at(0), 10.0, 5), (2, "A", at(1), 11.0, 5))
+    run()
+    land((1, "A", at(0), 10.0, 5), (3, "A", at(0), 12.0, 7), (4, "A", at(0, 4), 9.0, 1))  # a copy, a late print, a new day
+    write = store.write_batch
+
+    def dies(df, folder, *args):
+        if folder.endswith("/bars"):
+            raise RuntimeError("executor lost")
+        write(df, folder, *args)
+
+    monkeypatch.setattr(store, "write_batch", dies)
     with pytest.raises(Exception, match="lost"):
-        store.merge_latest(spark, root, broken, ["k"], ["t"])
-    rows = lambda: sorted((r["k"], r["v"]) for r in store.read_if_exists(spark, root).collect())
-    assert rows() == [(1, "a"), (2, "b")]
-    store.merge_latest(spark, root, batch, ["k"], ["t"])
-    assert rows() == [(1, "a"), (2, "b2"), (3, "c")]
-
-
-def test_update_interrupted_while_replacing_a_day_is_finished_by_the_next(spark, monkeypatch):
-    root = tempfile.mkdtemp(prefix="store-") + "/t"
-    store.merge_latest(spark, root, spark.createDataFrame([(1, "a", 1, D), (2, "b", 1, D)], SCHEMA), ["k"], ["t"], "day")
-    write = store._write
-
-    def dies(df, *args):
-        write(df.where("k = 1"), *args)  # the day's other keys are gone at this moment
-        raise RuntimeError("executor lost")
-
-    monkeypatch.setattr(store, "_write", dies)
-    batch = spark.createDataFrame([(2, "b2", 2, D)], SCHEMA)
-    with pytest.raises(RuntimeError, match="lost"):
-        store.merge_latest(spark, root, batch, ["k"], ["t"], "day")
+        run()
     monkeypatch.undo()
-    for late in (batch, spark.createDataFrame([(3, "c", 1, D)], SCHEMA)):
-        store.merge_latest(spark, root, late, ["k"], ["t"], "day")
-    assert sorted((r["k"], r["v"]) for r in spark.read.parquet(root).collect()) == [(1, "a"), (2, "b2"), (3, "c")]
+    got = sorted((r["ts"].day, r["ts"].minute, r["high"], r["volume"], r["trades"]) for r in run().collect())
+    assert got == [(3, 0, 12.0, 12, 2), (3, 1, 11.0, 5, 1), (4, 0, 9.0, 1, 1)]
