@@ -418,3 +418,19 @@ def quoted_spread_stats(quotes: DataFrame, chunk_micros: int = MICROS_PER_HOUR)
         "symbol", "quote_date", "quotes", "mean_spread",
         F.when(F.col("_t") != 0, F.col("_w") / F.col("_t")).alias("tw_spread"),
     )
+
+
+def depth_imbalance(quotes: DataFrame) -> DataFrame:
+    """Top-of-book depth on both sides per symbol and UTC hour, and its imbalance.
+
+    Quotes need both prices and both sizes, a bid above 0 and no crossed
+    market; locked ones count. The imbalance is null without any depth."""
+    sound = (
+        (F.col("bid") > 0) & (F.col("ask") >= F.col("bid")) & ~F.isnan("bid") & ~F.isnan("ask")
+        & (F.col("bid_size") >= 0) & (F.col("ask_size") >= 0)
+    )
+    hour = floor_ts("ts", MICROS_PER_HOUR).alias("hour_start")
+    out = quotes.where(sound).select("quote_id", "symbol", hour, "bid_size", "ask_size").distinct().groupBy("symbol", "hour_start").agg(
+        F.count("*").alias("quotes"), F.sum("bid_size").alias("bid_depth"), F.sum("ask_size").alias("ask_depth")
+    )
+    return out.withColumn("imbalance", imbalance_expr("bid_depth", "ask_depth"))

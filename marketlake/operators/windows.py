@@ -186,3 +186,22 @@ def top_k_per_group(
     if rank_col:
         ranked = ranked.withColumn(rank_col, F.col("_r2").cast("int"))
     return ranked.drop("_salt", "_r1", "_r2")
+
+
+def exact_median(df: DataFrame, keys: Sequence[str], value: str, width: int) -> DataFrame:
+    """Median of an integer column for each key: the mean of the middle two for an even number.
+
+    Counts in steps of ``width`` show which steps hold the middle; only their
+    values are put in order, so no task sorts all values of a large key."""
+    step = F.floor(F.col(value) / width).alias("_step")
+    counts = df.groupBy(*keys, step).agg(F.count("*").alias("_n"))
+    upto = F.sum("_n").over(Window.partitionBy(*keys).orderBy("_step"))
+    total = F.sum("_n").over(Window.partitionBy(*keys))
+    low, high = F.floor((total + 1) / 2).alias("_low"), (F.floor(total / 2) + 1).alias("_high")
+    middle = counts.select(*keys, "_step", (upto - F.col("_n")).alias("_before"), upto.alias("_upto"), low, high)
+    middle = middle.where((F.col("_upto") >= F.col("_low")) & (F.col("_before") < F.col("_high"))).drop("_upto")
+    values = df.select(*keys, value, step).join(middle, [*keys, "_step"]).groupBy(*keys, "_step", "_before", "_low", "_high", value).agg(F.count("*").alias("_n"))
+    until = F.col("_before") + F.sum("_n").over(Window.partitionBy(*keys, "_step").orderBy(value))
+    values = values.withColumn("_until", until)
+    hits = sum(F.when((F.col("_until") >= F.col(r)) & (F.col("_until") - F.col("_n") < F.col(r)), 1).otherwise(0) for r in ("_low", "_high"))
+    return values.groupBy(*keys).agg((F.sum(F.col(value) * hits) / 2).alias("median"))

@@ -49,7 +49,7 @@ RAW_SCHEMA = T.StructType([
 
 # ------------------------------------------------------------------ requests
 
-def _validated(spark: SparkSession, tables_dir: str) -> DataFrame:
+def validated_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return validate(read_table(spark, tables_dir, FETCH_REQUESTS), landed_symbols(spark, tables_dir))
 
 
@@ -58,13 +58,13 @@ def landed_symbols(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def validate_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return _validated(spark, tables_dir).select("request_id", "symbol", "as_of", "reject_reason")
+    return validated_requests(spark, tables_dir).select("request_id", "symbol", "as_of", "reject_reason")
 
 
 def request_fulfillment_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per valid requested (symbol, day): request count, first and last
     request time, and the distinct bar minutes the vendor holds that day."""
-    valid = _validated(spark, tables_dir).where(F.col("reject_reason").isNull())
+    valid = validated_requests(spark, tables_dir).where(F.col("reject_reason").isNull())
     per = valid.groupBy("symbol", "as_of").agg(
         F.count_distinct("request_id").cast("long").alias("requests"),
         F.min("requested_at").alias("first_requested_at"),
@@ -223,13 +223,29 @@ def load_feature_warehouse(spark: SparkSession, tables_dir: str, lake_root: str
     complete version of each bar, and the indicator windows are partitioned
     by (symbol, date_col), which is exactly the per-day job run for all days.
     """
+    table = _load_features_twice(spark, tables_dir, lake_root)
+    return warehouse.query(spark, f"SELECT {', '.join(FEATURE_COLUMNS)} FROM {table}")
+
+
+def _load_features_twice(spark: SparkSession, tables_dir: str, lake_root: str | None) -> str:
     lake_root = lake_root or new_run_dir(spark, "warehouse")
     table = unique_name("features")
     features = daily_features(latest_bar_revision(read_table(spark, tables_dir, VENDOR_BARS)).select(*BAR_COLUMNS))
     warehouse.ensure_table(spark, table, feature_schema(spark), f"{lake_root}/features")
     warehouse.load_days(spark, table, features)
     warehouse.load_days(spark, table, features)
-    return warehouse.query(spark, f"SELECT {', '.join(FEATURE_COLUMNS)} FROM {table}")
+    return table
+
+
+def warehouse_partition_stats(spark: SparkSession, tables_dir: str, lake_root: str | None = None) -> DataFrame:
+    """What each day of the stored feature table holds after a reload: rows,
+    symbols, first and last bar. A reload that doubles or loses rows shows here."""
+    table = _load_features_twice(spark, tables_dir, lake_root)
+    return warehouse.query(
+        spark,
+        "SELECT date_col, count(*) AS rows, count(DISTINCT symbol) AS symbols, min(ts) AS first_ts, max(ts) AS last_ts "
+        f"FROM {table} GROUP BY date_col",
+    )
 
 
 def upsert_bars(root: str, increment: DataFrame, number: int) -> None:
@@ -345,7 +361,7 @@ def sql_over_warehouse(
 
 # ------------------------------------------------------------------ SQL forms
 
-_COMPLETE = (
+COMPLETE_BAR_SQL = (
     "symbol IS NOT NULL AND ts IS NOT NULL AND fetch_id IS NOT NULL AND fetched_at IS NOT NULL "
     "AND date_col IS NOT NULL AND volume IS NOT NULL "
     "AND open IS NOT NULL AND NOT isnan(open) AND high IS NOT NULL AND NOT isnan(high) "
@@ -392,7 +408,7 @@ READ_WITH_SCHEMA_SQL = "SELECT * FROM vendor_bars"
 CLEAN_RAW_DAY_SQL = f"""
 SELECT symbol, ts, open, high, low, close, volume, dividends, stock_splits, DATE '2025-03-12' AS date_col
 FROM vendor_bars
-WHERE CAST(timezone('UTC', ts) AS DATE) = DATE '2025-03-12' AND {_COMPLETE}
+WHERE CAST(timezone('UTC', ts) AS DATE) = DATE '2025-03-12' AND {COMPLETE_BAR_SQL}
 QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY fetched_at DESC, fetch_id DESC) = 1
 """
 
@@ -427,10 +443,15 @@ LOAD_FEATURE_WAREHOUSE_SQL = f"""
 WITH c AS (
   SELECT symbol, ts, open, high, low, close, volume, dividends, stock_splits,
          CAST(timezone('UTC', ts) AS DATE) AS date_col
-  FROM vendor_bars WHERE {_COMPLETE}
+  FROM vendor_bars WHERE {COMPLETE_BAR_SQL}
   QUALIFY row_number() OVER (PARTITION BY symbol, ts ORDER BY fetched_at DESC, fetch_id DESC) = 1
 ), {_FEATURES_BODY}"""
 
+WAREHOUSE_PARTITION_STATS_SQL = f"""
+SELECT date_col, count(*) AS rows, count(DISTINCT symbol) AS symbols, min(ts) AS first_ts, max(ts) AS last_ts
+FROM ({LOAD_FEATURE_WAREHOUSE_SQL}) GROUP BY date_col
+"""
+
 DAILY_BATCH_RUN_SQL = f"""
 WITH v AS ({VALIDATE_REQUESTS_SQL}),
 w AS (SELECT DISTINCT symbol, as_of FROM v WHERE reject_reason IS NULL AND as_of = DATE '2025-03-12'),

@@ -5,13 +5,15 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from marketlake.functions.timeutil import seconds_between, utc_date
+from marketlake.functions.quality import is_complete
+from marketlake.functions.timeutil import MICROS_PER_HOUR, MICROS_PER_MINUTE, MICROS_PER_SECOND, floor_ts, seconds_between, utc_date
 from marketlake.operators.cleaning import latest_bar_revision
+from marketlake.operators.windows import exact_median
 from marketlake.plans.bar_series import LATEST_BARS_CTE
-from marketlake.plans.lake_jobs import ingest
+from marketlake.plans.lake_jobs import COMPLETE_BAR_SQL, VALIDATE_REQUESTS_SQL, ingest, validated_requests
 from marketlake.session import new_run_dir
 from marketlake.sources.tables import FETCH_LOG, FETCH_REQUESTS, TRADE_TICKS, VENDOR_BARS, read_table
 from marketlake.sources.vendor import BAR_COLUMNS, LookbackProvider
@@ -68,6 +70,79 @@ def fetch_request_trace(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def fetch_landing_reconcile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What the vendor sent against what landed, for every fetch in the log or the landing.
+
+    verdict is `unlogged`, `lost` (nothing landed), `uncounted` (the log gives
+    no number), `short`, `surplus` or `match`."""
+    logged = read_table(spark, tables_dir, FETCH_LOG).where("fetch_id is not null").groupBy("fetch_id").agg(
+        F.max("rows_received").alias("received"), F.count_distinct("request_id").alias("requests"), F.lit(True).alias("logged")
+    )
+    landed = (
+        read_table(spark, tables_dir, VENDOR_BARS).where("fetch_id is not null").select("fetch_id", "symbol", "ts").distinct()
+        .groupBy("fetch_id").agg(F.count("*").alias("landed"))
+    )
+    both = logged.join(landed, "fetch_id", "full_outer").fillna(0, ["landed", "requests"])
+    verdict = (
+        F.when(F.col("logged").isNull(), "unlogged").when(F.col("landed") == 0, "lost").when(F.col("received").isNull(), "uncounted")
+        .when(F.col("landed") < F.col("received"), "short").when(F.col("landed") > F.col("received"), "surplus").otherwise("match")
+    )
+    return both.select("fetch_id", "received", "landed", "requests", verdict.alias("verdict"))
+
+
+def hourly_run_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Figures to monitor each hourly run by: requests and how many were rejected,
+    vendor tries and how many failed, bars landed, incomplete ones, and the
+    seconds from a bar's end to its landing (median and longest)."""
+
+    def hour(column: str) -> Column:
+        return floor_ts(column, MICROS_PER_HOUR).alias("hour_start")
+
+    checked = validated_requests(spark, tables_dir)
+    requests = checked.groupBy(hour("requested_at")).agg(F.count("*").alias("requests"), F.count("reject_reason").alias("rejected"))
+    # requests that wait for the same call have a line each
+    calls = read_table(spark, tables_dir, FETCH_LOG).groupBy("symbol", "started_at").agg(F.count("fetch_id").alias("answers"))
+    tries = calls.groupBy(hour("started_at")).agg(F.count("*").alias("tries"), F.count_if(F.col("answers") == 0).alias("failed_tries"))
+    bars = read_table(spark, tables_dir, VENDOR_BARS)
+    delay = (F.unix_micros("fetched_at") - F.unix_micros("ts") - MICROS_PER_MINUTE).alias("delay")
+    bars = bars.select("fetch_id", "symbol", "ts", hour("fetched_at"), delay, is_complete(bars).alias("complete")).distinct()
+    landed = bars.groupBy("hour_start").agg(
+        F.count("*").alias("landed"), F.count_if(~F.col("complete")).alias("incomplete"), (F.max("delay") / MICROS_PER_SECOND).alias("max_delay")
+    )
+    medians = exact_median(bars, ["hour_start"], "delay", MICROS_PER_SECOND)
+    counts = ["requests", "rejected", "tries", "failed_tries", "landed", "incomplete"]
+    hours = requests.join(tries, "hour_start", "full_outer").join(landed, "hour_start", "full_outer").join(medians, "hour_start", "left")
+    return hours.fillna(0, counts).select("hour_start", *counts, (F.col("median") / MICROS_PER_SECOND).alias("median_delay"), "max_delay")
+
+
+FETCH_LANDING_RECONCILE_SQL = """
+WITH l AS (SELECT fetch_id, max(rows_received) AS received, count(DISTINCT request_id) AS requests FROM fetch_log WHERE fetch_id IS NOT NULL GROUP BY 1),
+b AS (SELECT fetch_id, count(*) AS landed FROM (SELECT DISTINCT fetch_id, symbol, ts FROM vendor_bars) GROUP BY 1)
+SELECT fetch_id, received, coalesce(landed, 0) AS landed, coalesce(requests, 0) AS requests,
+       CASE WHEN requests IS NULL THEN 'unlogged' WHEN landed IS NULL THEN 'lost' WHEN received IS NULL THEN 'uncounted'
+            WHEN landed < received THEN 'short' WHEN landed > received THEN 'surplus' ELSE 'match' END AS verdict
+FROM l FULL JOIN b USING (fetch_id)
+"""
+
+HOURLY_RUN_METRICS_SQL = f"""
+WITH r AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, requested_at) AS hour_start, count(*) AS requests, count(reject_reason) AS rejected
+  FROM ({VALIDATE_REQUESTS_SQL}) JOIN (SELECT DISTINCT request_id, requested_at FROM fetch_requests) USING (request_id) GROUP BY 1
+),
+t AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, started_at) AS hour_start, count(*) AS tries, count(*) FILTER (WHERE answers = 0) AS failed_tries
+  FROM (SELECT symbol, started_at, count(fetch_id) AS answers FROM fetch_log GROUP BY 1, 2) GROUP BY 1
+),
+b AS (
+  SELECT time_bucket(INTERVAL 1 HOUR, fetched_at) AS hour_start, count(*) AS landed, count(*) FILTER (WHERE NOT ({COMPLETE_BAR_SQL})) AS incomplete,
+         median((epoch_us(fetched_at) - epoch_us(ts)) / 1e6 - 60) AS median_delay, max((epoch_us(fetched_at) - epoch_us(ts)) / 1e6 - 60) AS max_delay
+  FROM (SELECT DISTINCT ON (fetch_id, symbol, ts) * FROM vendor_bars) GROUP BY 1
+)
+SELECT hour_start, coalesce(requests, 0) AS requests, coalesce(rejected, 0) AS rejected, coalesce(tries, 0) AS tries,
+       coalesce(failed_tries, 0) AS failed_tries, coalesce(landed, 0) AS landed, coalesce(incomplete, 0) AS incomplete, median_delay, max_delay
+FROM r FULL JOIN t USING (hour_start) FULL JOIN b USING (hour_start)
+"""
+
 FIRST_LAKE_INGEST_SQL = f"""
 WITH {LATEST_BARS_CTE},
 wanted AS (

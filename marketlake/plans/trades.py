@@ -372,3 +372,18 @@ SELECT coalesce(v.symbol, t.symbol) AS symbol, coalesce(v.ts, t.ts) AS ts,
        vendor_volume, trade_volume, vendor_volume - trade_volume AS volume_diff
 FROM v FULL OUTER JOIN t ON v.symbol = t.symbol AND v.ts = t.ts
 """
+
+
+def quote_imbalance_hourly(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Whether bids or asks were deeper, per symbol and hour."""
+    return ms.depth_imbalance(read_table(spark, tables_dir, QUOTE_TICKS))
+
+
+QUOTE_IMBALANCE_HOURLY_SQL = """
+SELECT symbol, time_bucket(INTERVAL 1 HOUR, ts) AS hour_start, count(*) AS quotes,
+       CAST(sum(bid_size) AS BIGINT) AS bid_depth, CAST(sum(ask_size) AS BIGINT) AS ask_depth,
+       (sum(bid_size) - sum(ask_size)) / nullif(CAST(sum(bid_size) + sum(ask_size) AS DOUBLE), 0) AS imbalance
+FROM (SELECT DISTINCT ON (quote_id) * FROM quote_ticks)
+WHERE bid > 0 AND ask >= bid AND NOT isnan(bid) AND NOT isnan(ask) AND bid_size >= 0 AND ask_size >= 0
+GROUP BY 1, 2
+"""

@@ -37,6 +37,7 @@ ODD = {"clean_bars", "latest_bar_revision", "bar_quality_report", "revision_audi
        "quarantine_bad_bars", "lee_ready_direction", "tick_test_direction", "prevailing_quote_join",
        "quoted_spread_stats", "trade_quality_report", "quote_quality_report", "bar_gap_report",
        "validate_requests", "ingest_requested_bars", "top_movers_daily", "split_adjusted_bars",
+       "quote_imbalance_hourly", "fetch_landing_reconcile", "hourly_run_metrics", "warehouse_partition_stats",
        "first_lake_ingest", "fetch_request_trace", "order_flow_toxicity", "indicator_predictive_power", "warehouse_change_export"}
 
 
