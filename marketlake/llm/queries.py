@@ -72,7 +72,7 @@ def text_likelihoods(spark: SparkSession, tables_dir: str) -> DataFrame:
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as f:
         subwords = f.read()
     out = scoring.score_texts(docs, subwords, learn=~held_out)
-    return out.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+    return out.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score", "subword_score")
 
 
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:

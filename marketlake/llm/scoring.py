@@ -30,6 +30,8 @@ from marketlake.session import work_root
 #: Stands for the space before a word in the subword vocabulary.
 MARK = "▁"
 _LOG10 = math.log(10)
+#: Log probabilities of a word: by word frequencies, by the whole model, by pieces alone.
+_SCORES = ["base", "score", "pieces"]
 
 
 def _fold(text: str) -> str:
@@ -126,11 +128,11 @@ def _score_words(lattice, total: int, distinct: int, new: float):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             seen = batch.column("seen").to_numpy()
-            names = [_fold(w) for w in batch.column("word").to_pylist()]
-            pieces = np.logaddexp(math.log(new) + lattice.value.score(names), _log((1 - new) * seen / max(total, 1)))
+            pieces = lattice.value.score([_fold(w) for w in batch.column("word").to_pylist()])
+            score = np.logaddexp(math.log(new) + pieces, _log((1 - new) * seen / max(total, 1)))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("hash"), batch.column("seen"), pa.array(_base(seen, total, distinct)), pa.array(pieces / _LOG10)],
-                ["hash", "seen", "base", "score"],
+                [batch.column("hash"), batch.column("seen"), *map(pa.array, (_base(seen, total, distinct), score / _LOG10, pieces / _LOG10))],
+                ["hash", "seen", *_SCORES],
             )
 
     return run
@@ -148,7 +150,7 @@ def _score_texts(frequent):
     """Sums over the frequent words of each text, and the other words one by one."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hashes, seen, base, score = frequent.value
+        hashes, seen, *scores = frequent.value
         bits = max(len(hashes) * 8, 2).bit_length()
         table = np.zeros(1 << bits, bool)
         table[hashes & np.uint64(len(table) - 1)] = True
@@ -163,24 +165,35 @@ def _score_texts(frequent):
                 rare = np.ones(len(text), bool)
                 rare[maybe[hit]] = False
                 rare = np.flatnonzero(rare)
-                sums = [np.bincount(where, weights=x[at], minlength=n) for x in (seen > 0, base, score)]
+                # without any frequent word, bincount gives integers
+                sums = [np.bincount(where, weights=x[at], minlength=n).astype(np.float64) for x in (seen > 0, *scores)]
                 ids = part.column("id")
-                nulls = [pa.nulls(n, pa.int64()), *(pa.nulls(len(rare), t) for t in (pa.int64(), pa.int64(), pa.float64(), pa.float64()))]
+                counts, later = [w.counts.astype(np.int64), sums[0].astype(np.int64)], len(rare)
                 yield pa.RecordBatch.from_arrays(
                     [
                         pa.concat_arrays([ids, ids.take(pa.array(text[rare]))]),
-                        pa.concat_arrays([nulls[0], pa.array(signed(w.hash[rare]))]),
-                        pa.concat_arrays([pa.array(w.counts.astype(np.int64)), nulls[1]]),
-                        pa.concat_arrays([pa.array(sums[0].astype(np.int64)), nulls[2]]),
-                        pa.concat_arrays([pa.array(sums[1]), nulls[3]]),
-                        pa.concat_arrays([pa.array(sums[2]), nulls[4]]),
+                        pa.concat_arrays([pa.nulls(n, pa.int64()), pa.array(signed(w.hash[rare]))]),
+                        *(pa.concat_arrays([pa.array(x), pa.nulls(later, pa.array(x).type)]) for x in (*counts, *sums[1:])),
                     ],
-                    ["id", "hash", "n_words", "n_known", "base", "score"],
+                    ["id", "hash", "n_words", "n_known", *_SCORES],
                 )
 
     return run
 
 
+def _frequent(scored: DataFrame, most: int) -> DataFrame:
+    """The words seen most, as many whole levels of frequency as have at most `most` words."""
+    level = F.floor(16 * F.log2(F.col("seen") + 1))
+    sizes = scored.groupBy(level.alias("level")).count().orderBy(F.desc("level")).collect()  # at most 16 for each power of two
+    total, least = 0, math.inf
+    for row in sizes:
+        total += row["count"]
+        if total > most:
+            break
+        least = row["level"]
+    return scored.where(level >= least) if sizes and least < math.inf else scored.limit(0)
+
+
 def score_texts(
     docs: DataFrame, subwords: bytes, learn: Column, id_column: str = "doc_id", text_column: str = "text", most_frequent: int = 250_000,
 ) -> DataFrame:
@@ -190,11 +203,13 @@ def score_texts(
     taken as it is. Words are runs of anything but ASCII white space with A-Z
     lower-cased; each text ends with one more token. Returns one row per id:
     n_tokens, n_known (tokens seen in training), train_tokens, base_score
-    (log10 probability by add-one word frequencies) and score (by the
-    lattice). A null text counts as empty. Rows with equal ids are added up.
+    (log10 probability by add-one word frequencies), score (by the lattice, in
+    which a seen word may pass as a whole) and subword_score (by the lattice of
+    the vocabulary's pieces alone). A null text counts as empty. Rows with equal
+    ids are added up.
 
-    The `most_frequent` words' scores are sent to every task; the other words
-    are joined with theirs."""
+    Scores of the most frequent words, up to `most_frequent` of them, are sent
+    to every task; the other words are joined with theirs."""
     spark = docs.sparkSession
     work_root(spark)
     kind = docs.schema[id_column].dataType.simpleString()
@@ -218,26 +233,27 @@ def score_texts(
     lattice = Lattice({cut.id_to_piece(i): math.log((counts.get(i, 0) + 1) / all_pieces) for i in ids}, -math.log(all_pieces))
 
     scored = known.mapInArrow(
-        _score_words(spark.sparkContext.broadcast(lattice), total, distinct, new), "hash long, seen long, base double, score double"
+        _score_words(spark.sparkContext.broadcast(lattice), total, distinct, new), "hash long, seen long, base double, score double, pieces double"
     ).checkpoint()
-    top = scored.orderBy(F.desc("seen"), "hash").limit(most_frequent).toArrow().sort_by("hash")
-    frequent = [top.column(c).to_numpy() for c in ("hash", "seen", "base", "score")]
+    top = _frequent(scored, most_frequent).toArrow()
+    frequent = [top.column(c).to_numpy() for c in ("hash", "seen", *_SCORES)]
     order = np.argsort(frequent[0].view(np.uint64))
     frequent = [frequent[0].view(np.uint64)[order], *(x[order] for x in frequent[1:])]
 
     parts = base.select("id", "text").mapInArrow(
-        _score_texts(spark.sparkContext.broadcast(frequent)), f"id {kind}, hash long, n_words long, n_known long, base double, score double"
+        _score_texts(spark.sparkContext.broadcast(frequent)), f"id {kind}, hash long, n_words long, n_known long, base double, score double, pieces double"
     )
     rare = parts.where("hash is not null").select("id", "hash").join(scored, "hash").select(
-        "id", F.lit(1).cast("long").alias("n_words"), (F.col("seen") > 0).cast("long").alias("n_known"), "base", "score"
+        "id", F.lit(1).cast("long").alias("n_words"), (F.col("seen") > 0).cast("long").alias("n_known"), *_SCORES
     )
     end = float(np.log10((1 - new) * ends / total)) if ends else 0.0
     return (
         parts.where("hash is null").drop("hash").union(rare.withColumn("n_words", F.lit(0).cast("long")))
-        .groupBy("id").agg(F.sum("n_words").alias("n"), F.sum("n_known").alias("k"), F.sum("base").alias("b"), F.sum("score").alias("s"))
+        .groupBy("id").agg(F.sum("n_words").alias("n"), F.sum("n_known").alias("k"), *(F.sum(c).alias(c) for c in _SCORES))
         .select(
             F.col("id").alias(id_column), (F.col("n") + 1).alias("n_tokens"), (F.col("k") + int(ends > 0)).alias("n_known"),
             F.lit(total).cast("long").alias("train_tokens"),
-            (F.col("b") + float(_base(ends, total, distinct))).alias("base_score"), (F.col("s") + end).alias("score"),
+            (F.col("base") + float(_base(ends, total, distinct))).alias("base_score"),
+            (F.col("score") + end).alias("score"), (F.col("pieces") + end).alias("subword_score"),
         )
     )
