@@ -103,7 +103,8 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for r in range(batch.num_rows):
             row = {c: batch.column(c)[r] for c in batch.schema.names}
             row = {c: v.as_py() if c == "block" else v.values for c, v in row.items()}
-            yield row | {"place": np.cumsum(row["gap"].to_numpy()) - 1, "item": row["item"].to_numpy()}
+            # 64 bits, for a pair of items is numbered by their product
+            yield row | {"place": np.cumsum(row["gap"].to_numpy()) - 1, "item": row["item"].to_numpy().astype(np.int64)}
 
 
 def _frequent_words(block: pa.Table) -> pa.Table:

@@ -50,6 +50,13 @@ def test_matches_a_plain_count(spark, rows, longest, top, block_bytes):
     assert sorted(map(tuple, got.collect())) == by_hand(rows, longest, 10, top)
 
 
+def test_more_words_in_a_block_than_32_bits_can_pair(spark):
+    words = [f"w{i}" for i in range(50_000)]
+    docs = spark.createDataFrame([(" ".join(words), "en")], "text string, lang string")
+    got = collocations(docs, longest=2, least=1, top=len(words)).select("phrase", "a", "l", "r", "n", "score").collect()
+    assert sorted(map(tuple, got)) == sorted((f"{v} {w}", 1, 1, 1, 50_000, 1_000_000) for v, w in zip(words, words[1:]))
+
+
 def test_nothing_to_find(spark):
     for rows in [], [(None, None)], [("all words differ here", "en")]:
         assert collocations(spark.createDataFrame(rows, "text string, lang string")).count() == 0
