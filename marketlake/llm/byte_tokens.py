@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, IntegerType, StructField, StructType
 
+from marketlake.llm.words import deal_rows
+
 #: Words, numbers, other signs and white space; a blank belongs to what follows it.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 #: Characters given to the library at once, unless a single word is longer.
@@ -109,7 +111,7 @@ def encode(docs: DataFrame, ranks: bytes, text_column: str = "text", ids_column:
         offsets = np.concatenate([[0], np.cumsum([len(f) for f in found])]).astype(np.int32)
         return pa.ListArray.from_arrays(pa.array(offsets), pa.array(np.concatenate([*found, np.zeros(0, np.int32)])))
 
-    return _with_column(docs, StructField(ids_column, ArrayType(IntegerType())), text_column, ids)
+    return _with_column(deal_rows(docs), StructField(ids_column, ArrayType(IntegerType())), text_column, ids)
 
 
 def decode(encoded: DataFrame, ranks: bytes, ids_column: str = "ids", bytes_column: str = "decoded") -> DataFrame:

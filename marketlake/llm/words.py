@@ -15,7 +15,8 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 BLOCK_BYTES = 1 << 20
 _U = np.uint64
@@ -170,6 +171,14 @@ def limit_batches(spark: SparkSession, rows: int = 2_000) -> None:
         spark.conf.set(name, str(rows))
 
 
+def deal_rows(df: DataFrame) -> DataFrame:
+    """The same rows, dealt evenly to tasks.
+
+    One task reads a whole row group of a Parquet file, which can hold a million
+    texts: without this, a few tasks would do all the work on them."""
+    return df.repartition(F.monotonically_increasing_id())
+
+
 def blocks(batch: pa.RecordBatch, column: str, most: int = BLOCK_BYTES) -> Iterator[pa.RecordBatch]:
     """Cut a batch into slices of about `most` bytes of text; a longer text stands alone."""
     if not batch.num_rows:

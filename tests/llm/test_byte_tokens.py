@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from marketlake.llm.byte_tokens import ByteBpe, decode, encode
 
@@ -57,3 +58,14 @@ def test_bytes_that_are_no_text(spark, ranks):
     ids = spark.createDataFrame([([ByteBpe(ranks).encode("漢").tolist()[0]],), ([],), (None,)], "ids array<int>")
     first, *rest = [bytes(r.decoded) for r in decode(ids, ranks).collect()]
     assert first and "漢".encode().startswith(first) and rest == [b"", b""]
+
+
+def test_texts_of_one_row_group_are_dealt_to_all_tasks(spark, ranks, tmp_path):
+    path, setting = str(tmp_path / "docs"), "spark.sql.adaptive.coalescePartitions.enabled"
+    spark.range(800).select("id", F.format_string("text %d", "id").alias("text")).coalesce(1).write.parquet(path)
+    spark.conf.set(setting, "false")
+    try:
+        rows = encode(spark.read.parquet(path), ranks).groupBy(F.spark_partition_id()).count().collect()
+    finally:
+        spark.conf.unset(setting)
+    assert len(rows) == 8 and max(r["count"] for r in rows) < 200
