@@ -24,7 +24,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from marketlake.llm.words import blocks, flat, mix, runs
+from marketlake.llm.words import blocks, deal_rows, flat, mix, runs
 from marketlake.operators.windows import top_k_per_group
 from marketlake.session import new_run_dir
 
@@ -107,10 +107,10 @@ def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
             yield row | {"place": np.cumsum(row["gap"].to_numpy()) - 1, "item": row["item"].to_numpy().astype(np.int64)}
 
 
-def _frequent_words(block: pa.Table) -> pa.Table:
+def _frequent_words(block: pa.Table, kept: pa.Table) -> pa.Table:
     [row] = _rows(block.to_batches())
     ids = np.full(row["item"].max() + 1, -1)
-    ids[row["kept"].field("item").to_numpy()] = row["kept"].field("id").to_numpy()
+    ids[kept.column("item").to_numpy()] = kept.column("id").to_numpy()
     return _frequent_only(row["block"], row["place"], ids[row["item"]])
 
 
@@ -166,24 +166,36 @@ def _add_up(least: int):
 
 
 def _frequent_pairs(buckets: int):
-    def run(block: pa.Table) -> pa.Table:
+    def run(block: pa.Table, answers: pa.Table) -> pa.Table:
         [row] = _rows(block.to_batches())
         place, pair, a, _, _, bucket = _pairs(row, buckets)
         order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=buckets)
         start, ids = np.cumsum(sizes) - sizes, np.full(len(a), -1)
-        for answer in row["kept"]:
-            at = start[answer["bucket"].as_py()] + answer["position"].values.to_numpy()
-            ids[order[at]] = answer["id"].values.to_numpy()
+        for answer in answers.to_batches():
+            position, found = answer.column("position"), answer.column("id")
+            at = np.repeat(start[answer.column("bucket").to_numpy()], pc.list_value_length(position).to_numpy()) + position.flatten().to_numpy()
+            ids[order[at]] = found.flatten().to_numpy()
         return _frequent_only(row["block"], place, ids[pair])
 
     return run
 
 
+#: A row can hold a block of several megabytes. Parquet's writer looks at its
+#: buffers every hundred rows unless told otherwise, and readers take a row group at once.
+_SMALL_GROUPS = {"parquet.block.size": 16 << 20, "parquet.block.size.row.check.min": 1, "parquet.page.size.row.check.min": 1}
+
+
 def _stored(df: DataFrame, path: str) -> DataFrame:
-    df.write.parquet(path)
+    df.write.options(**_SMALL_GROUPS).parquet(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _each_block(relation: DataFrame, kept: DataFrame, convert) -> DataFrame:
+    """Blocks of the next relation, each from a block and the rows that say what is frequent in it."""
+    kept = kept.withColumn("of", F.col("block")).drop("block")
+    return relation.groupBy("block").cogroup(kept.groupBy("of")).applyInArrow(convert, _RELATION)
+
+
 def _described(pairs: DataFrame, shorter: DataFrame) -> DataFrame:
     """Text of each phrase, and how often its first and last 1, 2, ... words occur."""
     a = shorter.select(F.col("id").alias("a"), "lang", F.col("phrase").alias("text_a"), F.concat("firsts", F.array("n")).alias("firsts"))
@@ -225,13 +237,13 @@ def collocations(
     have no words; a text that comes again counts again."""
     spark, folder = docs.sparkSession, new_run_dir(docs.sparkSession, "collocations")
     texts = docs.select(F.col(text_column).cast("string").alias("text"), F.coalesce(F.col(lang_column).cast("string"), F.lit("und")).alias("lang"))
-    words = _stored(texts.mapInArrow(_word_occurrences(block_bytes), _WORDS), f"{folder}/words")
+    words = _stored(deal_rows(texts).mapInArrow(_word_occurrences(block_bytes), _WORDS), f"{folder}/words")
     groups = words.select("block", F.posexplode("groups").alias("item", "g")).select("block", "item", "g.*")
     totals = {r["lang"]: r["total"] for r in groups.groupBy("lang").agg(F.sum("n").alias("total")).collect()}
     counts = groups.groupBy("lang", "word").agg(F.sum("n").alias("n")).where(F.col("n") >= least)
     frequent = _stored(counts.withColumn("id", F.monotonically_increasing_id()), f"{folder}/frequent_words")
-    kept = groups.join(frequent.select("lang", "word", "id"), ["lang", "word"]).groupBy("block").agg(F.collect_list(F.struct("item", "id")).alias("kept"))
-    relation = _stored(words.drop("groups").join(kept, "block").groupBy("block").applyInArrow(_frequent_words, _RELATION), f"{folder}/occurrences_1")
+    kept = groups.join(frequent.select("lang", "word", "id"), ["lang", "word"]).select("block", "item", "id")
+    relation = _stored(_each_block(words.drop("groups"), kept, _frequent_words), f"{folder}/occurrences_1")
     none = F.array().cast("array<bigint>")
     shorter = frequent.select("id", "lang", F.col("word").alias("phrase"), "n", none.alias("firsts"), none.alias("lasts"))
     buckets = sum(totals.values()) // pairs_per_bucket + 1
@@ -247,8 +259,8 @@ def collocations(
         candidates.append(phrases)
         shorter = phrases
         if size < longest:
-            kept = answers.where(F.size("id") > 0).groupBy("block").agg(F.collect_list(F.struct("bucket", "position", "id")).alias("kept"))
-            relation = _stored(relation.join(kept, "block").groupBy("block").applyInArrow(_frequent_pairs(buckets), _RELATION), f"{folder}/occurrences_{size}")
+            kept = answers.where(F.size("id") > 0).select("block", "bucket", "position", "id")
+            relation = _stored(_each_block(relation, kept, _frequent_pairs(buckets)), f"{folder}/occurrences_{size}")
     found = candidates[0]
     for more in candidates[1:]:
         found = found.union(more)

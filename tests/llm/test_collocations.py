@@ -6,9 +6,11 @@ import random
 import re
 from collections import Counter
 
+import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
-from marketlake.llm.collocations import collocations
+from marketlake.llm.collocations import _stored, collocations
 
 
 def by_hand(rows, longest, least, top):
@@ -57,6 +59,14 @@ def test_more_words_in_a_block_than_32_bits_can_pair(spark):
     assert sorted(map(tuple, got)) == sorted((f"{v} {w}", 1, 1, 1, 50_000, 1_000_000) for v, w in zip(words, words[1:]))
 
 
+def test_stored_blocks_stand_in_small_row_groups(spark, tmp_path):
+    blocks = spark.range(20, numPartitions=1).select("id", F.sequence("id", F.col("id") + 500_000).alias("item"))  # 4 MB each
+    assert _stored(blocks, str(tmp_path / "blocks")).count() == 20
+    [file] = (tmp_path / "blocks").glob("*.parquet")
+    footer = pq.ParquetFile(file).metadata
+    assert max(footer.row_group(i).num_rows for i in range(footer.num_row_groups)) <= 8
+
+
 def test_nothing_to_find(spark):
     for rows in [], [(None, None)], [("all words differ here", "en")]:
         assert collocations(spark.createDataFrame(rows, "text string, lang string")).count() == 0
