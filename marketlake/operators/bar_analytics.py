@@ -21,6 +21,7 @@ from marketlake.functions.timeutil import (
 )
 from marketlake.operators.bars import daily_rollup
 from marketlake.operators.windows import top_k_per_group
+from marketlake.session import work_root
 
 
 def realized_volatility_daily(bars: DataFrame) -> DataFrame:
@@ -166,51 +167,64 @@ _PAIR_SCHEMA = T.StructType([
     T.StructField("infinite", T.DoubleType()),
 ])
 
-# Symbols per index block of the correlation job; a task holds co-moment
-# matrices of block_size x block_size per block pair.
-CORRELATION_BLOCK = 256
+# Symbols per index block of the correlation job; a task holds the co-moment
+# matrices of one block pair at a time, block_size x block_size each.
+CORRELATION_BLOCK = 1024
+
+# Few symbols give few block pairs; their days are then dealt to about this many tasks.
+CORRELATION_TASKS = 16
+
+# Minutes that a task lays out as a dense matrix at once.
+_MINUTES_AT_ONCE = 512
 
 
 def _block_moments(block_size: int):
-    """Co-moment sums of one or more (block_i, block_j) pairs of symbols."""
-
-    def dense(idx_lists, val_lists, block: int):
-        rows = len(idx_lists)
-        x = np.zeros((rows, block_size))
-        m = np.zeros((rows, block_size))
-        inf = np.zeros((rows, block_size))
-        lo = block * block_size
-        for i, (idx, val) in enumerate(zip(idx_lists, val_lists)):
-            idx = np.asarray(idx, dtype=np.int64)
-            val = np.asarray(val, dtype=np.float64)
-            keep = (idx >= lo) & (idx < lo + block_size)
-            x[i, idx[keep] - lo] = np.where(np.isfinite(val[keep]), val[keep], 0.0)
-            m[i, idx[keep] - lo] = 1.0
-            inf[i, idx[keep] - lo] = ~np.isfinite(val[keep])
+    """Co-moment sums of (block_i, block_j) pairs of symbols, whose rows follow each other."""
+
+    def dense(idx_lists, val_lists):
+        lengths = [len(idx) for idx in idx_lists]
+        row, idx, val = np.repeat(np.arange(len(lengths)), lengths), np.concatenate(idx_lists), np.concatenate(val_lists)
+        x, m, inf = (np.zeros((len(lengths), block_size)) for _ in range(3))
+        finite = np.isfinite(val)
+        x[row, idx] = np.where(finite, val, 0.0)
+        m[row, idx] = 1.0
+        inf[row, idx] = ~finite
         return x, m, inf
 
-    def run(batches):
-        acc = {}
-        for pdf in batches:
-            for (bi, bj), g in pdf.groupby(["bi", "bj"]):
-                xi, mi, fi = dense(g["idx"].tolist(), g["r"].tolist(), int(bi))
-                xj, mj, fj = dense(g["idx"].tolist(), g["r"].tolist(), int(bj))
-                terms = (mi.T @ mj, xi.T @ mj, mi.T @ xj, (xi * xi).T @ mj, mi.T @ (xj * xj), xi.T @ xj, fi.T @ mj + mi.T @ fj)
-                key = (int(bi), int(bj))
-                acc[key] = terms if key not in acc else tuple(a + t for a, t in zip(acc[key], terms))
-        for (bi, bj), (n, sa, sb, saa, sbb, sab, infinite) in acc.items():
-            a, b = np.nonzero(n > 0)
-            ga, gb = a + bi * block_size, b + bj * block_size
-            keep = ga < gb
-            a, b, ga, gb = a[keep], b[keep], ga[keep], gb[keep]
-            if len(a) == 0:
-                continue
+    def pairs(key, sums):
+        n, sa, sb, saa, sbb, sab, infinite = sums
+        a, b = np.nonzero(n > 0)
+        ga, gb = a + key[0] * block_size, b + key[1] * block_size
+        keep = ga < gb
+        a, b, ga, gb = a[keep], b[keep], ga[keep], gb[keep]
+        for i in range(0, len(a), 100_000):
+            at = slice(i, i + 100_000)
+            c = a[at], b[at]
             yield pd.DataFrame({
-                "a": ga.astype("int32"), "b": gb.astype("int32"), "n": n[a, b].astype("int64"),
-                "sa": sa[a, b], "sb": sb[a, b], "saa": saa[a, b], "sbb": sbb[a, b], "sab": sab[a, b],
-                "infinite": infinite[a, b],
+                "a": ga[at].astype("int32"), "b": gb[at].astype("int32"), "n": n[c].astype("int64"),
+                "sa": sa[c], "sb": sb[c], "saa": saa[c], "sbb": sbb[c], "sab": sab[c], "infinite": infinite[c],
             })
 
+    def run(batches):
+        current, sums = None, None
+        for pdf in batches:
+            for key, group in pdf.groupby(["bi", "bj"]):
+                if key != current:
+                    if current is not None:
+                        yield from pairs(current, sums)
+                    current, sums = key, [np.zeros((block_size, block_size)) for _ in range(7)]
+                for i in range(0, len(group), _MINUTES_AT_ONCE):
+                    g = group.iloc[i:i + _MINUTES_AT_ONCE]
+                    xi, mi, fi = dense(g["idx_i"].tolist(), g["r_i"].tolist())
+                    xj, mj, fj = dense(g["idx_j"].tolist(), g["r_j"].tolist())
+                    products = [(mi, mj), (xi, mj), (mi, xj), (xi * xi, mj), (mi, xj * xj), (xi, xj)]
+                    for total, (left, right) in zip(sums, products):
+                        total += left.T @ right
+                    if fi.any() or fj.any():
+                        sums[6] += fi.T @ mj + mi.T @ fj
+        if current is not None:
+            yield from pairs(current, sums)
+
     return run
 
 
@@ -218,34 +232,38 @@ def return_correlations(bars: DataFrame, min_overlap: int = 30, block_size: int
     """Pearson correlation of one-minute log returns for every symbol pair,
     over the minutes where both have a return.
 
-    Symbols get a dense index, cut into blocks of ``block_size``. Each
-    minute's returns are grouped into one row, sent to every pair of blocks
-    present in that minute, and each task accumulates the co-moment
-    matrices of its block pairs with numpy (a Gram product, never a row per
-    symbol pair and minute). The partial sums are added by a group-by on
-    the symbol pair, so no task holds more than ``block_size`` squared
-    entries per block pair.
+    Symbols get a dense index, cut into blocks of ``block_size``. Of each
+    minute, a pair of blocks gets the returns of these two blocks only, and a
+    task accumulates the co-moment matrices of a block pair with numpy (a Gram
+    product, never a row per symbol pair and minute). With many blocks, each
+    pair of symbols leaves its task as one row; with few, the days of a block
+    pair are spread over tasks and their sums added up.
     """
-    spark = bars.sparkSession
+    work_root(bars.sparkSession)
     rets = minute_log_returns(bars)
     # One row per symbol; the ordered window numbers the symbol universe.
-    index = rets.select("symbol").distinct().withColumn(
+    index = bars.select("symbol").distinct().withColumn(
         "idx", (F.dense_rank().over(Window.orderBy("symbol")) - 1).cast("int")
+    ).checkpoint()
+    n_blocks = -(-index.count() // block_size)
+    spread = max(1, -(-CORRELATION_TASKS // max(1, n_blocks * (n_blocks + 1) // 2)))
+    block = F.floor(F.col("idx") / block_size).cast("int").alias("block")
+    per_block = rets.join(index, "symbol").groupBy("ts", block).agg(
+        F.collect_list(F.struct((F.col("idx") % block_size).alias("idx"), "r")).alias("v")
     )
-    per_minute = rets.join(index, "symbol").groupBy("ts").agg(
-        F.sort_array(F.collect_list(F.struct("idx", "r"))).alias("_v")
-    )
-    blocks = F.array_distinct(F.transform(F.col("_v"), lambda e: (e["idx"] / F.lit(block_size)).cast("int")))
+    per_minute = per_block.groupBy("ts").agg(F.collect_list(F.struct("block", "v")).alias("_blocks"))
     pairs = F.flatten(F.transform(
         F.col("_blocks"),
-        lambda a: F.transform(F.filter(F.col("_blocks"), lambda b: b >= a), lambda b: F.struct(a.alias("bi"), b.alias("bj"))),
+        lambda a: F.transform(
+            F.filter(F.col("_blocks"), lambda b: b["block"] >= a["block"]), lambda b: F.struct(a.alias("i"), b.alias("j"))
+        ),
     ))
     routed = (
-        per_minute.withColumn("_blocks", blocks)
-        .select(F.to_date("ts").alias("_day"), F.explode(pairs).alias("_p"), F.col("_v.idx").alias("idx"), F.col("_v.r").alias("r"))
-        .select("_day", "_p.bi", "_p.bj", "idx", "r")
-        .repartition("bi", "bj", "_day")  # a block pair's days are summed apart, then added up
-        .drop("_day")
+        per_minute.select(F.pmod(F.unix_date(F.to_date("ts")), F.lit(spread)).alias("_days"), F.explode(pairs).alias("_p"))
+        .select("_days", F.col("_p.i.block").alias("bi"), F.col("_p.j.block").alias("bj"),
+                F.col("_p.i.v.idx").alias("idx_i"), F.col("_p.i.v.r").alias("r_i"),
+                F.col("_p.j.v.idx").alias("idx_j"), F.col("_p.j.v.r").alias("r_j"))
+        .repartition("bi", "bj", "_days").drop("_days").sortWithinPartitions("bi", "bj")
     )
     moments = routed.mapInPandas(_block_moments(block_size), _PAIR_SCHEMA)
     sums = moments.groupBy("a", "b").agg(*[F.sum(c).alias(c) for c in ["n", "sa", "sb", "saa", "sbb", "sab", "infinite"]])

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from marketlake.functions.timeutil import utc_date
@@ -98,3 +99,13 @@ def test_trade_scans_read_only_the_columns_they_use(spark, tiny):
         assert unused not in plan
     assert "PushedFilters: [IsNotNull(price), IsNotNull(size), GreaterThan(price,0.0)" in plan or \
         "GreaterThan(price,0.0)" in plan
+
+
+def test_each_symbol_pair_of_a_block_pair_is_summed_in_its_task():
+    from marketlake.operators.bar_analytics import _block_moments
+
+    minute = pd.DataFrame({"bi": [0], "bj": [1], "idx_i": [np.array([0, 1])], "r_i": [np.array([0.1, 0.2])],
+                           "idx_j": [np.array([1])], "r_j": [np.array([0.3])]})
+    out = pd.concat(_block_moments(2)(iter([minute, minute, minute.assign(bj=2)])))
+    assert out[["a", "b", "n"]].to_numpy().tolist() == [[0, 3, 2], [1, 3, 2], [0, 5, 1], [1, 5, 1]]
+    assert np.allclose(out["sab"], [0.06, 0.12, 0.03, 0.06])
