@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import os
 import tempfile
 
 import pytest
@@ -185,3 +186,24 @@ def test_models_can_be_fitted_after_a_zone_write(spark):
     points = VectorAssembler(inputCols=["x"], outputCol="features").transform(points)
     fitted = LogisticRegression(maxIter=3).fit(points)
     assert fitted.transform(points).select("prediction").checkpoint().count() == 20
+
+
+def test_compaction_opens_only_files_it_rewrites(spark):
+    from marketlake.session import unique_name
+    from marketlake.sources import catalog
+
+    base = tempfile.mkdtemp(prefix="compact-")
+    rows = [("X", dt.datetime(2025, 3, 3, 15), 1.0, day) for day in (dt.date(2025, 3, 3), None)]
+    for _ in range(3):
+        spark.createDataFrame(rows, ROWS).coalesce(1).write.mode("append").partitionBy("date_col").parquet(f"{base}/zone")
+    # made up for the test: a day with a single file that no reader can open
+    os.makedirs(f"{base}/zone/date_col=2025-03-04")
+    with open(f"{base}/zone/date_col=2025-03-04/fetch-1.parquet", "wb") as file:
+        file.write(b"not Parquet")
+    table = unique_name("zone")
+    catalog.register_zone(spark, table, f"{base}/zone", T.StructType.fromDDL(ROWS))
+    assert set(lake.compact_table(spark, table, f"{base}/compacted")) == {dt.date(2025, 3, 3), None}
+    rows = spark.table(table).where("date_col is null or date_col = date'2025-03-03'")
+    assert rows.count() == 6
+    assert rows.select("date_col", "_metadata.file_path").distinct().count() == 2
+    assert lake.compact_table(spark, table, f"{base}/again") == []
