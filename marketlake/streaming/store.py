@@ -20,6 +20,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 BATCH = "batch"
+#: Rows that one task sorts or compares at a time, about.
+ROWS_PER_TASK = 200_000
 
 
 def write_batch(rows: DataFrame, root: str, batch_id: int, partition_column: str | None = None) -> None:
@@ -51,11 +53,20 @@ def in_partitions_of(stored: DataFrame, rows: DataFrame, column: str) -> DataFra
     return stored.where(wanted | F.col(column).isNull() if None in values else wanted)
 
 
+def tasks_for(*frames: DataFrame) -> int:
+    """How many tasks to deal the rows of ``frames`` to, so that a task's share does not grow with them."""
+    return 1 + sum(f.count() for f in frames) // ROWS_PER_TASK
+
+
 def unseen(rows: DataFrame, stored: Sequence[DataFrame], key: str, partition_column: str) -> DataFrame:
-    """One row for each key that is in none of the ``stored`` tables. The key determines the partition."""
-    rows = rows.dropDuplicates([key])
-    for table in stored:
-        rows = rows.join(in_partitions_of(table, rows, partition_column).select(key), key, "left_anti")
+    """One row for each key that is in none of the ``stored`` tables. The key determines the partition.
+
+    Rows are dealt out by key before copies are dropped, as dropping them sorts all rows of a task."""
+    earlier = [in_partitions_of(table, rows, partition_column).select(key) for table in stored]
+    tasks = tasks_for(rows, *earlier)
+    rows = rows.repartition(tasks, key).dropDuplicates([key])
+    for keys in earlier:
+        rows = rows.join(keys.repartition(tasks, key), key, "left_anti")
     return rows
 
 

@@ -54,6 +54,16 @@ def test_unseen_keys_come_once(spark, root):
     assert rows(store.unseen(again, [store.read_batches(spark, root, SCHEMA)], "k", "day")) == [(3, "c")]
 
 
+def test_unseen_spreads_many_rows_over_tasks(spark, root, monkeypatch):
+    monkeypatch.setattr(store, "ROWS_PER_TASK", 100)
+    days = F.lit(D).alias("day")
+    store.write_batch(spark.range(300).select(F.col("id").alias("k"), F.lit("old").alias("v"), days), root, 0, "day")
+    again = spark.range(2000).select((F.col("id") % 1000).alias("k"), F.lit("new").alias("v"), days)
+    new = store.unseen(again, [store.read_batches(spark, root, SCHEMA)], "k", "day")
+    sizes = [r["count"] for r in new.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(sizes) == 700 and max(sizes) < 100
+
+
 PRINTS = "trade_id bigint, symbol string, ts timestamp, price double, size bigint"
 
 
