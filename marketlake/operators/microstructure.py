@@ -159,7 +159,7 @@ def _chunk_of(t: str, chunk_micros: int):
     return F.col(t) - F.pmod(F.col(t), F.lit(chunk_micros))
 
 
-def _chunk_summary(prints: DataFrame, quotes: DataFrame, chunk_micros: int) -> DataFrame:
+def _chunk_summary(prints: DataFrame, quotes: DataFrame) -> DataFrame:
     """Per (symbol, chunk): the first and last print price, the sign of the
     chunk's last price change and its last quote, from aggregations alone.
 
@@ -169,8 +169,7 @@ def _chunk_summary(prints: DataFrame, quotes: DataFrame, chunk_micros: int) -> D
     de-duplicated prints and quotes as the window pass (the exchange is
     reused), and combine map-side.
     """
-    p = prints.select("symbol", "_t", "_id", "_px").withColumn(CHUNK, _chunk_of("_t", chunk_micros))
-    q = quotes.select("symbol", "_t", "_id", "_q").withColumn(CHUNK, _chunk_of("_t", chunk_micros))
+    p, q = prints.select("symbol", CHUNK, "_t", "_id", "_px"), quotes.select("symbol", CHUNK, "_t", "_id", "_q")
     key = F.struct("_t", "_id")
     per_price = p.groupBy("symbol", CHUNK, "_px").agg(F.max(key).alias("_latest"))
     by_latest = Window.partitionBy("symbol", CHUNK).orderBy(F.col("_latest").desc())
@@ -194,6 +193,7 @@ def _direction_scan(
     lag_micros: int = QUOTE_LAG_MICROS,
     chunk_micros: int = SCAN_CHUNK_MICROS,
     seed: DataFrame | None = None,
+    tasks: int | None = None,
 ) -> DataFrame:
     """Tick test and prevailing quote in one pass over a symbol's time line.
 
@@ -207,6 +207,9 @@ def _direction_scan(
     ``seed`` (one row per symbol: ``seed_px``, ``seed_sign``, ``seed_q``)
     gives the state before the first print and quote, so a scan can resume
     from a point in a symbol's history instead of its start.
+
+    With ``tasks``, prints and quotes may still hold copies: they are dealt to
+    so many tasks by symbol and chunk, where copies meet and are dropped.
     """
     trade_cols = prints.columns
     quote_type = "struct<quote_id:bigint,bid:double,ask:double>"
@@ -224,7 +227,12 @@ def _direction_scan(
     for c in trade_cols:
         if c != "symbol":
             q = q.withColumn(c, F.lit(None).cast(prints.schema[c].dataType))
-    line = p.unionByName(q).withColumn(CHUNK, _chunk_of("_t", chunk_micros))
+    p, q = (rows.withColumn(CHUNK, _chunk_of("_t", chunk_micros)) for rows in (p, q))
+    if tasks:
+        p, q = (rows.repartition(tasks, "symbol", CHUNK).distinct() for rows in (p, q))
+    line = p.unionByName(q)
+    if tasks:
+        line = line.repartition(tasks, "symbol", CHUNK)
     order = ["_t", "_kind", "_id"]
     w = Window.partitionBy("symbol", CHUNK).orderBy(*order)
     before = w.rowsBetween(Window.unboundedPreceding, -1)
@@ -238,7 +246,7 @@ def _direction_scan(
     line = line.withColumn("_local_sign", F.last("_sign", ignorenulls=True).over(upto)).withColumn(
         "_local_q", F.last("_q", ignorenulls=True).over(upto)
     )
-    summary = _chunk_summary(p, q, chunk_micros)
+    summary = _chunk_summary(p, q)
     if seed is None:
         summary = summary.select(
             "*", F.lit(None).cast("double").alias("seed_px"), F.lit(None).cast("int").alias("seed_sign"),
@@ -296,10 +304,12 @@ def lee_ready_with_quote(
     lag_micros: int = QUOTE_LAG_MICROS,
     seed: DataFrame | None = None,
     chunk_micros: int = SCAN_CHUNK_MICROS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``lee_ready`` keeping the tick test and the prevailing quote columns.
-    ``seed`` resumes the scan from a saved state (see ``_direction_scan``)."""
-    joined = _direction_scan(prints, usable_quotes(quotes), lag_micros, chunk_micros, seed=seed)
+    ``seed`` resumes the scan from a saved state, and ``tasks`` deals usable
+    prints and quotes to so many tasks (see ``_direction_scan``)."""
+    joined = _direction_scan(prints, quotes if tasks else usable_quotes(quotes), lag_micros, chunk_micros, seed, tasks)
     px = F.round("price", PRICE_DECIMALS)
     mid = F.round((F.col("bid") + F.col("ask")) / F.lit(2.0), PRICE_DECIMALS)
     has_quote = F.col("quote_id").isNotNull()

@@ -106,3 +106,12 @@ def test_asof_quote_is_chunk_size_independent(spark, tiny, lag):
     fine = fine.sort_values("trade_id").reset_index(drop=True).fillna(-1)
     coarse = coarse.sort_values("trade_id").reset_index(drop=True).fillna(-1)
     assert len(fine) > 0 and fine.equals(coarse)
+
+
+def test_direction_dealt_to_given_tasks_drops_copies(spark):
+    prints = spark.createDataFrame([(i, "XY"[i % 2], s(i * 400), 10.0 + i % 3, 100) for i in range(60)], PRINT)
+    quotes = spark.createDataFrame([(i, "XY"[i % 2], s(i * 700), 10.0, 12.0) for i in range(40)], QUOTE)
+    expected = ms.lee_ready(prints, quotes).select("trade_id", "direction").orderBy("trade_id").collect()
+    dealt = ms.lee_ready_with_quote(prints.union(prints), quotes.union(quotes), tasks=5)
+    assert dealt.select("trade_id", "direction").orderBy("trade_id").collect() == expected
+    assert {r["direction"] for r in expected} == {-1, 0, 1}
