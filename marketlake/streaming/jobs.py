@@ -283,6 +283,8 @@ def trade_direction(
         df = df.persist()
         trades = df.where(F.col("kind") == "T").withColumnRenamed("id", "trade_id")
         quotes = df.where(F.col("kind") == "Q").withColumnRenamed("id", "quote_id")
+        tasks = store.tasks_for(df)
+        trades, quotes = trades.repartition(tasks, "trade_id"), quotes.repartition(tasks, "quote_id")  # copies meet in a task
         store.write_batch(clean_prints(trades).withColumn("day", utc_date("ts")), prints_root, batch_id, "day")
         store.write_batch(ms.usable_quotes(quotes).withColumn("day", quote_day), quotes_root, batch_id, "day")
         df.unpersist()
@@ -308,15 +310,18 @@ def trade_direction(
         )
         last_quote = before_start(last_quote_root, _LAST_QUOTE).withColumnRenamed("last", "seed_q")
         seed = starts.select("symbol").join(last_print, "symbol", "left").join(last_quote, "symbol", "left")
-        prints, quotes = clean_prints(since_start(prints)), since_start(quotes)
-        labels = ms.lee_ready_with_quote(prints, quotes, lag_micros, seed=seed).withColumn("day", utc_date("ts"))
+        prints, quotes = since_start(prints).drop("day"), since_start(quotes)
+        tasks = store.tasks_for(prints, quotes)
+        labels = ms.lee_ready_with_quote(prints, quotes, lag_micros, seed=seed, tasks=tasks).withColumn("day", utc_date("ts"))
         labels = labels.select("trade_id", "symbol", "ts", "price", "size", "direction", "day", "tick").checkpoint()
         store.write_batch(labels.drop("tick"), labels_root, batch_id, "day")
         store.write_batch(ms.trade_imbalance(labels).withColumn("day", utc_date("bucket_start")), imbalance_root, batch_id, "day")
         last_print = F.max_by(F.struct(F.round("price", ms.PRICE_DECIMALS).alias("price"), "tick"), F.struct("ts", "trade_id"))
         store.write_batch(labels.groupBy("symbol", "day").agg(last_print.alias("last")), last_print_root, batch_id)
         last_quote = F.max_by(F.struct("quote_id", "bid", "ask"), F.struct("ts", "quote_id"))
-        store.write_batch(quotes.groupBy("symbol", "day").agg(last_quote.alias("last")), last_quote_root, batch_id)
+        # dealt out first, as a task sorts its quotes to find the last ones
+        lasts = quotes.repartition(tasks, "quote_id").groupBy("symbol", "day").agg(last_quote.alias("last"))
+        store.write_batch(lasts, last_quote_root, batch_id)
 
     run_available(line, checkpoint, batch)
     # a batch writes whole days of a symbol
