@@ -10,7 +10,8 @@ counted unless both are frequent.
 The relation is kept in blocks of many texts, one row each. Each block counts
 its own phrases, so that a common one is sent once for a block. Pairs of phrases
 are dealt by hash to buckets that fit in a task; a bucket adds up the counts of
-all blocks and tells each block which of its pairs are frequent.
+all blocks and tells each block which of its pairs are frequent. Numbers travel
+packed, for the relation is moved as a whole in each round.
 """
 
 from __future__ import annotations
@@ -19,7 +20,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -34,15 +34,43 @@ _ENDS, _SEPARATES = np.zeros(256, bool), np.zeros(256, bool)
 _ENDS[list(PIECE_ENDS)] = True
 _SEPARATES[list(PIECE_ENDS + b" \t")] = True
 
-#: Occurrences in a block, in order. `gap` is the distance from the one before:
-#: 1 for a neighbour in the same piece. `item` is an index in `groups`, the
-#: distinct words with their counts, or in `known`, the ids of frequent phrases.
-_WORDS = "block long, gap array<int>, item array<int>, groups array<struct<lang: string, word: string, n: bigint>>"
-_RELATION = "block long, gap array<int>, item array<int>, known array<bigint>"
-#: A block's counts of the pairs (a, b) that belong to a bucket, and the answer:
-#: which are frequent, and under which id. `frequent` lists those of the whole bucket, once.
-_DEALT = "bucket int, block long, a array<bigint>, b array<bigint>, n array<bigint>"
-_ANSWER = "bucket int, block long, position array<int>, id array<bigint>, frequent array<struct<id: bigint, a: bigint, b: bigint, n: bigint>>"
+#: Occurrences in a block, in order, packed as their places and items. Places of
+#: neighbours in the same piece differ by 1. An item is an index in `groups`, the
+#: distinct words with their counts, or in `known`, the packed ids of frequent phrases.
+_WORDS = "block long, occurrences binary, groups array<struct<lang: string, word: string, n: bigint>>"
+_RELATION = "block long, occurrences binary, known binary"
+#: A block's counts of the pairs (a, b) that belong to a bucket, packed as a, b and n, and
+#: the answer: positions of the frequent ones and their ids, packed, or null if there is
+#: none. `frequent` lists those of the whole bucket, once.
+_DEALT = "bucket int, block long, pairs binary"
+_ANSWER = "bucket int, block long, found binary, frequent array<struct<id: bigint, a: bigint, b: bigint, n: bigint>>"
+
+_CODEC = pa.Codec("zstd", 1)
+#: Fewer bytes are not worth a call of the codec; the shuffle compresses many such rows together.
+_LEAST_PACKED = 4096
+
+
+def pack_numbers(*columns: np.ndarray) -> bytes:
+    """Columns of whole numbers, the first of them rising, in few bytes.
+
+    The first is kept as steps. Bytes of equal weight stand together, so that
+    the high ones, which hardly vary, take next to nothing."""
+    values = np.array(columns, "<i8")
+    values[0] = np.diff(values[0], prepend=0)
+    planes = np.ascontiguousarray(values.view(np.uint8).reshape(*values.shape, 8).transpose(0, 2, 1))
+    data = planes.tobytes() if planes.nbytes < _LEAST_PACKED else _CODEC.compress(planes, asbytes=True)
+    return values.shape[1].to_bytes(8, "little") + data
+
+
+def unpack_numbers(packed: bytes, columns: int = 1) -> np.ndarray:
+    """The columns given to `pack_numbers`, as rows of an array."""
+    n = int.from_bytes(packed[:8], "little")
+    size = 8 * n * columns
+    data = packed[8:] if size < _LEAST_PACKED else _CODEC.decompress(packed[8:], size, asbytes=True)
+    values = np.frombuffer(data, np.uint8).reshape(columns, 8, n).transpose(0, 2, 1).copy().view("<i8").reshape(columns, n)
+    values[0] = np.cumsum(values[0])
+    return values
+
 
 
 def _list(values, kind: pa.DataType | None = None, lengths: np.ndarray | None = None) -> pa.Array:
@@ -56,11 +84,8 @@ def _struct(**columns) -> pa.Array:
     return pa.StructArray.from_arrays([pa.array(c) for c in columns.values()], list(columns))
 
 
-def _row(block: int, place: np.ndarray, item: np.ndarray, name: str, items) -> pa.RecordBatch:
-    gap = np.diff(place, prepend=-1)
-    return pa.RecordBatch.from_arrays(
-        [pa.array([block], pa.int64()), _list(gap, pa.int32()), _list(item, pa.int32()), _list(items)], ["block", "gap", "item", name]
-    )
+def _row(block: int, place: np.ndarray, item: np.ndarray, name: str, items: pa.Array) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array([block], pa.int64()), pa.array([pack_numbers(place, item)]), items], ["block", "occurrences", name])
 
 
 def _word_occurrences(block_bytes: int):
@@ -85,7 +110,7 @@ def _word_occurrences(block_bytes: int):
                 word, lang = np.divmod(distinct, len(langs.dictionary))
                 place = np.arange(len(start)) + np.searchsorted(np.flatnonzero(_ENDS[data]), start)
                 groups = _struct(lang=langs.dictionary.take(lang), word=words.dictionary.take(word).cast(pa.string()), n=n)
-                yield _row(number, place, item, "groups", groups)
+                yield _row(number, place, item, "groups", _list(groups))
                 number += 1
 
     return run
@@ -94,22 +119,20 @@ def _word_occurrences(block_bytes: int):
 def _frequent_only(block: int, place: np.ndarray, phrase: np.ndarray) -> pa.Table:
     """A block of the relation, from its occurrences and their ids (-1 if rare)."""
     known, item = np.unique(phrase[phrase >= 0], return_inverse=True)
-    return pa.Table.from_batches([_row(block, place[phrase >= 0], item, "known", known)])
+    return pa.Table.from_batches([_row(block, place[phrase >= 0], item, "known", pa.array([pack_numbers(known)]))])
 
 
 def _rows(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
-    """Rows with their lists as arrays, and the places of the occurrences."""
+    """Blocks with the places, items and known phrases of their occurrences as arrays."""
     for batch in batches:
-        for r in range(batch.num_rows):
-            row = {c: batch.column(c)[r] for c in batch.schema.names}
-            row = {c: v.as_py() if c == "block" else v.values for c, v in row.items()}
-            # 64 bits, for a pair of items is numbered by their product
-            yield row | {"place": np.cumsum(row["gap"].to_numpy()) - 1, "item": row["item"].to_numpy().astype(np.int64)}
+        for row in batch.to_pylist():
+            place, item = unpack_numbers(row["occurrences"], 2)
+            yield {"block": row["block"], "place": place, "item": item} | ({"known": unpack_numbers(row["known"])[0]} if "known" in row else {})
 
 
 def _frequent_words(block: pa.Table, kept: pa.Table) -> pa.Table:
     [row] = _rows(block.to_batches())
-    ids = np.full(row["item"].max() + 1, -1)
+    ids = np.full(row["item"].max(initial=-1) + 1, -1)
     ids[kept.column("item").to_numpy()] = kept.column("id").to_numpy()
     return _frequent_only(row["block"], row["place"], ids[row["item"]])
 
@@ -117,7 +140,7 @@ def _frequent_words(block: pa.Table, kept: pa.Table) -> pa.Table:
 def _pairs(row: dict, buckets: int) -> tuple[np.ndarray, ...]:
     """Merge a block's occurrences with those one place further: place and pair
     of each, and for each distinct pair its phrases, count and bucket."""
-    known, item, place = row["known"].to_numpy(), row["item"], row["place"]
+    known, item, place = row["known"], row["item"], row["place"]
     first = np.flatnonzero(np.diff(place) == 1)
     distinct, pair, n = np.unique(item[first] * len(known) + item[first + 1], return_inverse=True, return_counts=True)
     a, b = np.divmod(distinct, max(len(known), 1))
@@ -132,17 +155,17 @@ def _deal(buckets: int):
             *_, a, b, n, bucket = _pairs(row, buckets)
             order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=buckets)
             filled = np.flatnonzero(sizes)
+            parts = np.split(np.array([a, b, n])[:, order], np.cumsum(sizes[filled])[:-1], axis=1) if len(filled) else []
             columns = [pa.array(filled, pa.int32()), pa.array([row["block"]] * len(filled), pa.int64())]
-            yield pa.RecordBatch.from_arrays([*columns, *(_list(x[order], lengths=sizes[filled]) for x in (a, b, n))], ["bucket", "block", "a", "b", "n"])
+            yield pa.RecordBatch.from_arrays([*columns, pa.array([pack_numbers(*p) for p in parts], pa.binary())], ["bucket", "block", "pairs"])
 
     return run
 
 
 def _add_up(least: int):
     def run(dealt: pa.Table) -> pa.Table:
-        dealt = dealt.combine_chunks()
-        lists = [dealt.column(c).combine_chunks() for c in ("a", "b", "n")]
-        a, b, n = (x.flatten().to_numpy() for x in lists)
+        parts = [unpack_numbers(p.as_py(), 3) for p in dealt.column("pairs")]
+        a, b, n = np.concatenate(parts, axis=1)
         (known_a, of_a), (known_b, of_b) = (np.unique(x, return_inverse=True) for x in (a, b))
         distinct, pair = np.unique(of_a * len(known_b) + of_b, return_inverse=True)
         total = np.zeros(len(distinct), np.int64)
@@ -152,14 +175,13 @@ def _add_up(least: int):
         ids[often] = (dealt.column("bucket")[0].as_py() << 32) + np.arange(len(often))
         of_a, of_b = np.divmod(distinct[often], len(known_b))
         frequent = _struct(id=ids[often], a=known_a[of_a], b=known_b[of_b], n=total[often])
-        sizes = pc.list_value_length(lists[0]).to_numpy()
-        row, position = np.repeat(np.arange(len(sizes)), sizes), np.arange(len(a)) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-        kept = ids[pair] >= 0
-        answered = np.bincount(row[kept], minlength=len(sizes))
-        once = np.where(np.arange(len(sizes)) == 0, len(often), 0)
+        found = []
+        for own in np.split(ids[pair], np.cumsum([p.shape[1] for p in parts])[:-1]):
+            position = np.flatnonzero(own >= 0)
+            found.append(pack_numbers(position, own[position]) if len(position) else None)
+        once = np.where(np.arange(len(parts)) == 0, len(often), 0)
         return pa.table({
-            "bucket": dealt.column("bucket"), "block": dealt.column("block"), "position": _list(position[kept], pa.int32(), answered),
-            "id": _list(ids[pair][kept], lengths=answered), "frequent": _list(frequent, lengths=once),
+            "bucket": dealt.column("bucket"), "block": dealt.column("block"), "found": pa.array(found, pa.binary()), "frequent": _list(frequent, lengths=once),
         })
 
     return run
@@ -171,10 +193,9 @@ def _frequent_pairs(buckets: int):
         place, pair, a, _, _, bucket = _pairs(row, buckets)
         order, sizes = np.argsort(bucket, kind="stable"), np.bincount(bucket, minlength=buckets)
         start, ids = np.cumsum(sizes) - sizes, np.full(len(a), -1)
-        for answer in answers.to_batches():
-            position, found = answer.column("position"), answer.column("id")
-            at = np.repeat(start[answer.column("bucket").to_numpy()], pc.list_value_length(position).to_numpy()) + position.flatten().to_numpy()
-            ids[order[at]] = found.flatten().to_numpy()
+        for of, found in zip(answers.column("bucket").to_pylist(), answers.column("found")):
+            position, own = unpack_numbers(found.as_py(), 2)
+            ids[order[start[of] + position]] = own
         return _frequent_only(row["block"], place, ids[pair])
 
     return run
@@ -259,7 +280,7 @@ def collocations(
         candidates.append(phrases)
         shorter = phrases
         if size < longest:
-            kept = answers.where(F.size("id") > 0).select("block", "bucket", "position", "id")
+            kept = answers.where("found is not null").select("block", "bucket", "found")
             relation = _stored(_each_block(relation, kept, _frequent_pairs(buckets)), f"{folder}/occurrences_{size}")
     found = candidates[0]
     for more in candidates[1:]:

@@ -6,11 +6,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from marketlake.llm.collocations import _stored, collocations
+from marketlake.llm.collocations import _stored, collocations, pack_numbers, unpack_numbers
 
 
 def by_hand(rows, longest, least, top):
@@ -67,6 +68,17 @@ def test_stored_blocks_stand_in_small_row_groups(spark, tmp_path):
     assert max(footer.row_group(i).num_rows for i in range(footer.num_row_groups)) <= 8
 
 
+def test_numbers_travel_packed():
+    """Occurrences of words, most of them frequent, take less than half of what their 32-bit numbers would."""
+    rng = np.random.default_rng(1)
+    place, item = np.cumsum(rng.integers(1, 3, 100_000)), rng.zipf(1.3, 100_000) % 30_000
+    packed = pack_numbers(place, item)
+    assert (unpack_numbers(packed, 2) == [place, item]).all()
+    assert len(packed) < 8 * len(item) / 2
+    for few in [], [7], [-5, 2**62]:
+        assert unpack_numbers(pack_numbers(np.array(few, np.int64)))[0].tolist() == few
+
+
 def test_nothing_to_find(spark):
     for rows in [], [(None, None)], [("all words differ here", "en")]:
         assert collocations(spark.createDataFrame(rows, "text string, lang string")).count() == 0
