@@ -51,18 +51,26 @@ def order_flow_toxicity(spark: SparkSession, tables_dir: str, window: int = 50)
     return buckets.select("symbol", "bucket", "end_ts", "buy_volume", "sell_volume", vpin.alias("vpin"))
 
 
-def average_ranks(df: DataFrame, keys: list[str], value: str, out: str, slices: int = 64) -> DataFrame:
-    """Add the rank of ``value`` among the rows of the keys; equal values share their average rank.
-
-    Equal values are counted first. Their running total is taken in slices of
-    the value range, so a key that holds many values is spread over tasks."""
-    counts = df.groupBy(*keys, value).agg(F.count("*").alias("_n"))
-    borders = counts.groupBy(*keys).agg(F.percentile_approx(value, [i / slices for i in range(1, slices)], 1000).alias("_borders"))
-    ranked = running_total(
-        counts.join(borders, keys), keys, F.size(F.filter("_borders", lambda b: b < F.col(value))), [value], F.col("_n"), "_upto"
-    )
-    rank = F.col("_upto") - (F.col("_n") - 1) / 2
-    return df.join(ranked.select(*keys, value, rank.alias(out)), [*keys, value])
+def average_ranks(df: DataFrame, keys: list[str], ranks: dict[str, str], slices: int = 64) -> DataFrame:
+    """Add for each column in ``ranks``, under the name given there, the rank of
+    its value among the rows of the keys; equal values share their average rank.
+
+    Rows are ranked within slices of the value range, so a key that holds many
+    rows is spread over tasks, and each column costs one shuffle of the rows.
+    ``df`` is read once more for the borders of the slices and once for their sizes."""
+    shares = [i / slices for i in range(1, slices)]
+    borders = df.groupBy(*keys).agg(*(F.percentile_approx(c, shares, 1000).alias(f"_borders_{c}") for c in ranks))
+    # one row for each combination of the keys
+    out = df.join(F.broadcast(borders), keys)
+    sliced = out = out.select(*df.columns, *(F.size(F.filter(f"_borders_{c}", lambda border: border < F.col(c))).alias(f"_slice_{c}") for c in ranks))
+    for c, name in ranks.items():
+        part = [*keys, f"_slice_{c}"]
+        earlier = Window.partitionBy(*keys).orderBy(f"_slice_{c}").rowsBetween(Window.unboundedPreceding, -1)
+        sizes = sliced.groupBy(*part).agg(F.count("*").alias("_n"))
+        before = sizes.select(*part, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_before"))
+        rank = F.rank().over(Window.partitionBy(*part).orderBy(c)) + (F.count("*").over(Window.partitionBy(*part, c)) - 1) / 2
+        out = out.withColumn("_rank", rank).join(before, part).withColumn(name, F.col("_before") + F.col("_rank")).drop("_rank", "_before", f"_slice_{c}")
+    return out
 
 
 def _finite(c: str) -> Column:
@@ -73,13 +81,14 @@ def indicator_predictive_power(spark: SparkSession, tables_dir: str, minutes: in
     """Spearman's rank correlation of each indicator with the symbol's return
     over the next half hour. Both are rounded to 9 places; null if one is constant."""
     bars = bar_series.bar_indicators(spark, tables_dir).where(_finite("close") & (F.col("close") > 0))
-    later = bars.select("symbol", (F.col("ts") - F.expr(f"interval {minutes} minutes")).alias("ts"), F.col("close").alias("later"))
+    closes = bar_series.cleaned_bars(spark, tables_dir).where(_finite("close") & (F.col("close") > 0))
+    later = closes.select("symbol", (F.col("ts") - F.expr(f"interval {minutes} minutes")).alias("ts"), F.col("close").alias("later"))
     named = F.explode(F.array(*(F.struct(F.lit(c).alias("indicator"), F.round(c, 9).alias("x")) for c in INDICATOR_COLUMNS))).alias("i")
     pairs = bars.join(later, ["symbol", "ts"]).select("symbol", F.round(F.col("later") / F.col("close") - 1, 9).alias("y"), named)
     # adding 0.0 makes -0.0 equal to 0.0
     pairs = pairs.select("symbol", "i.indicator", (F.col("i.x") + 0.0).alias("x"), (F.col("y") + 0.0).alias("y")).where(_finite("x")).checkpoint()
     keys = ["symbol", "indicator"]
-    ranked = average_ranks(average_ranks(pairs, keys, "x", "rank_x"), keys, "y", "rank_y")
+    ranked = average_ranks(pairs, keys, {"x": "rank_x", "y": "rank_y"})
     varies = (F.min("rank_x") < F.max("rank_x")) & (F.min("rank_y") < F.max("rank_y"))
     return ranked.groupBy(*keys).agg(F.count("*").alias("bars"), F.when(varies, F.corr("rank_x", "rank_y")).alias("rank_corr"))
 
