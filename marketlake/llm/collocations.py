@@ -73,9 +73,8 @@ def unpack_numbers(packed: bytes, columns: int = 1) -> np.ndarray:
 
 
 
-def _list(values, kind: pa.DataType | None = None, lengths: np.ndarray | None = None) -> pa.Array:
+def _list(values: pa.Array, lengths: np.ndarray | None = None) -> pa.Array:
     """Values as lists of the given lengths, by default as one list."""
-    values = pa.array(values, kind)
     offsets = np.concatenate([[0], np.cumsum([len(values)] if lengths is None else lengths)])
     return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
 
